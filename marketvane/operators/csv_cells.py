@@ -1,0 +1,22 @@
+"""The first step for any table that holds one CSV file per row."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketvane.functions import csv_text
+from marketvane.operators.relational import computed_once
+
+
+def with_cells(files: DataFrame) -> DataFrame:
+    """Replace `csv_text` by `header`, an array of names, and `rows`, an array of cell arrays."""
+    table = F.transform(csv_text.lines(F.col("csv_text")), csv_text.cells)
+    return (
+        computed_once(files, "_table", table)
+        .withColumns(
+            {
+                "header": F.coalesce(F.get("_table", 0), F.array()),
+                "rows": F.slice("_table", 2, F.size("_table")),
+            }
+        )
+        .drop("csv_text", "_table")
+    )
