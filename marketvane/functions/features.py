@@ -1,4 +1,8 @@
-"""Expressions over all features of a row. A feature is *missing* if null, NaN or infinite."""
+"""Expressions over all features of a row. A feature is *missing* if null, NaN or infinite.
+
+They loop over an array. Spelled out for 40 columns, the generated method would pass the size up
+to which the JVM compiles code, and the whole stage would run several times slower.
+"""
 
 from collections.abc import Iterable, Sequence
 
@@ -10,17 +14,17 @@ from marketvane.columns import FEATURES, TARGET
 
 def present(name: str) -> Column:
     """The named feature, or null if it is missing."""
-    return F.expr(_present_sql(name))
+    return F.expr(f"IF({_finite(f'`{name}`')}, `{name}`, NULL)")
 
 
 def feature_array(names: Sequence[str] = FEATURES) -> Column:
     """The named features as one array, with null for each that is missing."""
-    return F.expr(f"array({', '.join(map(_present_sql, names))})")
+    return F.expr(f"transform({_array(names)}, x -> IF({_finite('x')}, x, NULL))")
 
 
 def missing_count(names: Sequence[str] = FEATURES) -> Column:
     """How many of the named features are missing."""
-    return F.expr(" + ".join(f"IF({_finite_sql(name)}, 0, 1)" for name in names))
+    return F.expr(f"{len(names)} - size(filter({_array(names)}, x -> {_finite('x')}))")
 
 
 def is_complete(names: Sequence[str] = FEATURES) -> Column:
@@ -30,7 +34,7 @@ def is_complete(names: Sequence[str] = FEATURES) -> Column:
 
 def is_labelled() -> Column:
     """Whether the label is 0 or 1."""
-    return F.col(TARGET).isNotNull() & F.col(TARGET).isin(0, 1)
+    return F.expr(f"{TARGET} IS NOT NULL AND {TARGET} IN (0, 1)")
 
 
 def name_at(place: Column, names: Sequence[str] = FEATURES) -> Column:
@@ -43,11 +47,9 @@ def doubles(values: Iterable[float]) -> Column:
     return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
 
 
-# Expressions over dozens of columns are written as SQL, which takes one call into the JVM where
-# the Column API would take hundreds.
-def _finite_sql(name: str) -> str:
-    return f"abs(`{name}`) < double('infinity')"
+def _array(names: Sequence[str]) -> str:
+    return f"array({', '.join(f'`{name}`' for name in names)})"
 
 
-def _present_sql(name: str) -> str:
-    return f"IF({_finite_sql(name)}, `{name}`, NULL)"
+def _finite(value: str) -> str:
+    return f"abs({value}) < double('inf')"

@@ -1,42 +1,24 @@
-"""Classification metrics with class 1 as the positive class."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""Classification metrics with class 1 as the positive class, as SQL select items."""
 
 OUTCOMES = ("tp", "fp", "fn", "tn")
 RATES = ("accuracy", "precision", "recall", "f1")
 
-
-def outcome_counts(actual: Column, flagged: Column) -> list[Column]:
-    """Aggregates that count true and false positives and negatives."""
-    positive = actual == 1
-    return [
-        F.count_if(positive & flagged).alias("tp"),
-        F.count_if(~positive & flagged).alias("fp"),
-        F.count_if(positive & ~flagged).alias("fn"),
-        F.count_if(~positive & ~flagged).alias("tn"),
-    ]
-
-
-def rates() -> dict[str, Column]:
-    """What follows from the four outcome counts. A zero denominator gives 0.
-
-    `baseline_accuracy` is what always guessing the larger class would score, and `lead_points`
-    is the lead over it in percentage points.
-    """
-    tp, fp, fn, tn = map(F.col, OUTCOMES)
-    n = tp + fp + fn + tn
-    larger_class = F.greatest(tp + fn, fp + tn)
-    return {
-        "n": n,
-        "accuracy": _ratio(tp + tn, n),
-        "precision": _ratio(tp, tp + fp),
-        "recall": _ratio(tp, tp + fn),
-        "f1": _ratio(2 * tp, 2 * tp + fp + fn),
-        "baseline_accuracy": _ratio(larger_class, n),
-        "lead_points": _ratio(100 * (tp + tn - larger_class), n),
-    }
-
-
-def _ratio(part: Column, whole: Column) -> Column:
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+# Aggregates over rows that have the label `actual` and the boolean prediction `flagged`.
+COUNT_OUTCOMES = (
+    "count_if(actual = 1 AND flagged) AS tp",
+    "count_if(actual = 0 AND flagged) AS fp",
+    "count_if(actual = 1 AND NOT flagged) AS fn",
+    "count_if(actual = 0 AND NOT flagged) AS tn",
+)
+
+# What follows from the four counts. The baseline is what always guessing the larger class would
+# score, and the lead over it is in percentage points.
+DERIVE_RATES = (
+    "tp + fp + fn + tn AS n",
+    "try_divide(tp + tn, tp + fp + fn + tn) AS accuracy",
+    "coalesce(try_divide(tp, tp + fp), 0) AS precision",
+    "coalesce(try_divide(tp, tp + fn), 0) AS recall",
+    "coalesce(try_divide(2 * tp, 2 * tp + fp + fn), 0) AS f1",
+    "try_divide(greatest(tp + fn, fp + tn), tp + fp + fn + tn) AS baseline_accuracy",
+    "try_divide(100 * (tp + tn - greatest(tp + fn, fp + tn)), tp + fp + fn + tn) AS lead_points",
+)

@@ -57,16 +57,3 @@ def yearly_change(value: Column | str, keys: Sequence[str]) -> Column:
     """The fractional change since the same day and month a year earlier, found by date."""
     same_day = Window.partitionBy(*keys, F.month(DATE), F.dayofmonth(DATE)).orderBy(F.year(DATE))
     return growth(value, F.first(value).over(same_day.rangeBetween(-1, -1)))
-
-
-def rolling_mean(value: Column | str, rows: int, window: WindowSpec) -> Column:
-    """The mean of the last `rows` values; null unless all are present."""
-    frame = window.rowsBetween(1 - rows, Window.currentRow)
-    return F.when(F.count(value).over(frame) == rows, F.avg(value).over(frame))
-
-
-def rolling_deviation(value: Column | str, rows: int, window: WindowSpec) -> Column:
-    """The sample deviation of the last `rows` values; null unless all are present."""
-    frame = window.rowsBetween(1 - rows, Window.currentRow)
-    deviation = F.nanvl(F.stddev_samp(value).over(frame), F.lit(None))
-    return F.when(F.count(value).over(frame) == rows, deviation)

@@ -5,8 +5,6 @@ series. It also settles corrections, and it leaves at most one row per market an
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from operator import and_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +22,7 @@ from marketvane.columns import (
 )
 from marketvane.functions.parsing import quote_date
 from marketvane.functions.series import by_date, carried, carried_or_first
-from marketvane.operators.readings import RECENCY, latest_line, latest_readings
+from marketvane.operators.readings import LATEST_LINE, RECENCY, latest_readings
 from marketvane.operators.relational import look_up
 
 Match = Literal["exact", "asof"]
@@ -43,23 +41,19 @@ def series_by_date(
 
     The struct `has` tells for each series whether it has a reading that day, even a null one.
     """
-    series = F.col("series")
     latest = (
-        lines.where(series.isin(*columns))
+        lines.where(F.col("series").isin(*columns))
         .groupBy(DATE, *keys)
-        .agg(*(latest_line(series == name).alias(name) for name in columns))
-    )
-    return latest.select(
-        *keys,
-        DATE,
-        *(F.col(f"{name}.value").alias(column) for name, column in columns.items()),
-        F.struct(*(F.isnotnull(name).alias(name) for name in columns)).alias("has"),
+        .agg(*(F.expr(f"{LATEST_LINE} FILTER (WHERE series = '{s}') AS `{s}`") for s in columns))
     )
+    has = ", ".join(f"`{name}` IS NOT NULL AS `{name}`" for name in columns)
+    values = (f"`{name}`.value AS `{column}`" for name, column in columns.items())
+    return latest.selectExpr(*keys, DATE, *values, f"struct({has}) AS has")
 
 
 def is_trading_day(core: Iterable[str] = CORE_SERIES) -> Column:
     """For a row of `series_by_date`: whether every core series has a reading."""
-    return reduce(and_, (F.col(f"has.{name}") for name in core))
+    return F.expr(" AND ".join(f"has.`{name}`" for name in core))
 
 
 def trading_days(days: DataFrame) -> DataFrame:

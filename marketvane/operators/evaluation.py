@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketvane.columns import DATE, MODEL, STUDY_DAY, TARGET
-from marketvane.functions import metrics
 from marketvane.functions.decisions import LIKELIER, Threshold, confidence_band, vix_regime
 from marketvane.functions.features import is_labelled, present
+from marketvane.functions.metrics import COUNT_OUTCOMES, DERIVE_RATES, RATES
 from marketvane.operators.relational import look_up
 
 SWEEP_THRESHOLDS = (0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
@@ -20,12 +20,12 @@ SWEEP_THRESHOLDS = (0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
 
 def has_probability() -> Column:
     """Whether a logged probability lies in [0, 1], which NaN does not."""
-    return F.col("probability").between(0, 1)
+    return F.expr("probability BETWEEN 0 AND 1")
 
 
 def is_usable() -> Column:
     """Whether a logged score has a known outcome and a proper probability."""
-    return F.col("actual").isin(0, 1) & has_probability()
+    return F.expr("actual IN (0, 1)") & has_probability()
 
 
 def distinct_scores(log: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def usable_scores(log: DataFrame) -> DataFrame:
 
 
 def threshold_metrics(
-    scores: DataFrame, keys: Sequence[Column | str], threshold: Threshold = LIKELIER
+    scores: DataFrame, keys: Sequence[str], threshold: Threshold = LIKELIER
 ) -> DataFrame:
     """Per key: the four outcome counts and all rates that follow from them."""
     return _outcomes(scores, keys, threshold.flags(F.col("probability")))
@@ -125,7 +125,7 @@ def band_reliability(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
 def fold_summary(per_fold: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each metric's mean and population deviation over the folds in which it is defined."""
     return (
-        per_fold.unpivot(list(keys), [*metrics.RATES, "roc_auc"], "metric", "value")
+        per_fold.unpivot(list(keys), [*RATES, "roc_auc"], "metric", "value")
         .groupBy(*keys, "metric")
         .agg(
             F.count("value").alias("folds"),
@@ -167,9 +167,9 @@ def errors_by_regime(
     )
 
 
-def _outcomes(scores: DataFrame, keys: Sequence[Column | str], flagged: Column) -> DataFrame:
-    counted = scores.groupBy(*keys).agg(*metrics.outcome_counts(F.col("actual"), flagged))
-    return counted.withColumns(metrics.rates())
+def _outcomes(scores: DataFrame, keys: Sequence[str], flagged: Column) -> DataFrame:
+    grouped = scores.withColumn("flagged", flagged).groupBy(*keys)
+    return grouped.agg(*map(F.expr, COUNT_OUTCOMES)).selectExpr("*", *DERIVE_RATES)
 
 
 def _share_pct(keys: Sequence[str]) -> Column:

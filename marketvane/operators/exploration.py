@@ -110,7 +110,9 @@ def label_correlations(
     Features with too few such rows are left out. A constant side gives null.
     """
     values = F.posexplode(feature_array(features)).alias("place", "value")
-    spread = F.stddev_pop("value") * F.stddev_pop(TARGET)
+    # Merging partial deviations leaves rounding error, so constants are told by their extremes.
+    both_vary = (F.min("value") < F.max("value")) & (F.min(TARGET) < F.max(TARGET))
+    spread = F.when(both_vary, F.stddev_pop("value") * F.stddev_pop(TARGET))
     pearson = F.nanvl(F.try_divide(F.covar_pop("value", TARGET), spread), F.lit(None))
     return (
         table.where(is_labelled())

@@ -6,7 +6,7 @@ row per slice is needed to put the slices back in line.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketvane.functions.series import entire, so_far
@@ -76,7 +76,7 @@ def in_blocks(
     rows: DataFrame,
     keys: Sequence[str],
     row_number: str,
-    compute: Callable[[DataFrame, WindowSpec], DataFrame],
+    compute: Callable[[DataFrame, Sequence[str]], DataFrame],
     *,
     look_back: int,
     look_ahead: int,
@@ -84,14 +84,14 @@ def in_blocks(
 ) -> DataFrame:
     """Run `compute`, whose windows reach a bounded number of rows, block by block.
 
-    Rows near the edge of a block are lent to the neighbouring blocks and dropped there afterwards,
-    so the result is that of one window over the whole key.
+    It is given the rows and the keys to partition by. Rows near the edge of a block are lent to
+    the neighbouring blocks and dropped there afterwards, so the result is that of one window over
+    the whole key.
     """
 
     def block_of(shift: int) -> Column:
         return F.expr(f"greatest(`{row_number}` - 1 + {shift}, 0) div {block_rows}")
 
     needed_in = F.sequence(block_of(-look_ahead), block_of(look_back))
-    window = Window.partitionBy(*keys, "_block").orderBy(row_number)
-    computed = compute(rows.withColumn("_block", F.explode(needed_in)), window)
+    computed = compute(rows.withColumn("_block", F.explode(needed_in)), [*keys, "_block"])
     return computed.where(F.col("_block") == block_of(0)).drop("_block")

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketvane.functions import metrics
 from marketvane.functions.decisions import LIKELIER, Threshold
 from marketvane.functions.features import doubles
+from marketvane.functions.metrics import DERIVE_RATES
 from marketvane.functions.series import so_far
 from marketvane.operators.ordering import SLICE, range_slices, running_sums
 from marketvane.runtime import checkpointed
@@ -20,6 +20,11 @@ from marketvane.runtime import checkpointed
 CLASSES = ("positives", "negatives")
 TIE_DECIMALS = 9
 
+# `wins` counts the pairs in which the positive scores higher; equal scores win half of theirs.
+# Pairs are counted in doubles, as they outgrow a long at a few billion scores.
+TIED_WINS = "double(positives) * negatives / 2 AS wins"
+AUC = "try_divide(wins, double(positives) * negatives) AS roc_auc"
+
 
 def score_metrics(
     scores: DataFrame, keys: Sequence[str], threshold: Threshold = LIKELIER
@@ -28,23 +33,29 @@ def score_metrics(
 
     Ties count half, and a key with one class has no AUC. All comes from one pass over the scores.
     """
-    positives, negatives, probability = map(F.col, (*CLASSES, "probability"))
-    sums = {
-        "tp": positives * threshold.predict(probability),
-        "fp": negatives * threshold.predict(probability),
-        "mass": (positives + negatives) * probability,
-    }
-    tallies = _tallies(scores, keys).withColumns({"wins": _tied_wins(), **sums})
+    flagged = threshold.predict(F.col("probability"))
+    tallies = (
+        _tallies(scores, keys)
+        .withColumn("flagged", flagged)
+        .selectExpr(
+            "*",
+            TIED_WINS,
+            "positives * flagged AS tp",
+            "negatives * flagged AS fp",
+            "(positives + negatives) * probability AS mass",
+        )
+    )
+    sums = ("tp", "fp", "mass")
     sliced = range_slices(tallies, [*keys, "probability"])
-    slices = _merge_in_order(sliced, [*keys, SLICE], "probability", also=list(sums))
-    results = {
-        "fn": positives - F.col("tp"),
-        "tn": negatives - F.col("fp"),
-        "roc_auc": _auc(),
-        "mean_probability": F.col("mass") / (positives + negatives),
-    }
-    merged = _merge_in_order(slices, keys, SLICE, also=list(sums))
-    return merged.withColumns(results).withColumns(metrics.rates()).drop("wins", "mass")
+    slices = _merge_in_order(sliced, [*keys, SLICE], "probability", sums)
+    merged = _merge_in_order(slices, keys, SLICE, sums).selectExpr(
+        "* EXCEPT (wins, mass)",
+        "positives - tp AS fn",
+        "negatives - fp AS tn",
+        "mass / (positives + negatives) AS mean_probability",
+        AUC,
+    )
+    return merged.selectExpr("*", *DERIVE_RATES)
 
 
 def rank_by_auc(name: Column | str, within: Sequence[str] = ()) -> Column:
@@ -66,15 +77,13 @@ def sketched_auc(scores: DataFrame, keys: Sequence[str], error: float = 0.001) -
         F.count("*").alias("n"), F.percentile_approx("probability", levels, 5 * k).alias("points")
     )
     points = sketches.select(*keys, "actual", "n", F.posexplode("points").alias("i", "probability"))
-    once = F.when(F.col("i") == 0, F.col("n")).otherwise(0)
     exact = [
-        F.sum(once * F.col("actual")).alias("all_positives"),
-        F.sum(once * (1 - F.col("actual"))).alias("all_negatives"),
+        "sum(IF(i = 0 AND actual = 1, n, 0)) AS all_positives",
+        "sum(IF(i = 0 AND actual = 0, n, 0)) AS all_negatives",
     ]
-    tallies = _tallies(points, keys, exact).withColumn("wins", _tied_wins())
+    tallies = _tallies(points, keys, exact).selectExpr("*", TIED_WINS)
     merged = _merge_in_order(tallies, keys, "probability", ["all_positives", "all_negatives"])
-    counts = (F.col(f"all_{name}").alias(name) for name in CLASSES)
-    return merged.select(*keys, *counts, _auc().alias("roc_auc"))
+    return merged.selectExpr(*keys, "all_positives AS positives", "all_negatives AS negatives", AUC)
 
 
 def curve_points(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -137,12 +146,9 @@ def thinned_roc_points(points: DataFrame, keys: Sequence[str], steps: int = 200)
     return roc_points(kept.withColumn("point_no", point_no), keys).drop("tp", "fp")
 
 
-def _tallies(scores: DataFrame, keys: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:
-    return scores.groupBy(*keys, "probability").agg(
-        F.count_if(F.col("actual") == 1).alias("positives"),
-        F.count_if(F.col("actual") == 0).alias("negatives"),
-        *also,
-    )
+def _tallies(scores: DataFrame, keys: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
+    counts = ("count_if(actual = 1) AS positives", "count_if(actual = 0) AS negatives", *also)
+    return scores.groupBy(*keys, "probability").agg(*map(F.expr, counts))
 
 
 def _merge_in_order(
@@ -153,27 +159,16 @@ def _merge_in_order(
     Beyond its own wins, a part's positives beat the negatives of all the parts below it.
     """
     window = so_far(Window.partitionBy(*group).orderBy(order))
-    below = F.sum("negatives").over(window) - F.col("negatives")
     return (
-        parts.withColumn("wins", F.col("wins") + F.col("positives") * below.cast("double"))
+        parts.withColumn("reached", F.sum("negatives").over(window))
         .groupBy(*group)
-        .agg(*(F.sum(name).alias(name) for name in (*CLASSES, "wins", *also)))
+        .agg(
+            F.expr("sum(wins + double(positives) * (reached - negatives)) AS wins"),
+            *(F.sum(name).alias(name) for name in (*CLASSES, *also)),
+        )
     )
 
 
-def _pairs() -> Column:
-    # A count of pairs outgrows a long at a few billion scores.
-    return F.col("positives").cast("double") * F.col("negatives")
-
-
-def _tied_wins() -> Column:
-    return _pairs() / 2
-
-
-def _auc() -> Column:
-    return F.try_divide("wins", _pairs())
-
-
 def _with_origin(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put a point 0, at which nothing is flagged, before each key's first point."""
     origin = {"point_no": 0, "threshold": None, "tp": 0, "fp": 0}

@@ -19,6 +19,10 @@ RECENCY = ("received_at", "line_id")
 LINE = ("series", DATE, "value", *RECENCY)
 QUOTE_FIELDS = ("price", "open", "high", "low", "volume", "change")
 
+# An aggregate, and not a ranking window, so that any number of corrections of one day is reduced
+# to one row per task before the shuffle.
+LATEST_LINE = f"max(struct({', '.join(RECENCY)}, value))"
+
 
 def quote_lines(quotes: DataFrame) -> DataFrame:
     """The lines of the daily feed that have a valid date. A junk price gives a null value."""
@@ -43,20 +47,11 @@ def undated_releases(releases: DataFrame) -> DataFrame:
     return _undated(releases, parsing.iso_date(F.col("observation_date")))
 
 
-def latest_line(among: Column | None = None) -> Column:
-    """An aggregate: the recency and value of the latest line, or null if there is none.
-
-    It combines before the shuffle, so a day with any number of corrections costs one row a task.
-    """
-    line = F.struct(*RECENCY, "value")
-    return F.max(line if among is None else F.when(among, line))
-
-
 def latest_readings(
     lines: DataFrame, keys: Sequence[str] = SERIES, also: Sequence[Column] = ()
 ) -> DataFrame:
     """The latest line per key and date, even if its value is null, and the aggregates `also`."""
-    grouped = lines.groupBy(*keys, DATE).agg(latest_line().alias("_latest"), *also)
+    grouped = lines.groupBy(DATE, *keys).agg(F.expr(LATEST_LINE).alias("_latest"), *also)
     return grouped.select("*", "_latest.*").drop("_latest")
 
 

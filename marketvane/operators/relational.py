@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketvane.runtime import shuffle_partitions
+
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters and lambdas read instead of computing again.
@@ -15,6 +17,25 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, given that rows with equal keys are equal throughout.
+
+    The maximum of equal values is that value. It needs half the state per column that
+    `dropDuplicates` does, and columns that nothing selects are still left unread.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*(F.expr(f"max(`{name}`) AS `{name}`") for name in others))
+
+
+def partitioned_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by `keys` for the windows that follow, keeping every shuffle partition.
+
+    Left to the windows, the same shuffle would be coalesced by its size in bytes, which says
+    little about the work that dozens of window functions do per row.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def columns_named(
     names: Sequence[str], include: Sequence[str], exclude: Sequence[str] = ()
 ) -> list[str]:

@@ -17,6 +17,15 @@ from pyspark.sql import functions as F
 from marketvane.columns import FEATURES, TARGET
 from marketvane.functions.features import doubles, feature_array, present
 
+# The aggregates behind the per-feature fields of `Moments`, in their order.
+SUMMARY = (
+    "double(count(value))",
+    "coalesce(avg(value), 0)",
+    "coalesce(var_pop(value) * count(value), 0)",
+    "coalesce(min(value), double('inf'))",
+    "coalesce(max(value), double('-inf'))",
+)
+
 
 @dataclass(frozen=True, eq=False)
 class Scaling:
@@ -113,13 +122,7 @@ def moments_by_part(
         .agg(
             F.count("*").alias("rows"),
             F.sum(TARGET).alias("positives"),
-            F.array(
-                F.count("value").cast("double"),
-                F.coalesce(F.avg("value"), F.lit(0.0)),
-                F.coalesce(F.var_pop("value") * F.count("value"), F.lit(0.0)),
-                F.coalesce(F.min("value"), F.lit(np.inf)),
-                F.coalesce(F.max("value"), F.lit(-np.inf)),
-            ).alias("summary"),
+            F.expr(f"array({', '.join(SUMMARY)}) AS summary"),
         )
     )
     moments = {}

@@ -19,6 +19,12 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# SQL over `_levels`, the array of a scenario's numbers with null for each that failed.
+LEVEL_NAMES = f"array{LEVELS}"
+FAILING_LEVELS = f"""IF(_levels IS NULL, NULL,
+    concat_ws(',', filter({LEVEL_NAMES}, (name, i) -> _levels[i] IS NULL)))"""
+LEVEL_COLUMNS = tuple(f"_levels[{i}] AS {name}" for i, name in enumerate(LEVELS))
+
 
 def is_valid() -> Column:
     """For a row of `check_requests`: whether it can be scored."""
@@ -31,17 +37,15 @@ def check_requests(requests: DataFrame) -> DataFrame:
     The status is `malformed` unless the payload is one JSON object, then `invalid` if a level is
     neither a number nor text that spells one, and else `valid`.
     """
-    fields = F.col("_fields")
-    numbers = F.struct(*(parsing.number(fields[name]).alias(name) for name in LEVELS))
     parsed = computed_once(requests, "_parsed", _parse_in_list(F.col("payload")))
-    parsed = computed_once(parsed.withColumn("_fields", _sole_object()), "_levels", numbers)
-    bad_fields = F.when(fields.isNotNull(), _failing_levels(F.col("_levels")))
-    status = F.when(fields.isNull(), "malformed").when(bad_fields == "", "valid")
-    return parsed.select(
-        *requests.columns,
-        status.otherwise("invalid").alias("status"),
-        bad_fields.alias("bad_fields"),
-        "_levels.*",
+    texts = F.expr(f"array({', '.join(f'_parsed.items[0].{name}' for name in LEVELS)})")
+    numbers = F.when(_is_one_object(), F.transform(texts, parsing.number))
+    return computed_once(parsed, "_levels", numbers).selectExpr(
+        "* EXCEPT (_parsed, _levels)",
+        f"CASE WHEN _levels IS NULL THEN 'malformed' WHEN {FAILING_LEVELS} = '' THEN 'valid'"
+        " ELSE 'invalid' END AS status",
+        f"{FAILING_LEVELS} AS bad_fields",
+        *LEVEL_COLUMNS,
     )
 
 
@@ -55,24 +59,22 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
 
     An upload that has no data rows, or has `missing_columns`, gives one row with a null `row_no`.
     """
-    header = F.col("header")
-    places = F.struct(*(csv_text.place(header, F.lit(name)).alias(name) for name in LEVELS))
-    lacking = F.array_join(F.array_except(F.lit(list(LEVELS)), header), ",")
-    cells = {name: csv_text.cell(F.col("row"), F.col("places")[name]) for name in LEVELS}
-    numbers = F.struct(*(parsing.number(cell).alias(name) for name, cell in cells.items()))
-    identity = [name for name in uploads.columns if name != "csv_text"]
-    files = computed_once(with_cells(uploads), "places", places).withColumns(
-        {"missing_columns": lacking, "n_rows": F.size("rows").cast("long")}
+    header, names = F.col("header"), F.expr(LEVEL_NAMES)
+    files = with_cells(uploads).withColumns(
+        {
+            "places": F.transform(names, lambda name: csv_text.place(header, name)),
+            "missing_columns": F.array_join(F.array_except(names, header), ","),
+            "n_rows": F.size("rows").cast("long"),
+        }
     )
     readable_rows = F.when(F.col("missing_columns") == "", F.col("rows"))
     rows = files.select("*", F.posexplode_outer(readable_rows).alias("place", "row"))
-    return computed_once(rows, "_levels", numbers).select(
-        *identity,
-        "missing_columns",
-        "n_rows",
-        (F.col("place") + 1).alias("row_no"),
-        _failing_levels(F.col("_levels")).alias("bad_fields"),
-        "_levels.*",
+    numbers = F.transform("places", lambda at: parsing.number(csv_text.cell(F.col("row"), at)))
+    return computed_once(rows, "_levels", numbers).selectExpr(
+        "* EXCEPT (header, rows, places, place, row, _levels)",
+        "place + 1 AS row_no",
+        f"{FAILING_LEVELS} AS bad_fields",
+        *LEVEL_COLUMNS,
     )
 
 
@@ -100,10 +102,6 @@ def model_input(names: Sequence[str], fill: float | None = 0.0) -> Column:
     return F.array(*(name if name in LEVELS else unknown for name in names))
 
 
-def _failing_levels(levels: Column) -> Column:
-    return F.concat_ws(",", *(F.when(levels[name].isNull(), name) for name in LEVELS))
-
-
 def _parse_in_list(payload: Column) -> Column:
     """Parse the payload as the first item of a list whose second item holds its hash.
 
@@ -117,10 +115,10 @@ def _parse_in_list(payload: Column) -> Column:
     return F.from_json(text, f"items array<struct<{fields}>>, damage string", STRICT_JSON)
 
 
-def _sole_object() -> Column:
-    items, payload = F.col("_parsed.items"), F.col("payload")
-    read_through = (F.size(items) == 2) & (F.get(items, 1)["payload_hash"] == _hash(payload))
-    return F.when(F.col("_parsed.damage").isNull() & read_through, F.get(items, 0))
+def _is_one_object() -> Column:
+    items = F.col("_parsed.items")
+    intact = F.isnull("_parsed.damage") & (F.size(items) == 2) & F.isnotnull(F.get(items, 0))
+    return intact & (F.get(items, 1)["payload_hash"] == _hash(F.col("payload")))
 
 
 def _hash(payload: Column) -> Column:

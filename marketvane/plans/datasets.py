@@ -37,8 +37,8 @@ def purged_time_split(
     spark: SparkSession, data_dir: str, *, periods: Periods = Periods(), horizon: int = HORIZON
 ) -> DataFrame:
     """Split by date, setting aside training days whose label looks past the training period."""
-    split = splits.split_with_purge(inputs.history(spark, data_dir), periods, horizon=horizon)
-    return split.select(*STUDY_DAY, "split", splits.is_usable().alias("usable"))
+    split = splits.split_with_purge(inputs.history_days(spark, data_dir), periods, horizon=horizon)
+    return split.select(*STUDY_DAY, "split", "usable")
 
 
 def stratified_split(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
@@ -95,6 +95,6 @@ def mean_impute(
 
 def class_weights(spark: SparkSession, data_dir: str, *, periods: Periods = Periods()) -> DataFrame:
     """Weight the complete training rows so that both classes count equally."""
-    split = splits.split_by_date(inputs.history(spark, data_dir), periods)
-    training = split.where(splits.is_training() & splits.is_usable()).select(*STUDY_DAY, TARGET)
+    split = splits.split_by_date(inputs.history_days(spark, data_dir), periods)
+    training = split.where(splits.is_training() & F.col("usable")).select(*STUDY_DAY, TARGET)
     return splits.with_class_weights(checkpointed(training))

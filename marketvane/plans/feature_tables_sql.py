@@ -108,7 +108,9 @@ REFRESHED_FEATURE_TABLE = query(
     FROM refreshed LEFT JOIN stored USING (market_id, trade_date)""",
 )
 
-HISTORY_WITHOUT_NAN = f"""
-    SELECT study_id, trade_date, {each("CASE WHEN NOT isnan({0}) THEN {0} END AS {0}", FEATURES)},
-        target
-    FROM feature_history"""
+# Parquet statistics ignore NaN, and DuckDB would answer `isnan` from them.
+_WITHOUT_NAN = "CASE WHEN CAST({0} AS VARCHAR) NOT LIKE '%nan' THEN {0} END AS {0}"
+
+HISTORY_WITHOUT_NAN = (
+    f"SELECT study_id, trade_date, {each(_WITHOUT_NAN, FEATURES)}, target FROM feature_history"
+)

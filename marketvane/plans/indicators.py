@@ -38,9 +38,8 @@ def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the 20-row moving average of every daily series and the value's ratio to it."""
-    features = rolling.series_features(inputs.daily_readings(spark, data_dir))
-    ratio = F.try_divide("value", "ma_20").alias("price_to_ma")
-    return features.select(*SERIES, DATE, "value", "ma_20", ratio)
+    averaged = rolling.with_average_ratio(inputs.daily_readings(spark, data_dir))
+    return averaged.select(*SERIES, DATE, "value", "ma_20", "price_to_ma")
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

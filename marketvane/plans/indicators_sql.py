@@ -55,7 +55,8 @@ RETURNS = query(
 
 MOVING_AVERAGES = query(
     SERIES_FEATURES,
-    """SELECT market_id, series, trade_date, value, ma_20, value / nullif(ma_20, 0) AS price_to_ma
+    """SELECT market_id, series, trade_date, value, ma_20,
+        CASE WHEN round(ma_20, 14) <> 0 THEN value / ma_20 END AS price_to_ma
     FROM features""",
 )
 

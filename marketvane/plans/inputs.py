@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketvane.columns import STUDY_DAY
-from marketvane.operators import alignment, evaluation, readings, scenarios
+from marketvane.columns import STUDY_DAY, TARGET
+from marketvane.operators import alignment, evaluation, readings, scenarios, splits
+from marketvane.operators.relational import without_copies
 from marketvane.sources.tables import read_table
 
 
@@ -29,7 +30,14 @@ def daily_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved feature tables, with each day of a study once."""
-    return read_table(spark, data_dir, "feature_history").dropDuplicates(STUDY_DAY)
+    return without_copies(read_table(spark, data_dir, "feature_history"), STUDY_DAY)
+
+
+def history_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `history`, but with a `usable` flag in place of the features, which are not shuffled."""
+    table = read_table(spark, data_dir, "feature_history")
+    days = table.select(*STUDY_DAY, TARGET, splits.is_usable().alias("usable"))
+    return without_copies(days, STUDY_DAY)
 
 
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:

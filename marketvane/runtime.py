@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line of every column expression triples the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 10
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketvane.sources import filesystem
+from marketvane.sources.tables import small_table
 
 BATCH = "_batch"
 
@@ -28,12 +29,12 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add `rows` as batch number `batch`, unless that batch is already there."""
-        _write_once(rows.select(*self.schema.names), f"{self.path}/batch-{batch}")
+        _write_once(rows.selectExpr(*self.schema.names), f"{self.path}/batch-{batch}")
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
         folders = _finished(self.spark, self.path, "batch")
-        return self.spark.read.schema(self.schema).parquet(*folders.values())
+        return _read(self.spark, list(folders.values()), self.schema)
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class UpsertTable:
         self._write(rows, "batch", batch)
         if len(self._current_folders()) > self.snapshot_every:
             self._write(self.read(before=batch + 1), "snapshot", batch)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch-{batch}")
+        return _read(self.spark, [f"{self.path}/batch-{batch}"], self.schema)
 
     def read(
         self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
@@ -74,17 +75,17 @@ class UpsertTable:
         """
         folders = self._current_folders(before)
         stored_schema = StructType(list(self.schema)).add(BATCH, "long")
-        rows = self.spark.read.schema(stored_schema).parquet(*folders)
+        rows = _read(self.spark, folders, stored_schema)
         if only:
             rows = only(rows)
         if len(folders) > 1:
-            values = F.struct(*(name for name in self.schema.names if name not in self.keys))
-            newest = F.max_by(values, F.struct(*self.recency)).alias("newest")
+            values = ", ".join(name for name in self.schema.names if name not in self.keys)
+            newest = F.max_by(F.expr(f"struct({values})"), F.struct(*self.recency)).alias("newest")
             rows = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
-        return rows.select(*self.schema.names)
+        return rows.selectExpr(*self.schema.names)
 
     def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
-        numbered = rows.select(*self.schema.names, F.lit(batch).cast("long").alias(BATCH))
+        numbered = rows.selectExpr(*self.schema.names, f"{batch}L AS {BATCH}")
         _write_once(numbered, f"{self.path}/{kind}-{batch}")
 
     def _current_folders(self, before: int | None = None) -> list[str]:
@@ -95,6 +96,12 @@ class UpsertTable:
         return [snapshots[start], *later] if snapshots else later
 
 
+def _read(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    if not folders:
+        return small_table(spark, [], schema.toNullable().toDDL())
+    return spark.read.schema(schema).parquet(*folders)
+
+
 def _write_once(rows: DataFrame, folder: str) -> None:
     if filesystem.exists(rows.sparkSession, f"{folder}/_SUCCESS"):
         # A stateful stream commits its state only if the batch is read to the end.

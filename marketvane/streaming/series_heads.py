@@ -1,7 +1,6 @@
 """Keeping the newest row of a per-series calculation current without rereading whole series."""
 
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,8 @@ from marketvane.sources.batched_tables import UpsertTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
+BEGINNING = "DATE '0001-01-01'"
+
 
 class SeriesHeads:
     """A stored table with the newest row that `derive` gives for each series of `readings`.
@@ -37,11 +38,11 @@ class SeriesHeads:
         if batch == 0:
             return self._table.upsert(self._heads(arrived), batch)
         with cached(self._starts(arrived, batch)) as starts:
-            earliest = starts.agg(F.min("start")).first()[0]
+            earliest = starts.agg(F.min("start").cast("string")).first()[0]
 
             def recent(rows: DataFrame) -> DataFrame:
                 # The literal bound reaches the Parquet scan, which skips older row groups.
-                touched = rows.where(F.col(DATE) >= F.lit(earliest)).join(starts, list(SERIES))
+                touched = rows.where(F.col(DATE) >= earliest).join(starts, list(SERIES))
                 return touched.where(F.col(DATE) >= F.col("start"))
 
             return self._table.upsert(self._heads(self._readings.read(only=recent)), batch)
@@ -50,19 +51,17 @@ class SeriesHeads:
         """For each series in the batch, the first date that its new head can depend on."""
         junk_dates = F.collect_set(F.when(F.isnull("value"), F.col(DATE))).alias("junk_dates")
         touched = arrived.groupBy(*SERIES).agg(F.min(DATE).alias("first_arrived"), junk_dates)
-        stored = self._table.read(before=batch).select(*SERIES, DATE, "needed_from")
-        start = (
-            F.when(F.isnull(DATE), F.col("first_arrived"))
-            .when(~F.array_contains("junk_dates", F.col("needed_from")), F.col("needed_from"))
-            .otherwise(F.lit(date.min.isoformat()).cast("date"))
-        )
+        stored = self._table.read(before=batch).select(*SERIES, "needed_from")
+        voided = F.array_contains("junk_dates", F.col("needed_from"))
+        start = F.when(voided, F.expr(BEGINNING)).otherwise(F.least("needed_from", "first_arrived"))
         return touched.join(stored, list(SERIES), "left").select(*SERIES, start.alias("start"))
 
     def _heads(self, history: DataFrame) -> DataFrame:
         window = by_date(SERIES)
         value_date = carried(F.when(F.isnotnull("value"), F.col(DATE)), window)
+        reached = F.lag(value_date, self._look_back).over(window)
         marks = {
-            "needed_from": F.lag(value_date, self._look_back).over(window),
+            "needed_from": F.coalesce(reached, F.first(DATE).over(window)),
             "is_newest": F.lead(DATE).over(window).isNull(),
         }
         derived = self._derive(history.select(*SERIES, DATE, "value"))

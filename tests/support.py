@@ -1,18 +1,22 @@
 """Helpers for building small inputs and comparing tables."""
 
 import os
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marketvane.sources.tables import SCHEMAS, table_path
+from marketvane.plans.inputs_sql import COMPLETE, HISTORY, query
+from marketvane.sources.stored_readings import READING_SCHEMA
+from marketvane.sources.tables import SCHEMAS, small_table, table_path
 
 
 def sample_dir(scale: str) -> str:
@@ -39,6 +43,22 @@ def sample_table(name: str, scale: str = "sf0.001") -> pa.Table:
     return pq.read_table(table_path(sample_dir(scale), name))
 
 
+def day(n: int) -> date:
+    """The day `n` days into 2010."""
+    return date(2010, 1, 1) + timedelta(days=n)
+
+
+def lines(spark: SparkSession, **series: list | dict) -> DataFrame:
+    """Lines of market 1. Each series is a mapping from dates to values, or one value per day."""
+    dated = (
+        (name, when, value)
+        for name, values in series.items()
+        for when, value in (values.items() if isinstance(values, dict) else _by_day(values))
+    )
+    rows = [(1, *line, datetime(2024, 1, 1), n) for n, line in enumerate(dated)]
+    return small_table(spark, rows, READING_SCHEMA)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement with the tables of `data_dir` as views."""
     with duckdb.connect() as database:
@@ -50,6 +70,14 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def history_frame(data_dir: str) -> pd.DataFrame:
+    """The distinct saved feature rows in order, with their `year` and whether they are `usable`."""
+    select = f"""SELECT *, year(trade_date) AS year,
+        coalesce(target IN (0, 1), false) AND {COMPLETE} AS usable
+        FROM history ORDER BY study_id, trade_date"""
+    return run_sql(query(HISTORY, select), data_dir).to_pandas()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order, with doubles equal to nine digits."""
     actual, expected = (_in_order(table) for table in (actual, expected))
@@ -80,6 +108,10 @@ def auc(labels, scores) -> float:
     return float((gaps > 0).mean() + (gaps == 0).mean() / 2)
 
 
+def _by_day(values: list) -> list[tuple]:
+    return [(day(n), value) for n, value in enumerate(values)]
+
+
 def _in_order(table: DataFrame | pa.Table) -> pa.Table:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]
