@@ -68,14 +68,16 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder of input tables or CSV files")
         command.add_argument("--output-dir", help="the folder to write to")
         command.add_argument("--show", type=int, default=10, help="how many rows to print")
         for parameter in _optional(job):
             if dataclasses.is_dataclass(parameter.default):
                 for field in dataclasses.fields(parameter.default):
-                    _add_flag(command, field.name, field.type, getattr(parameter.default, field.name))
+                    default = getattr(parameter.default, field.name)
+                    _add_flag(command, field.name, field.type, default)
             elif parameter.name != "output_dir":
                 _add_flag(command, parameter.name, parameter.annotation, parameter.default)
     return parser

@@ -1,7 +1,8 @@
 """Expressions over all features of a row. A feature is *missing* if null, NaN or infinite.
 
-They loop over an array. Spelled out for 40 columns, the generated method would pass the size up
-to which the JVM compiles code, and the whole stage would run several times slower.
+They rest on `0 * x`, which is 0 for a finite x and NaN otherwise. Forty conditionals would make
+a generated method too long for the JVM to compile, and a lambda over an array is interpreted;
+either is several times slower.
 """
 
 from collections.abc import Iterable, Sequence
@@ -12,24 +13,26 @@ from pyspark.sql import functions as F
 from marketvane.columns import FEATURES, TARGET
 
 
-def present(name: str) -> Column:
-    """The named feature, or null if it is missing."""
-    return F.expr(f"IF({_finite(f'`{name}`')}, `{name}`, NULL)")
+def present(name: str, otherwise: float | None = None) -> Column:
+    """The named feature, or `otherwise` if it is missing."""
+    fallback = "NULL" if otherwise is None else f"double('{otherwise!r}')"
+    return F.expr(f"IF(abs(`{name}`) < double('inf'), `{name}`, {fallback})")
 
 
 def feature_array(names: Sequence[str] = FEATURES) -> Column:
-    """The named features as one array, with null for each that is missing."""
-    return F.expr(f"transform({_array(names)}, x -> IF({_finite('x')}, x, NULL))")
+    """The named features as one array, with null or NaN for each that is missing."""
+    return F.expr(f"array({', '.join(f'`{name}` + 0D * `{name}`' for name in names)})")
 
 
 def missing_count(names: Sequence[str] = FEATURES) -> Column:
     """How many of the named features are missing."""
-    return F.expr(f"{len(names)} - size(filter({_array(names)}, x -> {_finite('x')}))")
+    zeroed = ", ".join(f"0D * `{name}`" for name in names)
+    return F.expr(f"size(array_remove(array({zeroed}), 0D))")
 
 
 def is_complete(names: Sequence[str] = FEATURES) -> Column:
     """Whether none of the named features is missing."""
-    return missing_count(names) == 0
+    return F.expr(f"0D * {' * '.join(f'`{name}`' for name in names)} <=> 0D")
 
 
 def is_labelled() -> Column:
@@ -37,19 +40,11 @@ def is_labelled() -> Column:
     return F.expr(f"{TARGET} IS NOT NULL AND {TARGET} IN (0, 1)")
 
 
-def name_at(place: Column, names: Sequence[str] = FEATURES) -> Column:
-    """The name that stands at a place, counted from 0, of a feature array."""
-    return F.get(F.split(F.lit("\n".join(names)), "\n"), place)
+def strings(values: Iterable[str]) -> Column:
+    """A literal array of single-line texts, such as feature names."""
+    return F.split(F.lit("\n".join(values)), "\n")
 
 
 def doubles(values: Iterable[float]) -> Column:
     """A literal array of finite numbers."""
     return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
-
-
-def _array(names: Sequence[str]) -> str:
-    return f"array({', '.join(f'`{name}`' for name in names)})"
-
-
-def _finite(value: str) -> str:
-    return f"abs({value}) < double('inf')"

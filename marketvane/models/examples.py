@@ -15,6 +15,9 @@ from marketvane.runtime import checkpointed
 
 HOLDOUT = -1
 
+# About 130 MB of feature arrays.
+MAX_TASK_ROWS = 400_000
+
 
 @dataclass(frozen=True, eq=False)
 class Examples:
@@ -65,6 +68,16 @@ class Examples:
         """The examples of all other parts."""
         return self.only(other for other in self.parts if other != part)
 
+    def laid_out(self, min_task_rows: int) -> "Examples":
+        """The same examples in even partitions whose contents depend on nothing but these rows.
+
+        Every pass pays for each of its tasks, so few rows are split no finer than `min_task_rows`.
+        """
+        count, cores = self.moments.rows, self.rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(cores, count // min_task_rows), 1 + count // MAX_TASK_ROWS)
+        rows = self.rows.repartition(tasks, *self.row_key).sortWithinPartitions(*self.row_key)
+        return Examples(checkpointed(rows), self.names, self.parts)
+
 
 def prepare(
     labelled: DataFrame,
@@ -73,8 +86,9 @@ def prepare(
     names: Sequence[str] = FEATURES,
 ) -> Examples:
     """Examples from labelled rows. They are checkpointed, as training reads them many times."""
-    features = feature_array(names).alias("features")
-    rows = checkpointed(labelled.select(*row_key, TARGET, part.alias("part"), features))
+    features = F.transform(feature_array(names), lambda x: F.nanvl(x, F.lit(None)))
+    columns = (*row_key, TARGET, part.alias("part"), features.alias("features"))
+    rows = checkpointed(labelled.select(*columns))
     moments = moments_by_part(rows, F.col("part"), F.col("features"), names)
     return Examples(rows, tuple(names), moments)
 

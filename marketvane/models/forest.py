@@ -95,7 +95,7 @@ class Forest:
         return total / len(self.trees.roots)
 
     def probability(self, features: Column | str) -> Column:
-        """The probability of class 1 for an array column, with null for missing features."""
+        """The probability of class 1 for an array column, with null or NaN where missing."""
 
         @F.arrow_udf("double")
         def forest_probability(batch: pa.Array) -> pa.Array:

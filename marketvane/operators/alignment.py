@@ -23,7 +23,8 @@ from marketvane.columns import (
 from marketvane.functions.parsing import quote_date
 from marketvane.functions.series import by_date, carried, carried_or_first
 from marketvane.operators.readings import LATEST_LINE, RECENCY, latest_readings
-from marketvane.operators.relational import look_up
+from marketvane.operators.relational import broadcast_if_small, look_up
+from marketvane.runtime import checkpointed
 
 Match = Literal["exact", "asof"]
 
@@ -124,10 +125,10 @@ def count_lost_observations(
     lines: DataFrame, calendar: DataFrame, series: Sequence[str], keys: Sequence[str] = MARKET
 ) -> DataFrame:
     """Per series, the non-null readings outside the calendar's span, on it, and in its gaps."""
-    days = calendar.select(*keys, DATE, F.lit(True).alias("on_calendar"))
+    days = checkpointed(calendar.select(*keys, DATE, F.lit(True).alias("on_calendar")))
     spans = days.groupBy(*keys).agg(F.min(DATE).alias("first_day"), F.max(DATE).alias("last_day"))
     readings = latest_readings(lines, [*keys, *series]).where(F.col("value").isNotNull())
-    placed = look_up(readings.join(days, [*keys, DATE], "left"), spans, keys)
+    placed = look_up(readings.join(days, [*keys, DATE], "left"), broadcast_if_small(spans), keys)
     inside = F.col(DATE).between(F.col("first_day"), F.col("last_day")).eqNullSafe(True)
     lost_date = F.when(inside & F.isnull("on_calendar"), F.col(DATE))
     return placed.groupBy(*keys, *series).agg(

@@ -77,9 +77,13 @@ def with_error_types(scores: DataFrame, threshold: Threshold = LIKELIER) -> Data
     predicted = threshold.predict(F.col("probability"))
     correct = predicted == F.col("actual")
     error_type = (
-        F.when(correct, "Correct").when(predicted == 0, "False Negative").otherwise("False Positive")
+        F.when(correct, "Correct")
+        .when(predicted == 0, "False Negative")
+        .otherwise("False Positive")
+    )
+    return scores.withColumns(
+        {"predicted": predicted, "correct": correct, "error_type": error_type}
     )
-    return scores.withColumns({"predicted": predicted, "correct": correct, "error_type": error_type})
 
 
 def error_counts(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -136,7 +140,7 @@ def fold_summary(per_fold: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_outcomes(scores: DataFrame, table: DataFrame, day: Sequence[str] = STUDY_DAY) -> DataFrame:
-    """Add what the feature table now says about each score's day: `status`, `outcome`, `correct`."""
+    """Add what the feature table says of each score's day: `status`, `outcome`, `correct`."""
     labels = table.select(*day, TARGET, F.lit(True).alias("matched"))
     outcome = F.when(is_labelled(), F.col(TARGET))
     status = F.when(is_labelled(), "settled").when(F.col("matched"), "pending")

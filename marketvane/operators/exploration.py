@@ -1,6 +1,6 @@
 """What a feature table says about the assets and the label, as tables ready for charts.
 
-The input has one row per key and date, which bounds every window here by the calendar.
+Unless noted, the input has one row per key and date, which bounds every window by the calendar.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from marketvane.columns import DATE, FEATURES, STUDY, TARGET
 from marketvane.functions.decisions import vix_regime
-from marketvane.functions.features import feature_array, is_labelled, name_at, present
+from marketvane.functions.features import feature_array, is_labelled, present, strings
 from marketvane.functions.series import by_date, carried, so_far
+from marketvane.operators.relational import broadcast_if_small, one_row_per_feature, without_copies
 
 INDEXES = {"gold_index": "gold_price", "sp500_index": "sp500_price", "usd_index": "usd_index_value"}
 INDICATORS = {
@@ -25,10 +26,14 @@ TIE_DECIMALS = 9
 
 
 def first_rows(table: DataFrame, keys: Sequence[str] = STUDY, count: int = 5) -> DataFrame:
-    """Each key's earliest rows, numbered from 1."""
-    row_no = F.row_number().over(by_date(keys)).alias("row_no")
-    others = [name for name in table.columns if name not in keys]
-    return table.select(*keys, row_no, *others).where(F.col("row_no") <= count)
+    """Each key's earliest rows, numbered from 1. The table may hold copies.
+
+    The days are picked from the key columns alone, so only their rows are ever shuffled in full.
+    """
+    row_no = F.row_number().over(by_date(keys))
+    days = table.select(*keys, DATE).distinct().withColumn("row_no", row_no)
+    rows = table.join(broadcast_if_small(days.where(F.col("row_no") <= count)), [*keys, DATE])
+    return without_copies(rows, [*keys, "row_no", DATE])
 
 
 def rebased(
@@ -109,18 +114,16 @@ def label_correlations(
 
     Features with too few such rows are left out. A constant side gives null.
     """
-    values = F.posexplode(feature_array(features)).alias("place", "value")
     # Merging partial deviations leaves rounding error, so constants are told by their extremes.
     both_vary = (F.min("value") < F.max("value")) & (F.min(TARGET) < F.max(TARGET))
     spread = F.when(both_vary, F.stddev_pop("value") * F.stddev_pop(TARGET))
     pearson = F.nanvl(F.try_divide(F.covar_pop("value", TARGET), spread), F.lit(None))
     return (
-        table.where(is_labelled())
-        .select(*keys, TARGET, values)
+        one_row_per_feature(table.where(is_labelled()), [*keys, TARGET], feature_array(features))
         .where(F.col("value").isNotNull())
         .groupBy(*keys, "place")
         .agg(
-            name_at(F.col("place"), features).alias("feature"),
+            F.get(strings(features), "place").alias("feature"),
             F.count("*").alias("pairs"),
             F.when(F.abs(pearson) > 1, F.signum(pearson)).otherwise(pearson).alias("correlation"),
         )

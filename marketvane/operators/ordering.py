@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketvane.functions.series import entire, so_far
+from marketvane.operators.relational import broadcast_if_small, look_up
 from marketvane.runtime import checkpointed
 
 SLICE = "_slice"
@@ -58,18 +59,14 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: s
         .sortWithinPartitions(*keys, *order)
         .withColumn("_place", F.monotonically_increasing_id())
     )
-    key = F.struct(*keys, SLICE).alias("_key")
     rows_so_far = F.sum("_rows").over(so_far(Window.partitionBy(*keys).orderBy(SLICE)))
     shifts = (
         placed.groupBy(*keys, SLICE)
         .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last_place"))
-        .select(key, (rows_so_far - F.col("_last_place")).alias("_shift"))
-    )
-    return (
-        placed.select("*", key)
-        .join(shifts, "_key")
-        .select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+        .select(*keys, SLICE, (rows_so_far - F.col("_last_place")).alias("_shift"))
     )
+    shifted = look_up(placed, broadcast_if_small(shifts), [*keys, SLICE])
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
 def in_blocks(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketvane.columns import DATE, SERIES
 from marketvane.functions import parsing
-from marketvane.operators.relational import computed_once, look_up
+from marketvane.operators.relational import broadcast_if_small, computed_once, look_up
 
 RECENCY = ("received_at", "line_id")
 LINE = ("series", DATE, "value", *RECENCY)
@@ -92,7 +92,7 @@ def clean_quote_fields(quotes: DataFrame, fields: Sequence[str] = QUOTE_FIELDS)
         *(F.bool_or(text.contains("%")).alias(f"{field}_percent") for field, text in texts.items())
     )
     distinct = quotes.select("line_id", *SERIES, "date_text", *texts.values()).distinct()
-    cleaned = look_up(distinct, percent_columns, SERIES).withColumns(
+    cleaned = look_up(distinct, broadcast_if_small(percent_columns), SERIES).withColumns(
         {f: parsing.column_value(text, F.col(f"{f}_percent")) for f, text in texts.items()}
     )
     junk = (F.col(f"{f}_percent") & (text != "") & F.isnull(f) for f, text in texts.items())

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketvane.runtime import shuffle_partitions
+from marketvane.runtime import checkpointed, shuffle_partitions
+
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -47,18 +49,36 @@ def columns_named(
     return [n for n in names if contains_any(n, include) and not contains_any(n, exclude)]
 
 
+def one_row_per_feature(
+    rows: DataFrame, kept: Sequence[Column | str], features: Column
+) -> DataFrame:
+    """Turn a feature array into rows of `place` and `value`, which is null if missing."""
+    exploded = rows.select(*kept, F.posexplode(features).alias("place", "value"))
+    return exploded.withColumn("value", F.expr("nanvl(value, NULL)"))
+
+
 def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join `facts`, which has one row per key, to rows among which a key may be hot.
 
-    Adaptive execution broadcasts `facts` if it turns out small, and otherwise splits the hot
-    partitions. It can split only where both sides come straight from a shuffle, which an
-    aggregate on the join keys does not; joining on the keys as one struct gives it that shuffle.
+    Adaptive execution splits hot partitions only where both sides come straight from a shuffle,
+    which an aggregate on the join keys does not. Joining on the keys as one struct gives it that
+    shuffle.
     """
     key = F.struct(*keys)
     packed = facts.withColumn("_key", key).drop(*keys)
     return rows.withColumn("_key", key).join(packed, "_key", "left").drop("_key")
 
 
+def broadcast_if_small(summary: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute a summary and, if it measures small enough, mark it for broadcast.
+
+    Adaptive execution would find that out too, but only after shuffling the join's large side.
+    """
+    kept = checkpointed(summary)
+    (size,) = kept.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return F.broadcast(kept) if size <= max_bytes else kept
+
+
 def changed_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that `stored` lacks or holds with other values. Both have each key at most once."""
     values = F.struct(*(name for name in rows.columns if name not in keys))

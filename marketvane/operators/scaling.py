@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketvane.columns import FEATURES, TARGET
-from marketvane.functions.features import doubles, feature_array, present
+from marketvane.functions.features import feature_array, present
+from marketvane.operators.relational import one_row_per_feature
 
 # The aggregates behind the per-feature fields of `Moments`, in their order.
 SUMMARY = (
@@ -35,12 +36,17 @@ class Scaling:
     center: np.ndarray
     spread: np.ndarray
 
-    def of_array(self, features: Column | str) -> Column:
-        """Scale an array column that holds the features in the order of `names`."""
-        center, spread = doubles(self.center), doubles(self.spread)
-        return F.transform(
-            features, lambda value, i: F.coalesce((value - center[i]) / spread[i], F.lit(0.0))
-        )
+    def terms(self, features: str, weights: np.ndarray | float = 1.0) -> list[str]:
+        """SQL for each scaled value of the named array column, multiplied by its weight."""
+        steps = enumerate(zip(self.center.tolist(), (weights / self.spread).tolist()))
+        return [
+            f"((coalesce(get(`{features}`, {i}), {center!r}D) - {center!r}D) * {factor!r}D)"
+            for i, (center, factor) in steps
+        ]
+
+    def of_array(self, features: str) -> Column:
+        """The scaled values of the named array column, in which null means missing."""
+        return F.expr(f"array({', '.join(self.terms(features))})")
 
     def of_matrix(self, features: np.ndarray) -> np.ndarray:
         """Scale a matrix that has one row per feature, with NaN for what is missing."""
@@ -117,7 +123,7 @@ def moments_by_part(
 ) -> dict[Any, Moments]:
     """The moments of each part of labelled rows. `part` must take only a handful of values."""
     summaries = (
-        rows.select(part.alias("part"), TARGET, F.posexplode(features).alias("place", "value"))
+        one_row_per_feature(rows, [part.alias("part"), TARGET], features)
         .groupBy("part", "place")
         .agg(
             F.count("*").alias("rows"),
@@ -154,6 +160,4 @@ def means(moments: Moments) -> dict[str, float | None]:
 
 def impute(table: DataFrame, moments: Moments) -> DataFrame:
     """Replace each missing feature by its mean, or by null if it has none."""
-    return table.withColumns(
-        {name: F.coalesce(present(name), F.lit(mean)) for name, mean in means(moments).items()}
-    )
+    return table.withColumns({name: present(name, mean) for name, mean in means(moments).items()})

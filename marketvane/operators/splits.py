@@ -58,10 +58,10 @@ def split_by_date(table: DataFrame, periods: Periods = Periods()) -> DataFrame:
     return within.withColumn("split", F.when(day < periods.test_from, "train").otherwise("test"))
 
 
-def split_sizes(split: DataFrame) -> dict[str, dict[str, int]]:
-    """For `train` and `test`: all rows, those removed as unusable, and those kept."""
+def split_sizes(days: DataFrame, periods: Periods = Periods()) -> dict[str, dict[str, int]]:
+    """For `train` and `test`: all rows, those removed as not `usable`, and those kept."""
     sizes = {name: {"rows": 0, "removed": 0, "kept": 0} for name in ("train", "test")}
-    counts = split.groupBy("split").agg(F.count("*"), F.count_if(is_usable()))
+    counts = split_by_date(days, periods).groupBy("split").agg(F.count("*"), F.count_if("usable"))
     for name, rows, kept in counts.collect():
         sizes[name] = {"rows": rows, "removed": rows - kept, "kept": kept}
     return sizes

@@ -23,11 +23,11 @@ def time_split(
     Writes `sets`, partitioned into train and test, and `report.json` with the rows removed.
     """
     output = Output(spark, output_dir)
-    split = checkpointed(splits.split_by_date(inputs.history(spark, data_dir), periods))
+    split = splits.split_by_date(inputs.history(spark, data_dir), periods)
     sets, sizes = concurrently(
         spark,
         lambda: output.table("sets", split.where(splits.is_usable()), partition_by=["split"]),
-        lambda: splits.split_sizes(split),
+        lambda: splits.split_sizes(inputs.history_days(spark, data_dir), periods),
     )
     output.report("report", sizes)
     return sets.select(*STUDY_DAY, "split", TARGET)
@@ -87,10 +87,11 @@ def mean_impute(
 
     Saves the means to `means.json` for later scoring.
     """
-    split = splits.split_by_date(inputs.history(spark, data_dir), periods).where(is_labelled())
+    history = inputs.history(spark, data_dir, missing_count().alias("n_missing"))
+    split = splits.split_by_date(history, periods).where(is_labelled())
     moments = scaling.moments_of(split.where(splits.is_training()))
     Output(spark, output_dir).report("means", scaling.means(moments))
-    return scaling.impute(split.select(*SPLIT_COLUMNS, missing_count().alias("n_missing")), moments)
+    return scaling.impute(split.select(*SPLIT_COLUMNS, "n_missing"), moments)
 
 
 def class_weights(spark: SparkSession, data_dir: str, *, periods: Periods = Periods()) -> DataFrame:

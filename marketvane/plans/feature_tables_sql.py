@@ -17,6 +17,7 @@ from marketvane.plans.panels_sql import PANEL, attached
 
 _BY_MARKET = "WINDOW w AS (PARTITION BY market_id ORDER BY trade_date)"
 _GOLD_WINS = f"CAST({forward_change('gold', 90)} > {forward_change('sp500', 90)} AS INT)"
+_ROW_INFLATION = f"100 * {change('cpi_cpiaucsl', 12)}"
 _ROLLING = ", ".join(
     [
         *(f"100 * {change(a, n)} AS {a}_return_{n}d" for a in ASSETS for n in (5, 20, 60)),
@@ -52,7 +53,7 @@ def _features(inflation: str, slope: str, label: str) -> str:
 _DEFAULT_FEATURES = f"""
     {CORE}, {PANEL},
     joined AS ({attached("panel", "monthly", MONTHLY_SERIES)}),
-    {_features(f"100 * {change('cpi_cpiaucsl', 12)}", "treasury_yield", f"coalesce({_GOLD_WINS}, 0)")}
+    {_features(_ROW_INFLATION, "treasury_yield", f"coalesce({_GOLD_WINS}, 0)")}
 """
 
 FEATURE_TABLE = query(DAILY, MONTHLY, _DEFAULT_FEATURES, "SELECT * FROM features")

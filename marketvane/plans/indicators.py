@@ -92,7 +92,9 @@ def label_outperform(spark: SparkSession, data_dir: str, *, horizon: int = HORIZ
     return returns.withColumn(TARGET, label).dropna(subset=[TARGET])
 
 
-def label_price_increase(spark: SparkSession, data_dir: str, *, horizon: int = HORIZON) -> DataFrame:
+def label_price_increase(
+    spark: SparkSession, data_dir: str, *, horizon: int = HORIZON
+) -> DataFrame:
     """Label each day of every series by whether its value goes on to rise; unknown counts as no."""
     ahead = labels.forward_return("value", by_date(SERIES), horizon).alias("forward_return")
     returns = inputs.daily_readings(spark, data_dir).select(*SERIES, DATE, ahead)

@@ -15,7 +15,8 @@ from marketvane.plans.panels_sql import attached
 
 _BY_SERIES = "WINDOW w AS (PARTITION BY market_id, series ORDER BY trade_date)"
 _BY_MARKET = "WINDOW w AS (PARTITION BY market_id ORDER BY trade_date)"
-_BY_UPDATE = "WINDOW w AS (PARTITION BY market_id, series ORDER BY trade_date, received_at, line_id)"
+_BY_UPDATE = """WINDOW w AS (
+    PARTITION BY market_id, series ORDER BY trade_date, received_at, line_id)"""
 
 SERIES_FEATURES = f"""
     {DAILY},
@@ -97,7 +98,8 @@ _YIELDS = {"treasury": "long_yield", "treasury_2y": "short_yield"}
 
 YIELD_SPREAD = query(
     DAILY,
-    f"quoted AS (SELECT DISTINCT market_id, trade_date FROM daily WHERE series IN {tuple(_YIELDS)})",
+    f"""quoted AS (
+        SELECT DISTINCT market_id, trade_date FROM daily WHERE series IN {tuple(_YIELDS)})""",
     f"""SELECT *, long_yield - short_yield AS yield_curve_slope
     FROM ({attached("quoted", "daily", _YIELDS, "ASOF LEFT")})""",
 )

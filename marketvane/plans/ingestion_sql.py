@@ -50,8 +50,8 @@ FILES = f"""
         SELECT file_id, CASE
             WHEN NOT bool_or(role = 'value') THEN 'no_value_column'
             WHEN bool_or(is_monthly AND role = 'date' AND has_bad_date) THEN 'bad_date'
-            WHEN bool_or(NOT is_monthly AND role <> 'date' AND is_first AND has_percent AND has_junk)
-                THEN 'bad_percent'
+            WHEN bool_or(NOT is_monthly AND role <> 'date' AND is_first
+                AND has_percent AND has_junk) THEN 'bad_percent'
             ELSE 'accepted' END AS status
         FROM file_columns GROUP BY file_id),
     file_rows AS (

@@ -28,16 +28,16 @@ def daily_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.latest_readings(daily_lines(spark, data_dir))
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved feature tables, with each day of a study once."""
-    return without_copies(read_table(spark, data_dir, "feature_history"), STUDY_DAY)
+def history(spark: SparkSession, data_dir: str, *added: Column) -> DataFrame:
+    """The saved feature tables, with each day of a study once and any `added` columns."""
+    table = read_table(spark, data_dir, "feature_history")
+    return without_copies(table.select("*", *added), STUDY_DAY)
 
 
 def history_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like `history`, but with a `usable` flag in place of the features, which are not shuffled."""
-    table = read_table(spark, data_dir, "feature_history")
-    days = table.select(*STUDY_DAY, TARGET, splits.is_usable().alias("usable"))
-    return without_copies(days, STUDY_DAY)
+    flagged = history(spark, data_dir, splits.is_usable().alias("usable"))
+    return flagged.select(*STUDY_DAY, TARGET, "usable")
 
 
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,7 +98,8 @@ def deployed_scores(name: str, source: str, keys: str, given: Iterable[str], fil
         FROM {source}, model_features GROUP BY ALL),
     {name} AS (
         WITH RECURSIVE nodes AS (
-            SELECT tree_id, generate_subscripts(nodes, 1) - 1 AS place, unnest(nodes, max_depth := 2)
+            SELECT tree_id, generate_subscripts(nodes, 1) - 1 AS place,
+                unnest(nodes, max_depth := 2)
             FROM model_trees),
         walk AS (
             SELECT {keys}, tree_id, 0 AS place FROM {name}_inputs, model_trees

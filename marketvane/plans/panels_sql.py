@@ -31,7 +31,9 @@ DAILY_PANEL = query(DAILY, CORE, PANEL, "SELECT * FROM panel")
 
 DAILY_PANEL_ASOF = query(DAILY, CORE, attached("core", "daily", OPTIONAL_SERIES, "ASOF LEFT"))
 
-MACRO_ASOF = query(DAILY, MONTHLY, CORE, attached(_CALENDAR, "monthly", MONTHLY_SERIES, "ASOF LEFT"))
+MACRO_ASOF = query(
+    DAILY, MONTHLY, CORE, attached(_CALENDAR, "monthly", MONTHLY_SERIES, "ASOF LEFT")
+)
 
 MACRO_EXACT = query(
     DAILY,

@@ -28,11 +28,14 @@ def validate_requests(
     """
     checked = checkpointed(inputs.requests(spark, data_dir))
     valid = checked.where(scenarios.is_valid()).drop("payload", "status", "bad_fields")
-    Output(spark, output_dir).write({"valid": valid, "rejected": scenarios.rejected_requests(checked)})
+    rejected = scenarios.rejected_requests(checked)
+    Output(spark, output_dir).write({"valid": valid, "rejected": rejected})
     return checked.select("request_id", "status", "bad_fields", *LEVELS)
 
 
-def align_features(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+def align_features(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Expand each valid request's eight values to the model's full, ordered input."""
     features = scenarios.model_input(load_feature_names(spark, model_dir or data_dir))
     valid = inputs.requests(spark, data_dir).where(scenarios.is_valid())
@@ -90,7 +93,9 @@ def score_scenario_uploads(
     return output.write(tables, csv={"answers": answers})["answers"]
 
 
-def upload_summary(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+def upload_summary(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Tell for each uploaded file whether it was usable and how many scenarios favour gold."""
     return scoring.summarize_uploads(_scored_uploads(spark, data_dir, model_dir)).drop("path")
 

@@ -30,7 +30,9 @@ def classification_metrics(
 ) -> DataFrame:
     """Report accuracy, precision, recall and F1 per model and study at `threshold`."""
     scores = inputs.scores(spark, data_dir)
-    counted = evaluation.threshold_metrics(scores, MODEL_STUDY, Threshold(threshold, inclusive=True))
+    counted = evaluation.threshold_metrics(
+        scores, MODEL_STUDY, Threshold(threshold, inclusive=True)
+    )
     return counted.select(*MODEL_STUDY, "n", *OUTCOMES, *RATES)
 
 

@@ -46,7 +46,8 @@ CONFUSION_CELLS = query(
 
 SIGNAL_METRICS = query(
     SCORES,
-    f"SELECT model_name, study_id, {outcome_counts('probability >= 0.4')} FROM scores GROUP BY 1, 2",
+    f"""SELECT model_name, study_id, {outcome_counts("probability >= 0.4")}
+    FROM scores GROUP BY 1, 2""",
 )
 
 THRESHOLD_SWEEP = query(
@@ -114,7 +115,8 @@ ERROR_TYPES = query(
 
 ERROR_COUNTS = query(
     f"""counted AS (
-        SELECT model_name, study_id, error_type, count(*) AS n FROM ({ERROR_TYPES}) GROUP BY ALL)""",
+        SELECT model_name, study_id, error_type, count(*) AS n
+        FROM ({ERROR_TYPES}) GROUP BY ALL)""",
     "SELECT *, 100 * n / sum(n) OVER (PARTITION BY model_name, study_id) AS share_pct FROM counted",
 )
 

@@ -8,7 +8,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import StructType
 
 from marketvane.runtime import concurrently, shared_folder
 from marketvane.sources import filesystem
@@ -45,14 +45,8 @@ class Output:
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write CSV files with a header. Null and NaN both become empty cells."""
-        cells = [
-            f"nanvl(`{field.name}`, NULL) AS `{field.name}`"
-            if isinstance(field.dataType, DoubleType)
-            else f"`{field.name}`"
-            for field in rows.schema
-        ]
-        rows.selectExpr(*cells).write.csv(self.path(name), mode="overwrite", **CSV_OPTIONS)
+        """Write CSV files with a header."""
+        rows.write.csv(self.path(name), mode="overwrite", **CSV_OPTIONS)
         return read_csv(self.spark, self.path(name), rows.schema)
 
     def write(

@@ -56,7 +56,8 @@ def stream_request_summary(
     """Keep hourly counts of requests, rejections and gold wins, in `hours`."""
     output = Output(spark, output_dir)
     forest = load_forest(spark, model_dir or data_dir)
-    hour = {"request_date": F.col("received_at").cast("date"), "request_hour": F.hour("received_at")}
+    arrival = F.col("received_at")
+    hour = {"request_date": arrival.cast("date"), "request_hour": F.hour(arrival)}
     counts = (
         _new_requests(spark, data_dir, pace)
         .withColumns({**hour, "p_gold": F.when(scenarios.is_valid(), scoring.p_gold(forest))})

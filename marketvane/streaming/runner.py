@@ -48,9 +48,9 @@ class Pace:
             store(rows, batch)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(store_batch).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").foreachBatch(store_batch)
         with _defaults(output.spark, STATE_DEFAULTS):
-            query = writer.start(checkpointLocation=output.path("progress"))
+            query = writer.trigger(**trigger).start(checkpointLocation=output.path("progress"))
         query.awaitTermination()
 
 

@@ -22,7 +22,8 @@ def stream_model_accuracy(
     usable = pace.read(spark, data_dir, "score_log").where(evaluation.is_usable())
     month = F.trunc(DATE, "month").alias("month_start")
     needed = usable.select("score_id", *MODEL, month, "actual", "probability")
-    counted = evaluation.threshold_metrics(first_deliveries(needed, "score_id"), MODEL_MONTH, SIGNAL)
+    scores = first_deliveries(needed, "score_id")
+    counted = evaluation.threshold_metrics(scores, MODEL_MONTH, SIGNAL)
     metrics = counted.select(*MODEL_MONTH, "n", *OUTCOMES, *RATES)
     months = UpsertTable(spark, output.path("months"), metrics.schema, MODEL_MONTH)
     pace.run(metrics, output, months.upsert)

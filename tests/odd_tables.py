@@ -1,4 +1,4 @@
-"""Small input tables full of awkward rows. All of them, junk included, are made up for the tests."""
+"""Small input tables full of awkward rows. All, junk included, are made up for the tests."""
 
 import json
 import math
@@ -10,7 +10,9 @@ from pathlib import Path
 from marketvane.columns import DAILY_SERIES, FEATURES, LEVELS, MONTHLY_SERIES
 from tests.support import sample_table, write_table
 
-ODD_NUMBERS = [None, "", ".", "NaN", "Infinity", "1d", "1e999", "4%", "0", "-3", " .5 ", "1,200", "7\n"]
+ODD_NUMBERS = [
+    None, "", ".", "NaN", "Infinity", "1d", "1e999", "4%", "0", "-3", " .5 ", "1,200", "7\n"
+]
 ODD_DATES = [None, "", "2023-02-30", "13/01/2023", "2023-1-5", "20230105", "2023-06", "0000-01-01"]
 DAYS = [date(2023, 8, 1) + timedelta(days=n) for n in range(270)]
 WEEKDAYS = [day for day in DAYS if day.weekday() < 5]
@@ -52,13 +54,14 @@ def daily_quotes(rng: random.Random) -> list[dict]:
         for series in names:
             for day in DAYS if series == "vix" else WEEKDAYS[30 * (series == "oil") :]:
                 for _ in range(rng.choices([0, 1, 2, 3], [2, 90, 6, 2])[0]):
-                    spelled = rng.choice([f"{day}", f"{day:%m/%d/%Y}", f" {day.month}/{day.day}/{day.year}"])
+                    spelled = rng.choice([f"{day}", f"{day:%m/%d/%Y}", f" {day:%-m/%-d/%Y}"])
+                    price = f"{rng.uniform(900, 1100):,.2f}"
                     rows.append(
                         {
                             "market_id": market,
                             "series": series,
                             "date_text": _mostly(rng, spelled, ODD_DATES),
-                            "price_text": _mostly(rng, f"{rng.uniform(900, 1100):,.2f}", ODD_NUMBERS),
+                            "price_text": _mostly(rng, price, ODD_NUMBERS),
                             "volume_text": rng.choice([None, "", "12.5K", "300"]),
                             "change_text": rng.choice([None, "", "-1.5%", "0.25", "%", "n/a"]),
                             "received_at": _after(day, rng.choice([0, 0, 1, 200])),
@@ -155,7 +158,9 @@ def score_log(rng: random.Random) -> list[dict]:
             "study_id": rng.choice([1, 2, 7]),
             "trade_date": date(2016, 11, 1) + timedelta(days=rng.randrange(120)),
             "fold": rng.choice([None, None, 0, 1, 2]),
-            "actual": {"only_wins": 1, "only_losses": 0}.get(model, rng.choice([0, 1, 0, 1, None, 2])),
+            "actual": {"only_wins": 1, "only_losses": 0}.get(
+                model, rng.choice([0, 1, 0, 1, None, 2])
+            ),
             "probability": _mostly(rng, rng.random(), edges, 0.5),
             "scored_at": _after(DAYS[0], 0),
         }
@@ -171,7 +176,9 @@ def predict_requests(rng: random.Random) -> list[dict]:
     payloads += [json.dumps(SCENARIO | {rng.choice(LEVELS): value}) for value in values]
     payloads += [good.replace("gold_price", "GOLD_PRICE"), json.dumps(SCENARIO, indent=2)]
     payloads += [good[:-1] + tail for tail in (', "vix_value": 55}', ', "gold_ma_20": 5}')]
-    payloads += [json.dumps({k: v * rng.uniform(0.5, 2) for k, v in SCENARIO.items()}) for _ in range(40)]
+    payloads += [
+        json.dumps({k: v * rng.uniform(0.5, 2) for k, v in SCENARIO.items()}) for _ in range(40)
+    ]
     start = datetime(2024, 9, 1, 22)
     rows = [
         {"payload": payload, "received_at": start + timedelta(minutes=5 * n)}
@@ -182,7 +189,9 @@ def predict_requests(rng: random.Random) -> list[dict]:
 
 def scenario_uploads(rng: random.Random) -> list[dict]:
     header = ",".join(LEVELS)
-    line, other = (",".join(f"{v * rng.uniform(0.5, 2):.2f}" for v in SCENARIO.values()) for _ in "ab")
+    line, other = (
+        ",".join(f"{v * rng.uniform(0.5, 2):.2f}" for v in SCENARIO.values()) for _ in "ab"
+    )
     texts = [
         None,
         "",

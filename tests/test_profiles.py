@@ -40,10 +40,14 @@ def test_exploration_report_writes_its_charts(spark, odd_dir, tmp_path):
 
 
 def test_a_constant_has_no_correlation_however_it_is_partitioned(spark):
-    rows = spark.range(0, 1003, 1, 13).selectExpr("0.7D AS flat", "id AS rising", "int(id > 99) AS target")
+    rows = spark.range(0, 1003, 1, 13).selectExpr(
+        "0.7D AS flat", "id AS rising", "int(id > 99) AS target"
+    )
     found = exploration.label_correlations(rows, (), ["flat", "rising"]).collect()
     expected = np.corrcoef(np.arange(1003), np.arange(1003) > 99)[0, 1]
-    assert {r.feature: r.correlation for r in found} == {"flat": None, "rising": pytest.approx(expected)}
+    assert {r.feature: r.correlation for r in found} == {
+        "flat": None, "rising": pytest.approx(expected)
+    }
 
 
 def assert_percentiles(row, values):
@@ -64,7 +68,9 @@ def test_percentiles_of_odd_rows(spark, odd_dir):
 
 def test_percentiles_stay_within_their_error_once_the_sketch_compresses(spark):
     rows = spark.range(0, 300_000, 1, 16).select(F.exp(F.xxhash64("id") / 1e18).alias("x"))
-    assert_percentiles(quality.feature_ranges(rows, (), ["x"]).first(), rows.toArrow()["x"].to_numpy())
+    assert_percentiles(
+        quality.feature_ranges(rows, (), ["x"]).first(), rows.toArrow()["x"].to_numpy()
+    )
 
 
 def test_an_empty_table_still_lists_every_feature(spark, odd_dir):

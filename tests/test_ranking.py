@@ -32,7 +32,9 @@ def test_known_answers(spark):
     scores = scores_table(spark, [1, 1, 0, 1, 0, 0], [0.9, 0.7, 0.7, 0.4, 0.3, 0.1])
     row = ranking.score_metrics(scores, ["model"], SIGNAL).first()
     assert (row.tp, row.fp, row.fn, row.tn) == (3, 1, 0, 2)
-    assert (row.roc_auc, row.precision, row.recall, row.f1) == pytest.approx((5 / 6, 0.75, 1, 6 / 7))
+    assert (
+        row.roc_auc, row.precision, row.recall, row.f1
+    ) == pytest.approx((5 / 6, 0.75, 1, 6 / 7))
     row = ranking.score_metrics(scores, ["model"], Threshold(0.95)).first()
     assert (row.precision, row.recall, row.f1) == (0, 0, 0)
 
@@ -55,7 +57,9 @@ def test_sketched_auc_is_within_its_error(spark, shape):
 
 def test_sketched_auc_of_odd_rows(spark, odd_dir):
     exact = run_sql(score_reports_sql.MODEL_AUC, odd_dir).sort_by("model_name").to_pylist()
-    sketched = [row.asDict() for row in sorted(score_reports.approx_roc_auc(spark, odd_dir).collect())]
+    sketched = [
+        row.asDict() for row in sorted(score_reports.approx_roc_auc(spark, odd_dir).collect())
+    ]
     assert sketched == [pytest.approx(row, abs=0.001) for row in exact]
 
 

@@ -40,7 +40,9 @@ def test_a_report_that_was_cut_short_does_not_count(spark, tmp_path):
     output = Output(spark, tmp_path)
     output.report("whole", {"rows": 1})
     output.text("cut.json", '{"rows":')
-    assert [output.read_report(name) for name in ("whole", "cut", "absent")] == [{"rows": 1}, None, None]
+    assert [
+        output.read_report(name) for name in ("whole", "cut", "absent")
+    ] == [{"rows": 1}, None, None]
 
 
 def test_flags_reach_the_job(spark, odd_dir, tmp_path):
@@ -52,6 +54,8 @@ def test_flags_reach_the_job(spark, odd_dir, tmp_path):
 
 
 def test_the_result_of_a_job_without_outputs_can_be_saved(spark, odd_dir, tmp_path):
-    cli.main(["multi_horizon_labels", odd_dir, "--output-dir", str(tmp_path), "--horizons", "2", "3"])
+    cli.main(
+        ["multi_horizon_labels", odd_dir, "--output-dir", str(tmp_path), "--horizons", "2", "3"]
+    )
     saved = spark.read.parquet(f"{tmp_path}/multi_horizon_labels")
     assert saved.columns == ["market_id", "trade_date", "target_2", "target_3"]

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from marketvane.operators import ordering
 from marketvane.operators.feature_table import feature_table
-from marketvane.operators.relational import look_up
-from marketvane.plans import datasets, indicators, inputs, panels, predictions, profiles
+from marketvane.operators.relational import broadcast_if_small, look_up
+from marketvane.plans import baselines, datasets, indicators, inputs, panels, predictions, profiles
 
 
 @pytest.fixture
 def plan(capsys, settings):
     settings({"spark.sql.maxMetadataStringLength": "5000"})
 
-    def explain(rows):
-        rows.explain()
+    def explain(rows, mode="simple"):
+        rows.explain(mode)
         return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
     return explain
@@ -59,6 +59,25 @@ def test_filters_reach_the_scan(spark, small_dir, plan, job, pushed):
     assert pushed in plan(job(spark, small_dir))
 
 
+WIDE_PLANS = {
+    "feature_table": lambda spark, folder: feature_table(inputs.all_lines(spark, folder)),
+    "imputation": datasets.mean_impute,
+    "scaling": datasets.standard_scale,
+    "gaps": profiles.missing_profile,
+    "correlations": profiles.target_correlation,
+    "logistic_scores": baselines.logistic_regression,
+}
+
+
+@pytest.mark.parametrize("name", WIDE_PLANS)
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(
+    spark, small_dir, settings, plan, name
+):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    code = plan(WIDE_PLANS[name](spark, small_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
+
+
 def test_payloads_are_parsed_once(spark, small_dir, plan):
     assert plan(predictions.align_features(spark, small_dir)).count("from_json") == 1
 
@@ -78,6 +97,15 @@ def test_a_hot_key_is_split_when_its_facts_cannot_be_broadcast(spark, settings,
     assert "skew=true" in plan(joined)
 
 
+@pytest.mark.parametrize(("max_bytes", "broadcast"), [(10**7, True), (10**3, False)])
+def test_a_summary_is_broadcast_only_if_it_measures_small(
+    spark, settings, plan, max_bytes, broadcast
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    facts = broadcast_if_small(skewed(spark).groupBy("key").count(), max_bytes)
+    assert ("BroadcastHashJoin" in plan(look_up(skewed(spark), facts, ["key"]))) == broadcast
+
+
 def test_a_hot_key_is_spread_over_slices_and_still_numbered_through(spark, many_slices):
     sizes = ordering.range_slices(skewed(spark), ["key", "id"]).groupBy(ordering.SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 30_000 / 5
