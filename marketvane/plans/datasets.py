@@ -16,7 +16,11 @@ SPLIT_COLUMNS = (*STUDY_DAY, "split", *FEATURES, TARGET)
 
 
 def time_split(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, periods: Periods = Periods()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    periods: Periods = Periods(),
 ) -> DataFrame:
     """Split the complete labelled rows by date, so that models are tested on their future.
 
@@ -63,7 +67,11 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_scale(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, periods: Periods = Periods()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    periods: Periods = Periods(),
 ) -> DataFrame:
     """Standardize the complete rows with the training period's means and deviations.
 
@@ -81,7 +89,11 @@ def standard_scale(
 
 
 def mean_impute(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, periods: Periods = Periods()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    periods: Periods = Periods(),
 ) -> DataFrame:
     """Fill missing features with the training period's means, keeping the incomplete rows.
 

@@ -43,7 +43,11 @@ def align_features(
 
 
 def score_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Answer all logged requests in one batch, for instance again with a new model.
 
@@ -73,7 +77,11 @@ def scan_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_scenario_uploads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score every row of the uploaded scenario files and export the answers.
 
@@ -101,7 +109,11 @@ def upload_summary(
 
 
 def score_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score every saved feature row, giving the predicted class and its confidence.
 
