@@ -29,11 +29,11 @@ def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.expr(f"max(`{name}`) AS `{name}`") for name in others))
 
 
-def partitioned_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shuffle by `keys` for the windows that follow, keeping every shuffle partition.
+def partitioned_by(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Shuffle by `keys` ahead of work that is heavy per row, keeping every shuffle partition.
 
-    Left to the windows, the same shuffle would be coalesced by its size in bytes, which says
-    little about the work that dozens of window functions do per row.
+    Adaptive execution would merge partitions by their size in bytes, which says little about the
+    cost of dozens of window functions or of a forest.
     """
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 

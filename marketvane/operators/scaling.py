@@ -105,11 +105,16 @@ class Moments:
         )
 
     def scaling(self) -> Scaling:
-        """Mean and population deviation after imputation. A constant feature is divided by 1."""
-        center = np.where(self.low == self.high, self.low, self.mean)
+        """Mean and population deviation after imputation.
+
+        A constant feature is divided by 1, and one whose variance overflows by its largest size.
+        """
+        fits = np.isfinite(self.mean) & np.isfinite(self.squares)
+        center = np.where(self.low == self.high, self.low, np.where(fits, self.mean, 0.0))
         deviation = np.sqrt(self.squares / max(self.rows, 1))
-        varies = (self.low < self.high) & (deviation > 0) & np.isfinite(deviation)
-        return Scaling(self.names, np.nan_to_num(center), np.where(varies, deviation, 1.0))
+        spread = np.where(fits, deviation, np.maximum(-self.low, self.high))
+        varies = (self.low < self.high) & (spread > 0)
+        return Scaling(self.names, center, np.where(varies, spread, 1.0))
 
 
 def combined(parts: Iterable[Moments], names: Sequence[str] = FEATURES) -> Moments:
@@ -144,6 +149,13 @@ def moments_of(table: DataFrame, names: Sequence[str] = FEATURES) -> Moments:
     return combined(moments_by_part(table, F.lit(0), feature_array(names), names).values(), names)
 
 
+def moments_of_matrix(features: np.ndarray, labels: np.ndarray, names: Sequence[str]) -> Moments:
+    """The moments of complete rows, given as a matrix that has one row per feature."""
+    rows = len(labels)
+    summary = features.mean(1), features.var(1) * rows, features.min(1), features.max(1)
+    return Moments(tuple(names), rows, int(labels.sum()), np.full(len(names), rows), *summary)
+
+
 def standardize(table: DataFrame, scaling: Scaling) -> DataFrame:
     """Replace each feature column by its scaled value."""
     steps = zip(scaling.names, scaling.center.tolist(), scaling.spread.tolist())

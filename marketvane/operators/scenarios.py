@@ -1,7 +1,4 @@
-"""Scenarios, which are eight market levels, read from JSON requests and CSV uploads.
-
-Nothing here shuffles or keeps state, so it works on streams as it does on tables.
-"""
+"""Scenarios, which are eight market levels, read from JSON requests and CSV uploads."""
 
 from collections.abc import Sequence
 
@@ -10,8 +7,10 @@ from pyspark.sql import functions as F
 
 from marketvane.columns import LEVELS
 from marketvane.functions import csv_text, parsing
-from marketvane.operators.csv_cells import with_cells
-from marketvane.operators.relational import computed_once
+from marketvane.operators.relational import computed_once, partitioned_by
+
+LONG_UPLOAD_BYTES = 2**20
+STRETCH_ROWS = 1000
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -35,7 +34,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     """Add the eight levels from `payload`, the `bad_fields` among them, and a `status`.
 
     The status is `malformed` unless the payload is one JSON object, then `invalid` if a level is
-    neither a number nor text that spells one, and else `valid`.
+    neither a number nor text that spells one, and else `valid`. Works on streams too.
     """
     parsed = computed_once(requests, "_parsed", _parse_in_list(F.col("payload")))
     texts = F.expr(f"array({', '.join(f'_parsed.items[0].{name}' for name in LEVELS)})")
@@ -54,25 +53,21 @@ def rejected_requests(checked: DataFrame) -> DataFrame:
     return checked.where(~is_valid()).drop(*LEVELS)
 
 
-def check_uploads(uploads: DataFrame) -> DataFrame:
+def check_uploads(uploads: DataFrame, long_bytes: int = LONG_UPLOAD_BYTES) -> DataFrame:
     """One row per data row of each upload, with its levels and the `bad_fields` among them.
 
     An upload that has no data rows, or has `missing_columns`, gives one row with a null `row_no`.
+    The lines of long uploads are dealt out to all tasks; the other uploads are not shuffled.
     """
-    header, names = F.col("header"), F.expr(LEVEL_NAMES)
-    files = with_cells(uploads).withColumns(
-        {
-            "places": F.transform(names, lambda name: csv_text.place(header, name)),
-            "missing_columns": F.array_join(F.array_except(names, header), ","),
-            "n_rows": F.size("rows").cast("long"),
-        }
+    is_long = F.octet_length("csv_text") > long_bytes
+    stretch = F.expr(f"row_no div {STRETCH_ROWS}")
+    lines = _upload_lines(uploads.where(~is_long.eqNullSafe(True))).union(
+        partitioned_by(_upload_lines(uploads.where(is_long)), ["upload_id", stretch])
     )
-    readable_rows = F.when(F.col("missing_columns") == "", F.col("rows"))
-    rows = files.select("*", F.posexplode_outer(readable_rows).alias("place", "row"))
-    numbers = F.transform("places", lambda at: parsing.number(csv_text.cell(F.col("row"), at)))
+    rows = computed_once(lines, "_cells", csv_text.cells(F.col("line")))
+    numbers = F.transform("places", lambda at: parsing.number(csv_text.cell(F.col("_cells"), at)))
     return computed_once(rows, "_levels", numbers).selectExpr(
-        "* EXCEPT (header, rows, places, place, row, _levels)",
-        "place + 1 AS row_no",
+        "* EXCEPT (places, line, _cells, _levels)",
         f"{FAILING_LEVELS} AS bad_fields",
         *LEVEL_COLUMNS,
     )
@@ -102,6 +97,25 @@ def model_input(names: Sequence[str], fill: float | None = 0.0) -> Column:
     return F.array(*(name if name in LEVELS else unknown for name in names))
 
 
+def _upload_lines(uploads: DataFrame) -> DataFrame:
+    """Each data `line` of the uploads that have every level, with the `places` of the levels."""
+    header, names = F.col("_header"), F.expr(LEVEL_NAMES)
+    split = computed_once(uploads, "_lines", csv_text.lines(F.col("csv_text")))
+    first_line = F.coalesce(csv_text.cells(F.get("_lines", 0)), F.array())
+    files = computed_once(split, "_header", first_line).withColumns(
+        {
+            "places": F.transform(names, lambda name: csv_text.place(header, name)),
+            "missing_columns": F.array_join(F.array_except(names, header), ","),
+            "n_rows": F.expr("greatest(size(_lines) - 1L, 0L)"),
+        }
+    )
+    data_lines = "IF(missing_columns = '', slice(_lines, 2, size(_lines)), NULL)"
+    exploded = files.selectExpr("*", f"posexplode_outer({data_lines}) AS (_place, line)")
+    return exploded.selectExpr(
+        "* EXCEPT (csv_text, _lines, _header, _place)", "_place + 1 AS row_no"
+    )
+
+
 def _parse_in_list(payload: Column) -> Column:
     """Parse the payload as the first item of a list whose second item holds its hash.
 

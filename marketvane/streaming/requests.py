@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from marketvane.functions.decisions import LIKELIER
 from marketvane.models import scoring
 from marketvane.operators import scenarios
-from marketvane.runtime import cached, concurrently
+from marketvane.runtime import cached
 from marketvane.sources.batched_tables import AppendTable, UpsertTable
 from marketvane.sources.model_store import load_forest
 from marketvane.sources.output import Output
@@ -35,11 +35,8 @@ def stream_score_requests(
 
     def answer(checked: DataFrame, batch: int) -> None:
         with cached(checked):
-            concurrently(
-                spark,
-                lambda: answers.append(scoring.request_answers(checked, forest), batch),
-                lambda: quarantine.append(rejected(checked), batch),
-            )
+            answers.append(scoring.request_answers(checked, forest), batch)
+            quarantine.append(rejected(checked), batch)
 
     pace.run(requests, output, answer)
     return answers.read()

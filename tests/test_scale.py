@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from marketvane.operators import ordering
+from marketvane.columns import LEVELS
+from marketvane.operators import ordering, scenarios
 from marketvane.operators.feature_table import feature_table
 from marketvane.operators.relational import broadcast_if_small, look_up
 from marketvane.plans import baselines, datasets, indicators, inputs, panels, predictions, profiles
+from marketvane.sources.tables import small_table
 
 
 @pytest.fixture
@@ -106,6 +108,15 @@ def test_a_summary_is_broadcast_only_if_it_measures_small(
     assert ("BroadcastHashJoin" in plan(look_up(skewed(spark), facts, ["key"]))) == broadcast
 
 
+def test_a_long_upload_is_dealt_out_and_keeps_its_row_numbers(spark):
+    text = "\n".join([",".join(LEVELS), *(f"{n},2,3,4,5,6,7,8" for n in range(1, 80_001))])
+    uploads = small_table(spark, [(1, text)], "upload_id bigint, csv_text string")
+    rows = scenarios.check_uploads(uploads).where("gold_price = row_no")
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 80_000
+    assert max(sizes) < 80_000 / 3
+
+
 def test_a_hot_key_is_spread_over_slices_and_still_numbered_through(spark, many_slices):
     sizes = ordering.range_slices(skewed(spark), ["key", "id"]).groupBy(ordering.SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 30_000 / 5
