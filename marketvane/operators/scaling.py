@@ -126,7 +126,7 @@ def combined(parts: Iterable[Moments], names: Sequence[str] = FEATURES) -> Momen
 def moments_by_part(
     rows: DataFrame, part: Column, features: Column, names: Sequence[str] = FEATURES
 ) -> dict[Any, Moments]:
-    """The moments of each part of labelled rows. `part` must take only a handful of values."""
+    """The moments of each part of labelled rows. Collects one row per part and feature."""
     summaries = (
         one_row_per_feature(rows, [part.alias("part"), TARGET], features)
         .groupBy("part", "place")

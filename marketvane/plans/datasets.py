@@ -1,4 +1,8 @@
-"""Jobs that prepare training and test sets from the saved feature tables, studies pooled."""
+"""Jobs that prepare training and test sets from the saved feature tables, studies pooled.
+
+Repeated rows count once. A row is *labelled* if its target is 0 or 1, and *complete* if all its
+features are finite. By default the years 2006 to 2016 train and 2017 to 2020 test.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +26,10 @@ def time_split(
     *,
     periods: Periods = Periods(),
 ) -> DataFrame:
-    """Split the complete labelled rows by date, so that models are tested on their future.
+    """Complete labelled rows divided by date, so that a model is tested on its own future.
 
-    Writes `sets`, partitioned into train and test, and `report.json` with the rows removed.
+    Writes `sets`, partitioned into train and test and with all features, and `report.json` with the
+    rows that each set lost as unusable.
     """
     output = Output(spark, output_dir)
     split = splits.split_by_date(inputs.history(spark, data_dir), periods)
@@ -40,13 +45,17 @@ def time_split(
 def purged_time_split(
     spark: SparkSession, data_dir: str, *, periods: Periods = Periods(), horizon: int = HORIZON
 ) -> DataFrame:
-    """Split by date, setting aside training days whose label looks past the training period."""
+    """The split by date with a buffer, so that no training label has seen the test period.
+
+    Each study's last `horizon` training rows become `purged`. Incomplete rows stay, as not
+    `usable`.
+    """
     split = splits.split_with_purge(inputs.history_days(spark, data_dir), periods, horizon=horizon)
     return split.select(*STUDY_DAY, "split", "usable")
 
 
 def stratified_split(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
-    """Draw a repeatable 80/20 split of the labelled rows that keeps the class shares."""
+    """A random 80/20 split of the labelled rows, exact in each class and the same on every run."""
     split = splits.split_at_random(inputs.history(spark, data_dir), seed=seed)
     return split.select(*STUDY_DAY, TARGET, "split")
 
@@ -54,13 +63,16 @@ def stratified_split(spark: SparkSession, data_dir: str, *, seed: int = SEED) ->
 def stratified_folds(
     spark: SparkSession, data_dir: str, *, folds: int = splits.FOLDS, seed: int = SEED
 ) -> DataFrame:
-    """Deal the training rows of `stratified_split` into folds with equal class shares."""
+    """Folds of even size and class mix for the training rows of `stratified_split`.
+
+    Held-out rows have a null fold.
+    """
     split = splits.split_at_random(inputs.history(spark, data_dir), folds=folds, seed=seed)
     return split.select(*STUDY_DAY, TARGET, "fold")
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn complete labelled rows into vectors in the order of the deployed model's features."""
+    """Complete labelled rows as unscaled arrays, in the order that the deployed model expects."""
     vector = F.array(*load_feature_names(spark, data_dir)).alias("features")
     usable = inputs.history(spark, data_dir).where(splits.is_usable())
     return usable.select(*STUDY_DAY, vector, TARGET)
@@ -73,9 +85,9 @@ def standard_scale(
     *,
     periods: Periods = Periods(),
 ) -> DataFrame:
-    """Standardize the complete rows with the training period's means and deviations.
+    """The complete rows of both periods as z-scores, with the scale learned from training alone.
 
-    Saves those to `scaling.json` for later scoring.
+    Saves each feature's mean and population deviation to `scaling.json` for later scoring.
     """
     split = splits.split_by_date(inputs.history(spark, data_dir), periods).where(splits.is_usable())
     moments = scaling.moments_of(split.where(splits.is_training()))
@@ -95,9 +107,9 @@ def mean_impute(
     *,
     periods: Periods = Periods(),
 ) -> DataFrame:
-    """Fill missing features with the training period's means, keeping the incomplete rows.
+    """The labelled rows of both periods with gaps set to training means, so that none is dropped.
 
-    Saves the means to `means.json` for later scoring.
+    `n_missing` tells how much of a row was filled in. Saves the means to `means.json`.
     """
     history = inputs.history(spark, data_dir, missing_count().alias("n_missing"))
     split = splits.split_by_date(history, periods).where(is_labelled())
@@ -107,7 +119,7 @@ def mean_impute(
 
 
 def class_weights(spark: SparkSession, data_dir: str, *, periods: Periods = Periods()) -> DataFrame:
-    """Weight the complete training rows so that both classes count equally."""
+    """Two weightings of the complete training rows, both giving the rarer class an equal say."""
     split = splits.split_by_date(inputs.history_days(spark, data_dir), periods)
     training = split.where(splits.is_training() & F.col("usable")).select(*STUDY_DAY, TARGET)
     return splits.with_class_weights(checkpointed(training))

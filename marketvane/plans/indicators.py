@@ -1,6 +1,7 @@
 """Jobs that derive indicators and labels from single series.
 
-Periods count the rows of a series, not calendar days.
+They work on *readings*: the latest line per market, series and valid date, whose value is null if
+its text is junk. Periods count the rows of a series, not calendar days.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,11 @@ HORIZONS = (30, 90, 180, 365)
 
 
 def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill every daily series forward, and leading gaps backward, naming each value's source."""
+    """Every daily reading with its gap closed, and the date that the filling came from.
+
+    `forward_filled` uses only the past; `filled` also closes leading gaps from the first value. No
+    dates are added.
+    """
     window = by_date(SERIES)
     own_date = F.when(F.isnotnull("value"), F.col(DATE))
     return inputs.daily_readings(spark, data_dir).select(
@@ -31,25 +36,38 @@ def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the 5-, 20- and 60-row percentage returns of every daily series."""
+    """Momentum: each daily series' percentage change over 5, 20 and 60 rows.
+
+    A gap counts as an unchanged value. A return is null without a nonzero value that far back.
+    """
     features = rolling.series_features(inputs.daily_readings(spark, data_dir))
     return features.select(*SERIES, DATE, "return_5d", "return_20d", "return_60d")
 
 
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the 20-row moving average of every daily series and the value's ratio to it."""
+    """Trend: each daily series' 20-row mean, and how far the value stands above or below it.
+
+    Gaps are not filled, so one null leaves 20 rows without a mean.
+    """
     averaged = rolling.with_average_ratio(inputs.daily_readings(spark, data_dir))
     return averaged.select(*SERIES, DATE, "value", "ma_20", "price_to_ma")
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the annualized 20- and 60-row volatility of every daily series, in percent."""
+    """Risk: the annualized deviation of each daily series' last 20 and 60 returns, in percent.
+
+    A gap counts as a return of 0. A window that lacks a return gives null.
+    """
     features = rolling.series_features(inputs.daily_readings(spark, data_dir))
     return features.select(*SERIES, DATE, "vol_20d", "vol_60d")
 
 
 def intraday_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute returns, average, volatility and forward return over every single quote update."""
+    """Momentum, trend, risk and forward return from one quote update to the next.
+
+    Every distinct priced line counts, in order of date and arrival, and windows run across days.
+    Volatility is per update, not annualized.
+    """
     features = rolling.update_features(inputs.daily_lines(spark, data_dir))
     returns, volatilities = ("return_5", "return_20", "return_60"), ("vol_20", "vol_60")
     return features.select(
@@ -58,7 +76,10 @@ def intraday_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_inflation_real_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute twelve-month inflation, the real interest rate and money growth, month by month."""
+    """Inflation and money growth against the same date a year before, and the real policy rate.
+
+    Nothing is filled: a month whose counterpart is absent gives null.
+    """
     names = {name: name for name in ("cpi", "fedfunds", "m2")}
     months = alignment.series_by_date(inputs.monthly_lines(spark, data_dir), names)
     inflation = 100 * yearly_change("cpi", MARKET)
@@ -72,7 +93,10 @@ def yearly_inflation_real_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yield_curve_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the slope of the yield curve as the 10-year minus the 2-year yield."""
+    """The 10-year less the 2-year yield, negative when the curve is inverted.
+
+    One row per day on which either is quoted, with the other carried forward.
+    """
     yields = {"treasury": "long_yield", "treasury_2y": "short_yield"}
     days = alignment.series_by_date(inputs.daily_lines(spark, data_dir), yields).drop("has")
     filled = alignment.forward_fill(days, yields.values(), MARKET)
@@ -80,7 +104,10 @@ def yield_curve_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_outperform(spark: SparkSession, data_dir: str, *, horizon: int = HORIZON) -> DataFrame:
-    """Label trading days by whether gold goes on to beat stocks, leaving out unknown outcomes."""
+    """The training label: whether gold's return over the next `horizon` rows beats that of stocks.
+
+    A tie is a loss. Days whose outcome is unknown are left out instead of guessed.
+    """
     window = by_date(MARKET)
     returns = alignment.core_panel(inputs.daily_lines(spark, data_dir)).select(
         *MARKET,
@@ -95,7 +122,10 @@ def label_outperform(spark: SparkSession, data_dir: str, *, horizon: int = HORIZ
 def label_price_increase(
     spark: SparkSession, data_dir: str, *, horizon: int = HORIZON
 ) -> DataFrame:
-    """Label each day of every series by whether its value goes on to rise; unknown counts as no."""
+    """The simpler label, for every series: whether its return over `horizon` rows is positive.
+
+    Every reading keeps its row, and an unknown outcome is labelled 0.
+    """
     ahead = labels.forward_return("value", by_date(SERIES), horizon).alias("forward_return")
     returns = inputs.daily_readings(spark, data_dir).select(*SERIES, DATE, ahead)
     return returns.withColumn(TARGET, labels.beats(F.col("forward_return"), F.lit(0.0), "zero"))
@@ -104,7 +134,10 @@ def label_price_increase(
 def multi_horizon_labels(
     spark: SparkSession, data_dir: str, *, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
-    """Label each trading day for several horizons at once, with null for unknown outcomes."""
+    """Gold-beats-stocks labels for several holding periods side by side, to choose among them.
+
+    Every trading day keeps its row, and an unknown outcome is null.
+    """
     window = by_date(MARKET)
     targets = (labels.gold_label(window, rows).alias(f"{TARGET}_{rows}") for rows in horizons)
     return alignment.core_panel(inputs.daily_lines(spark, data_dir)).select(*MARKET, DATE, *targets)

@@ -18,22 +18,31 @@ CUTOFF = "2024-01-01 00:00:00"
 
 
 def validate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every downloaded file whether it can be loaded, or why not."""
+    """A verdict on each download, to find broken files before a build needs them.
+
+    `status` is `accepted` or the first fault found: `no_date_column`, `no_value_column`, `bad_date`
+    in a monthly file, or `bad_percent` for junk in a daily file's percent column.
+    """
     audit = series_files.audit_files(read_downloads(spark, data_dir))
     return audit.select(*FILE, "date_column", "n_rows", "status")
 
 
 def standardize_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each file's headers to standard names, showing which columns are used or dropped."""
+    """How each file's header is understood, which shows when a vendor changes its layout.
+
+    One row per header cell of every file that has a date column. Its `role` is `date`, `value`,
+    `dropped` or `extra`, and its standard name is prefixed with the series.
+    """
     return series_files.describe_columns(read_downloads(spark, data_dir))
 
 
 def ingest_daily_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load daily CSV files of any known layout into one typed table.
+    """The rows of all usable daily downloads as one typed table, whatever their layouts.
 
-    Bad dates and junk values become null and their rows stay. Writes `series` and `quarantine`.
+    Bad dates and junk values become null and their rows stay, as do repeated dates and downloads.
+    `data_dir` may be a folder of CSV files. Writes `series`, and rejected files to `quarantine`.
     """
     files = read_downloads(spark, data_dir).where(~is_monthly())
     return _ingest(files, DATE, Output(spark, output_dir))
@@ -42,25 +51,39 @@ def ingest_daily_files(
 def ingest_monthly_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load monthly macro CSV files into one typed table.
+    """The rows of all usable macro downloads as one typed table.
 
-    One bad date rejects its file; a junk value becomes null. Writes `series` and `quarantine`.
+    These files are machine-made, so one bad date rejects a file, and a value with a comma or
+    percent sign is null. `data_dir` may be a folder of CSV files. Writes `series` and `quarantine`.
     """
     files = read_downloads(spark, data_dir).where(is_monthly())
     return _ingest(files, "observation_date", Output(spark, output_dir))
 
 
+def load_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value column of the usable downloads, such as a second yield, and not just the first.
+
+    One row per file, column and data row. Each column is judged by itself for percent signs.
+    """
+    return series_files.column_rows(read_downloads(spark, data_dir))
+
+
 def clean_quote_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert every text column of the quote feed to numbers, percentages to fractions."""
+    """Every distinct quote line with its prices, volume and change as numbers.
+
+    A column in which a series ever shows a percent sign is divided by 100 throughout that series.
+    Superseded and undated lines stay.
+    """
     return readings.clean_quote_fields(read_table(spark, data_dir, "daily_quotes"))
 
 
 def clean_daily_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Reduce the quote feed to one value per market, series and day, corrections applied.
+    """The value that counts for each market, series and day once corrections are applied.
 
-    Writes `series`, and the lines without a valid date to `quarantine`.
+    The latest line wins even if its price is junk, and `n_lines` tells how many competed. Writes
+    `series`, and the lines without a valid date to `quarantine`.
     """
     quotes = read_table(spark, data_dir, "daily_quotes")
     lines = readings.distinct_lines(readings.quote_lines(quotes))
@@ -73,18 +96,18 @@ def clean_daily_series(
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per market how many rows are left at each stage, from raw lines to train and test."""
+    """Where each market's rows are lost on the way from the raw feed to training and test days."""
     return alignment.count_stages(read_table(spark, data_dir, "daily_quotes"))
 
 
 def merge_macro_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: str = CUTOFF
 ) -> DataFrame:
-    """Upsert newly published and revised monthly figures into a stored table; show what changed.
+    """An upsert of new and revised figures into the stored macro table, with what it changed.
 
     The first run stores the figures received before `cutoff` in `macro`. Every run then merges in
-    the later lines and compares the result with the table as it was. Undated lines go to
-    `quarantine`.
+    the later lines and marks each figure as `inserted`, `updated` or `unchanged` by that. Undated
+    lines go to `quarantine`.
     """
     output = Output(spark, output_dir)
     releases = read_table(spark, data_dir, "monthly_releases")

@@ -54,14 +54,17 @@ FILES = f"""
                 AND has_percent AND has_junk) THEN 'bad_percent'
             ELSE 'accepted' END AS status
         FROM file_columns GROUP BY file_id),
-    file_rows AS (
-        SELECT file_id, CAST(row_no AS INT) AS row_no, series, is_monthly,
-            max({quote_date("text")}) FILTER (role = 'date') AS trade_date,
-            max(CASE WHEN is_monthly THEN {number("text")}
+    typed_cells AS (
+        SELECT file_id, CAST(row_no AS INT) AS row_no, CAST(column_no AS INT) AS column_no,
+            series, is_monthly, role, cells.name,
+            max({quote_date("text")}) FILTER (role = 'date')
+                OVER (PARTITION BY file_id, row_no) AS trade_date,
+            CASE WHEN is_monthly THEN {number("text")}
                 WHEN has_percent THEN {_cleaned("text")} / 100
-                ELSE {_cleaned("text")} END) FILTER (role = 'value') AS value
+                ELSE {_cleaned("text")} END AS value
         FROM cells JOIN file_columns USING (file_id, column_no) JOIN statuses USING (file_id)
-        WHERE status = 'accepted' GROUP BY ALL)"""
+        WHERE status = 'accepted' AND cells.is_first),
+    file_rows AS (SELECT * FROM typed_cells WHERE role = 'value')"""
 
 FILE_VERDICTS = query(
     FILES,
@@ -92,6 +95,13 @@ MONTHLY_FILE_ROWS = query(
     FROM file_rows JOIN raw_files USING (file_id, series) WHERE is_monthly""",
 )
 
+FILE_COLUMN_VALUES = query(
+    FILES,
+    """SELECT file_id, folder_id, series, column_no, series || '_' || lower(name) AS standard_name,
+        row_no, trade_date, value
+    FROM typed_cells JOIN raw_files USING (file_id, series) WHERE role IN ('value', 'extra')""",
+)
+
 CLEAN_QUOTES = query(
     f"""flagged AS (
         SELECT *, {each("bool_or(contains({0}_text, '%')) OVER s AS {0}_percent", QUOTE_FIELDS)}

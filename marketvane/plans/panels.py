@@ -13,41 +13,60 @@ from marketvane.plans import inputs
 
 
 def align_core_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line up the three required assets by date, which gives each market's trading calendar."""
+    """Each market's trading calendar, with the unfilled prices of gold, stocks and silver."""
     return alignment.core_panel(inputs.daily_lines(spark, data_dir))
 
 
 def align_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the optional daily series by exact date, fill their gaps and cut to the period."""
+    """All eight levels per trading day of the study period, as the feature table has them.
+
+    An optional series counts only on trading days. Its gaps are filled forward and then backward,
+    also from days outside the period.
+    """
     return daily_panel(alignment.series_by_date(inputs.daily_lines(spark, data_dir), DAILY_SERIES))
 
 
 def align_daily_panel_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each trading day the newest value of every optional series, and never a later one."""
+    """All eight levels per trading day, from the past only and with weekend readings kept.
+
+    A level is null until its series starts. There is no date limit.
+    """
     return alignment.attach_series(inputs.daily_lines(spark, data_dir), OPTIONAL_SERIES, "asof")
 
 
 def align_monthly_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread over the trading days those monthly figures that are dated on a trading day."""
+    """The macro figures per trading day, matched on the exact date as the feature table does.
+
+    A month that starts on a day without trading never appears; the month before it carries on.
+    """
     panel = alignment.attach_series(inputs.all_lines(spark, data_dir), MONTHLY_SERIES, "exact")
     return panel.select(*MARKET, DATE, *MACRO)
 
 
 def align_monthly_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each trading day the newest monthly figures dated up to it, losing no month."""
+    """The macro figures per trading day, each counting from its own date, so no month is lost.
+
+    Figures appear in their final revision and without their publication delay.
+    """
     panel = alignment.attach_series(inputs.all_lines(spark, data_dir), MONTHLY_SERIES, "asof")
     return panel.select(*MARKET, DATE, *MACRO)
 
 
 def align_monthly_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each trading day the macro figures known that day, so that no revision leaks back."""
+    """The macro figures that a trader could have known on each day, for honest backtests.
+
+    A figure or revision counts from the day it arrived. Junk lines are ignored.
+    """
     releases = inputs.monthly_lines(spark, data_dir)
     calendar = align_core_series(spark, data_dir)
     return alignment.attach_as_published(calendar, releases, MONTHLY_SERIES)
 
 
 def lost_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per series the readings that matching on the exact date drops without notice."""
+    """What exact-date matching costs: per series, the readings that miss the trading calendar.
+
+    Non-null readings are `matched` on a trading day, `outside` the calendar's span, or else `lost`.
+    """
     daily = inputs.daily_lines(spark, data_dir).withColumn("feed", F.lit("daily"))
     monthly = inputs.monthly_lines(spark, data_dir).withColumn("feed", F.lit("monthly"))
     calendar = alignment.core_panel(daily)

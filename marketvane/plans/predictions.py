@@ -22,9 +22,9 @@ from marketvane.sources.tables import read_table
 def validate_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Check every request for the eight required numbers and say which fields fail.
+    """Each request's eight levels and whether it can be scored, naming the fields that fail.
 
-    Writes `valid` and, with their payloads, `rejected`.
+    Retries count once. Writes `valid` and, with their payloads, `rejected`.
     """
     checked = checkpointed(inputs.requests(spark, data_dir))
     valid = checked.where(scenarios.is_valid()).drop("payload", "status", "bad_fields")
@@ -36,7 +36,7 @@ def validate_requests(
 def align_features(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None
 ) -> DataFrame:
-    """Expand each valid request's eight values to the model's full, ordered input."""
+    """The exact input that the model sees for each valid request, before scaling."""
     features = scenarios.model_input(load_feature_names(spark, model_dir or data_dir))
     valid = inputs.requests(spark, data_dir).where(scenarios.is_valid())
     return valid.select("request_id", features.alias("features"))
@@ -49,7 +49,7 @@ def score_requests(
     *,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Answer all logged requests in one batch, for instance again with a new model.
+    """Answers to all logged requests in one batch, for instance to replay them on a new model.
 
     Writes `answers` as CSV and the invalid requests to `quarantine`.
     """
@@ -65,13 +65,13 @@ def score_requests(
 def score_requests_mean_fill(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None
 ) -> DataFrame:
-    """Score requests with unknown features at their means, and show which answers that flips."""
+    """How much the zeros for unknown features sway answers, by scoring with their means as well."""
     valid = inputs.requests(spark, data_dir).where(scenarios.is_valid())
     return scoring.compare_fills(valid, load_forest(spark, model_dir or data_dir), ["request_id"])
 
 
 def scan_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the rows of uploaded scenario files as typed levels, naming the cells that fail."""
+    """The rows of uploaded scenario files as typed levels, naming the cells that fail."""
     rows = scenarios.check_uploads(read_uploads(spark, data_dir)).where(F.isnotnull("row_no"))
     return rows.select("upload_id", "row_no", "bad_fields", *LEVELS)
 
@@ -83,10 +83,10 @@ def score_scenario_uploads(
     *,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Score every row of the uploaded scenario files and export the answers.
+    """An answer for every scenario in the uploaded files whose eight cells are numbers.
 
-    Writes `answers` as CSV, a `summary` per upload, failed uploads and rejected rows to
-    `quarantine`, and an empty `template.csv` for new uploads.
+    `data_dir` may be a folder of CSV files. Writes `answers` as CSV, a `summary` per upload, failed
+    uploads and rejected rows to `quarantine`, and an empty `template.csv` for new uploads.
     """
     output = Output(spark, output_dir)
     output.text("template.csv", ",".join(LEVELS) + "\n")
@@ -104,7 +104,7 @@ def score_scenario_uploads(
 def upload_summary(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None
 ) -> DataFrame:
-    """Tell for each uploaded file whether it was usable and how many scenarios favour gold."""
+    """The receipt for each upload: missing columns, rows scored and rejected, and gold wins."""
     return scoring.summarize_uploads(_scored_uploads(spark, data_dir, model_dir)).drop("path")
 
 
@@ -115,9 +115,9 @@ def score_feature_table(
     *,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Score every saved feature row, giving the predicted class and its confidence.
+    """The stored model's probability, class and confidence for every saved feature row.
 
-    Writes `scores`.
+    A missing feature counts as its training mean. Writes `scores`.
     """
     forest = load_forest(spark, model_dir or data_dir)
     scores = scoring.score_features(inputs.history(spark, data_dir), forest, STUDY_DAY)
@@ -127,7 +127,10 @@ def score_feature_table(
 def format_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export logged probabilities as the answers that users see. Writes `answers` as CSV."""
+    """Logged probabilities in the words and percentages shown to users.
+
+    Every distinct score with a proper probability counts. Writes `answers` as CSV.
+    """
     logged = read_table(spark, data_dir, "score_log").where(evaluation.has_probability())
     scores = logged.dropDuplicates(["score_id"])
     answers = scores.select("score_id", *answer_columns(F.col("probability")))

@@ -1,6 +1,7 @@
 """Jobs that judge models by the scores they logged.
 
 They use the distinct scores that have an outcome and a probability, unless they say otherwise.
+A score predicts gold above 0.5. Jobs with a `threshold` predict gold from that value upward.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ SCORE = ("score_id", *MODEL, *STUDY_DAY)
 def confusion_matrix(
     spark: SparkSession, data_dir: str, *, threshold: float = SIGNAL.value
 ) -> DataFrame:
-    """Count actual against predicted classes per model, predicting 1 from `threshold` upward."""
+    """The four cells of actual against predicted class per model, at the signal threshold."""
     scores = inputs.scores(spark, data_dir)
     return evaluation.confusion_cells(scores, MODEL, Threshold(threshold, inclusive=True))
 
@@ -28,7 +29,7 @@ def confusion_matrix(
 def classification_metrics(
     spark: SparkSession, data_dir: str, *, threshold: float = SIGNAL.value
 ) -> DataFrame:
-    """Report accuracy, precision, recall and F1 per model and study at `threshold`."""
+    """Accuracy and gold's precision, recall and F1 per model and study, at the signal threshold."""
     scores = inputs.scores(spark, data_dir)
     counted = evaluation.threshold_metrics(
         scores, MODEL_STUDY, Threshold(threshold, inclusive=True)
@@ -37,51 +38,60 @@ def classification_metrics(
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each model trades precision for recall at six thresholds."""
+    """Precision, recall and signal count per model from 0.3 to 0.8, to choose a threshold."""
     return evaluation.sweep_thresholds(inputs.scores(spark, data_dir), MODEL)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the exact area under the ROC curve per model and study."""
+    """Per model and study, the exact chance that a gold win is scored above a loss.
+
+    Ties count half. With only one class the AUC is null.
+    """
     measured = ranking.score_metrics(inputs.scores(spark, data_dir), MODEL_STUDY)
     return measured.select(*MODEL_STUDY, *ranking.CLASSES, "roc_auc")
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str, *, error: float = 0.001) -> DataFrame:
-    """Estimate each model's overall ROC AUC within `error`, without sorting its scores."""
+    """Each model's overall ROC AUC to within `error`, for logs too large to be worth sorting."""
     return ranking.sketched_auc(inputs.scores(spark, data_dir), MODEL, error)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each model's full ROC curve, with a point for every distinct score."""
+    """Hit rate against false-alarm rate at every distinct score of each model, from the origin."""
     return ranking.roc_points(_curve_points(spark, data_dir), MODEL)
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each model's full precision-recall curve, with a point for every distinct score."""
+    """Precision against recall at every distinct score of each model."""
     return ranking.precision_recall_points(_curve_points(spark, data_dir), MODEL)
 
 
 def compact_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each model's ROC curve to a few hundred exact points that are close to all others."""
+    """An ROC curve that fits a chart: at most 402 exact points, with no other beyond 0.005 away.
+
+    Models that saw only one class have no curve.
+    """
     return ranking.thinned_roc_points(_curve_points(spark, data_dir), MODEL)
 
 
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize logged cross-validation runs as the mean and spread of five metrics over folds."""
+    """How much each model's logged metrics vary from fold to fold: their mean and deviation."""
     in_folds = inputs.scores(spark, data_dir).where(F.isnotnull("fold"))
     return evaluation.fold_summary(ranking.score_metrics(in_folds, [*MODEL, "fold"]), MODEL)
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare and rank the models on their holdout scores, which are those without a fold."""
+    """The models ranked by ROC AUC on their holdout scores, which are those without a fold."""
     holdout = inputs.scores(spark, data_dir).where(F.isnull("fold"))
     rank = ranking.rank_by_auc("model_name").alias("rank")
     return ranking.score_metrics(holdout, MODEL).select(*MODEL, "n", *RATES, "roc_auc", rank)
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each study's best model by ROC AUC, with its lead over guessing the larger class."""
+    """The winner by ROC AUC in each study, and whether it beats always naming the larger class.
+
+    A model that saw only one class in a study does not compete there.
+    """
     return (
         ranking.score_metrics(inputs.scores(spark, data_dir), MODEL_STUDY)
         .where(F.isnotnull("roc_auc"))
@@ -92,34 +102,42 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark every prediction as correct, a missed opportunity or a false signal."""
+    """Each score with its verdict: correct, a missed gold rally or a false signal."""
     marked = evaluation.with_error_types(inputs.scores(spark, data_dir))
     return marked.select(*SCORE, "actual", "predicted", "probability", "correct", "error_type")
 
 
 def error_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count correct predictions, missed opportunities and false signals per model and study."""
+    """How the verdicts of `classify_errors` divide up per model and study."""
     return evaluation.error_counts(inputs.scores(spark, data_dir), MODEL_STUDY)
 
 
 def failure_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each model's errors by type and compare its probabilities when right and wrong."""
+    """Which way each model errs, and whether its probabilities run higher when it is right."""
     return evaluation.failures(inputs.scores(spark, data_dir), MODEL)
 
 
 def confidence_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often each model gives a confident signal and how often such signals are right."""
+    """Whether bolder signals deserve more trust: frequency and hit rate per model and band."""
     return evaluation.band_reliability(inputs.scores(spark, data_dir), MODEL)
 
 
 def errors_by_vix_regime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the years and market regimes in which each model makes its mistakes."""
+    """Each model's error rate by year and level of market fear, to see when not to rely on it.
+
+    The fear index comes from the feature row of the scored day; without one the regime is
+    `unknown`.
+    """
     scores, history = inputs.scores(spark, data_dir), inputs.history(spark, data_dir)
     return evaluation.errors_by_regime(scores, history, MODEL)
 
 
 def attach_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the labels now known to the scores that were logged without an outcome."""
+    """Scores that were logged without an outcome, settled against the labels known by now.
+
+    A score is `settled`, `pending` while its day has no label, or `unmatched` if the day is
+    unknown.
+    """
     unsettled = read_table(spark, data_dir, "score_log").where(F.isnull("actual"))
     scores = evaluation.distinct_scores(unsettled)
     settled = evaluation.with_outcomes(scores, inputs.history(spark, data_dir))

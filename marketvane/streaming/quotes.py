@@ -33,7 +33,7 @@ SIGNAL_SCHEMA = (
 def stream_quote_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the current value of every market, series and day as quotes stream in."""
+    """The live table of daily values, in which a stale line never overwrites a newer one."""
     feed = QuoteFeed(Output(spark, output_dir), data_dir, pace)
     feed.run()
     return feed.readings.read().select(*SERIES, DATE, "value", "line_id")
@@ -42,7 +42,10 @@ def stream_quote_upsert(
 def stream_latest_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each series' newest returns, moving average and volatility current, in `features`."""
+    """Live momentum, trend and risk at each series' newest reading, corrections included.
+
+    Keeps them in `features`.
+    """
     output = Output(spark, output_dir)
     feed = QuoteFeed(output, data_dir, pace)
     features = SeriesHeads(
@@ -60,7 +63,7 @@ def stream_live_signals(
     model_dir: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep a gold-or-stocks signal for every market by scoring its newest quotes.
+    """A live call on gold or stocks for each market that has a value for all eight levels.
 
     Keeps each series' newest value in `levels` and the signals in `signals`.
     """

@@ -22,7 +22,7 @@ def stream_score_requests(
     model_dir: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Validate and score requests as they arrive, answering each one once.
+    """The scoring service as a stream: one answer per valid request, however often it is retried.
 
     Keeps `answers`, and the invalid requests with their failing fields in `quarantine`.
     """
@@ -50,7 +50,10 @@ def stream_request_summary(
     model_dir: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep hourly counts of requests, rejections and gold wins, in `hours`."""
+    """Live traffic figures per hour of arrival: requests, rejections and how the answers lean.
+
+    Keeps them in `hours`.
+    """
     output = Output(spark, output_dir)
     forest = load_forest(spark, model_dir or data_dir)
     arrival = F.col("received_at")

@@ -17,7 +17,10 @@ MODEL_MONTH = (*MODEL, "month_start")
 def stream_model_accuracy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Track each model's monthly accuracy, precision and recall, in `months`."""
+    """Live quality of each model per month of trading, at the signal threshold.
+
+    Keeps it in `months`.
+    """
     output = Output(spark, output_dir)
     usable = pace.read(spark, data_dir, "score_log").where(evaluation.is_usable())
     month = F.trunc(DATE, "month").alias("month_start")

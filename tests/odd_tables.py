@@ -4,7 +4,7 @@ import json
 import math
 import random
 from datetime import date, datetime, timedelta
-from itertools import count
+from itertools import count, product
 from pathlib import Path
 
 from marketvane.columns import DAILY_SERIES, FEATURES, LEVELS, MONTHLY_SERIES
@@ -14,6 +14,7 @@ ODD_NUMBERS = [
     None, "", ".", "NaN", "Infinity", "1d", "1e999", "4%", "0", "-3", " .5 ", "1,200", "7\n"
 ]
 ODD_DATES = [None, "", "2023-02-30", "13/01/2023", "2023-1-5", "20230105", "2023-06", "0000-01-01"]
+GAPS = [None, math.nan, math.inf, -math.inf]
 DAYS = [date(2023, 8, 1) + timedelta(days=n) for n in range(270)]
 WEEKDAYS = [day for day in DAYS if day.weekday() < 5]
 MONTHS = [date(year, month, 1) for year in (2022, 2023, 2024) for month in range(1, 13)]
@@ -141,7 +142,7 @@ def feature_history(rng: random.Random) -> list[dict]:
     rows = []
     for study, (first, length) in {**studies, 4: (date(2005, 12, 31), 1)}.items():
         for n in range(length):
-            gaps = [None, math.nan, math.inf, -math.inf, 0.0]
+            gaps = [*GAPS, 0.0]
             row = {name: _mostly(rng, round(rng.gauss(20, 8), 1), gaps, 0.004) for name in FEATURES}
             label = 1 if study == 2 else _mostly(rng, rng.randint(0, 1), [None, 2], 0.1)
             row |= {"study_id": study, "trade_date": first + timedelta(days=n), "target": label}
@@ -150,6 +151,18 @@ def feature_history(rng: random.Random) -> list[dict]:
     return rng.sample(rows, len(rows)) + rng.choices(rows, k=60)
 
 
+def learnable_history(rng: random.Random) -> list[dict]:
+    """Odd rows again, but gold tends to win when fear is high and stocks have been falling."""
+    rows = []
+    for study, n in product(range(3), range(700)):
+        row = {name: rng.gauss(20, 8) for name in FEATURES} | {"m2_m2sl": 0.1}
+        label = int(row["vix_value"] - row["sp500_return_20d"] + rng.gauss(0, 4) > 3)
+        row = {name: _mostly(rng, value, GAPS, 0.002) for name, value in row.items()}
+        row |= {"study_id": study, "trade_date": date(2015, 9, 1) + timedelta(days=n)}
+        rows.append(row | {"target": _mostly(rng, label, [None, 2], 0.03)})
+    return rng.sample(rows, len(rows)) + rng.choices(rows, k=100)
+
+
 def score_log(rng: random.Random) -> list[dict]:
     edges = [0.0, 0.0625, 0.3, 0.4, 0.5, 0.6, 0.7, 1.0, None, math.nan, -0.1, 1.1]
     rows = [
