@@ -18,6 +18,9 @@ from marketvane.sources.tables import small_table
 
 BATCH = "_batch"
 
+# Some clusters turn the `_SUCCESS` marker off, and these tables cannot do without it.
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -33,8 +36,8 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        folders = _finished(self.spark, self.path, "batch")
-        return _read(self.spark, list(folders.values()), self.schema)
+        batches = _numbers(self.spark, self.path, "batch")
+        return _read(self.spark, [f"{self.path}/batch-{n}" for n in batches], self.schema)
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,7 @@ class UpsertTable:
 
     def next_batch(self) -> int:
         """The number after that of the last finished batch."""
-        return max(_finished(self.spark, self.path, "batch"), default=-1) + 1
+        return max(_numbers(self.spark, self.path, "batch"), default=-1) + 1
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Insert or replace `rows`, which hold each key at most once, and return them as stored."""
@@ -89,11 +92,11 @@ class UpsertTable:
         _write_once(numbered, f"{self.path}/{kind}-{batch}")
 
     def _current_folders(self, before: int | None = None) -> list[str]:
-        snapshots = _finished(self.spark, self.path, "snapshot", before)
-        batches = _finished(self.spark, self.path, "batch", before)
-        start = max(snapshots, default=-1)
-        later = [folder for number, folder in batches.items() if number > start]
-        return [snapshots[start], *later] if snapshots else later
+        snapshots = _numbers(self.spark, self.path, "snapshot", before)[-1:]
+        batches = _numbers(self.spark, self.path, "batch", before)
+        names = [f"snapshot-{n}" for n in snapshots]
+        names += [f"batch-{n}" for n in batches if n > max(snapshots, default=-1)]
+        return [f"{self.path}/{name}" for name in names]
 
 
 def _read(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -103,18 +106,25 @@ def _read(spark: SparkSession, folders: Sequence[str], schema: StructType) -> Da
 
 
 def _write_once(rows: DataFrame, folder: str) -> None:
-    if filesystem.exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+    if _is_finished(rows.sparkSession, folder):
         # A stateful stream commits its state only if the batch is read to the end.
         rows.write.save(format="noop", mode="append")
     else:
-        rows.write.parquet(folder, mode="overwrite")
+        rows.write.options(**MARK_FINISHED).parquet(folder, mode="overwrite")
+
+
+def _is_finished(spark: SparkSession, folder: str) -> bool:
+    return filesystem.exists(spark, f"{folder}/_SUCCESS")
 
 
-def _finished(
-    spark: SparkSession, path: str, kind: str, before: int | None = None
-) -> dict[int, str]:
-    """The finished folders of one kind, by batch number."""
-    markers = filesystem.glob(spark, f"{path}/{kind}-*/_SUCCESS")
-    found = (re.fullmatch(r"(.*-(\d+))/_SUCCESS", marker) for marker in markers)
-    folders = {int(match[2]): match[1] for match in found if match}
-    return {n: folder for n, folder in folders.items() if before is None or n < before}
+def _numbers(spark: SparkSession, path: str, kind: str, before: int | None = None) -> list[int]:
+    """The ascending numbers of the folders of one kind, up to the last that is finished.
+
+    A batch is begun only when the one before it is finished, so no earlier one needs checking.
+    """
+    found = (re.fullmatch(rf"{kind}-(\d+)", name) for name in filesystem.names_in(spark, path))
+    every = (int(match[1]) for match in found if match)
+    numbers = sorted(n for n in every if before is None or n < before)
+    while numbers and not _is_finished(spark, f"{path}/{kind}-{numbers[-1]}"):
+        numbers.pop()
+    return numbers

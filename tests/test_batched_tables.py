@@ -44,3 +44,18 @@ def test_batches_behind_a_snapshot_are_no_longer_needed(table, tmp_path):
     for n in range(3):
         shutil.rmtree(tmp_path / f"batch-{n}")
     assert contents(table.read()) == {"shared": 3} | {f"own_{n}": n for n in range(4)}
+
+
+def test_an_unfinished_snapshot_is_passed_over(table, tmp_path):
+    for n in range(3):
+        upsert(table, **{f"own_{n}": n})
+    for written in (tmp_path / "snapshot-2").iterdir():
+        written.unlink()
+    upsert(table, own_3=3)
+    assert contents(table.read()) == {f"own_{n}": n for n in range(4)}
+
+
+def test_batches_count_on_a_session_that_writes_no_success_markers(table, settings):
+    settings({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+    upsert(table, a=1)
+    assert contents(table.read()) == {"a": 1}
