@@ -1,7 +1,8 @@
 """A forest with its preprocessing, applied to Arrow batches inside Spark's tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,17 @@ from pyspark.sql import functions as F
 
 from marketvane.operators.scaling import Scaling
 
-# The most nodes that are ever sent to the executors at once; about 150 MB.
+# No forest may have more nodes, which take about 150 MB on every executor.
 MAX_NODES = 5_000_000
 
+# Several forests are sent to the executors together only up to this many nodes.
+LOAD_NODES = 2_000_000
+
 # Trees are walked in groups of about this many (tree, row) pairs, which stay in the CPU's cache.
 WALK_SIZE = 16_384
 
+Key = TypeVar("Key")
+
 
 @dataclass(frozen=True, eq=False)
 class Trees:
@@ -108,6 +114,19 @@ class Forest:
         return rows.withColumn(name, self.probability("features"))
 
 
+def in_loads(forests: Iterable[tuple[Key, Forest]]) -> Iterator[dict[Key, Forest]]:
+    """Divide keyed forests into loads that are each small enough to send to the executors."""
+    load, nodes = {}, 0
+    for key, forest in forests:
+        if load and nodes + len(forest.trees.feature) > LOAD_NODES:
+            yield load
+            load, nodes = {}, 0
+        load[key] = forest
+        nodes += len(forest.trees.feature)
+    if load:
+        yield load
+
+
 def as_matrix(arrays: pa.Array, width: int) -> np.ndarray:
     """A batch of feature arrays as a matrix with one row per feature and NaN for null."""
     values = arrays.flatten().to_numpy(zero_copy_only=False)
