@@ -63,7 +63,7 @@ def ingest_monthly_files(
 def load_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value column of the usable downloads, such as a second yield, and not just the first.
 
-    One row per file, column and data row. Each column is judged by itself for percent signs.
+    One row per file, column and data row. Each column is checked by itself for percent signs.
     """
     return series_files.column_rows(read_downloads(spark, data_dir))
 

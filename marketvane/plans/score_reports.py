@@ -1,4 +1,4 @@
-"""Jobs that judge models by the scores they logged.
+"""Jobs that evaluate models by the scores they logged.
 
 They use the distinct scores that have an outcome and a probability, unless they say otherwise.
 A score predicts gold above 0.5. Jobs with a `threshold` predict gold from that value upward.

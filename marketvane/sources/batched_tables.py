@@ -99,6 +99,11 @@ class UpsertTable:
         return [f"{self.path}/{name}" for name in names]
 
 
+def matching(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """For `UpsertTable.read`: keep the rows that agree with some row of `keys` in its columns."""
+    return lambda rows: rows.join(keys.distinct(), keys.columns, "left_semi")
+
+
 def _read(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
     if not folders:
         return small_table(spark, [], schema.toNullable().toDDL())

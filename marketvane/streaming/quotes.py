@@ -17,7 +17,7 @@ from marketvane.models import scoring
 from marketvane.models.forest import Forest
 from marketvane.operators import readings, rolling
 from marketvane.runtime import concurrently
-from marketvane.sources.batched_tables import AppendTable, UpsertTable
+from marketvane.sources.batched_tables import AppendTable, UpsertTable, matching
 from marketvane.sources.model_store import load_forest
 from marketvane.sources.output import Output
 from marketvane.sources.stored_readings import readings_table
@@ -75,8 +75,7 @@ def stream_live_signals(
 
     def update(arrived: DataFrame, batch: int) -> None:
         markets = levels.update(arrived, batch).select(*MARKET)
-        current = levels.read(only=lambda rows: rows.join(markets, list(MARKET), "left_semi"))
-        signals.upsert(_signals(current, forest), batch)
+        signals.upsert(_signals(levels.read(only=matching(markets)), forest), batch)
 
     feed.run(update)
     return signals.read().where("has_all_levels").drop("has_all_levels")

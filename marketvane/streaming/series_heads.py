@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketvane.columns import DATE, SERIES
 from marketvane.functions.series import by_date, carried
 from marketvane.runtime import cached
-from marketvane.sources.batched_tables import UpsertTable
+from marketvane.sources.batched_tables import UpsertTable, matching
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -51,7 +51,7 @@ class SeriesHeads:
         """For each series in the batch, the first date that its new head can depend on."""
         junk_dates = F.collect_set(F.when(F.isnull("value"), F.col(DATE))).alias("junk_dates")
         touched = arrived.groupBy(*SERIES).agg(F.min(DATE).alias("first_arrived"), junk_dates)
-        stored = self._table.read(before=batch).select(*SERIES, "needed_from")
+        stored = self._table.read(before=batch, only=matching(arrived.select(*SERIES)))
         voided = F.array_contains("junk_dates", F.col("needed_from"))
         start = F.when(voided, F.expr(BEGINNING)).otherwise(F.least("needed_from", "first_arrived"))
         return touched.join(stored, list(SERIES), "left").select(*SERIES, start.alias("start"))
