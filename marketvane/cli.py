@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any, Literal, get_args, get_origin
 
@@ -93,6 +93,8 @@ def _add_flag(command: argparse.ArgumentParser, name: str, annotation: Any, defa
         form = {"choices": get_args(annotation)}
     elif get_origin(annotation) is Sequence:
         form = {"type": kind, "nargs": "+"}
+    elif get_origin(annotation) is Mapping:
+        form = {"type": lambda pair: pair.rsplit("=", 1), "nargs": "+", "metavar": "NAME=VALUE"}
     elif kind is bool:
         form = {"action": argparse.BooleanOptionalAction}
     else:
@@ -102,6 +104,8 @@ def _add_flag(command: argparse.ArgumentParser, name: str, annotation: Any, defa
 
 
 def _value(parameter: inspect.Parameter, flags: dict[str, Any]) -> Any:
+    if get_origin(parameter.annotation) is Mapping:
+        return dict(flags[parameter.name])
     if not dataclasses.is_dataclass(parameter.default):
         return flags[parameter.name]
     fields = {field.name: flags[field.name] for field in dataclasses.fields(parameter.default)}

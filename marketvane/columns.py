@@ -1,5 +1,6 @@
 """Names, periods and dates that all jobs share."""
 
+from collections.abc import Sequence
 from datetime import date
 
 DATE = "trade_date"
@@ -41,14 +42,23 @@ ASSETS = ("gold", "sp500", "silver", "oil")
 LEVELS = tuple(DAILY_SERIES.values())
 MACRO = tuple(MONTHLY_SERIES.values())
 DERIVED = ("cpi_yoy_change", "real_interest_rate", "gold_silver_ratio", "yield_curve_slope")
-FEATURES = (
-    *LEVELS,
-    *(f"{asset}_return_{rows}d" for asset in ASSETS for rows in RETURN_PERIODS),
-    *(f"{asset}_ma_{rows}" for asset in ASSETS for rows in AVERAGE_WINDOWS),
-    *(f"{asset}_vol_{rows}d" for asset in ASSETS for rows in VOLATILITY_WINDOWS),
-    *MACRO,
-    *DERIVED,
-)
+
+
+def feature_columns(
+    returns: Sequence[int], averages: Sequence[int], volatilities: Sequence[int]
+) -> tuple[str, ...]:
+    """The features of a table with these periods and windows, in order."""
+    return (
+        *LEVELS,
+        *(f"{asset}_return_{rows}d" for asset in ASSETS for rows in returns),
+        *(f"{asset}_ma_{rows}" for asset in ASSETS for rows in averages),
+        *(f"{asset}_vol_{rows}d" for asset in ASSETS for rows in volatilities),
+        *MACRO,
+        *DERIVED,
+    )
+
+
+FEATURES = feature_columns(RETURN_PERIODS, AVERAGE_WINDOWS, VOLATILITY_WINDOWS)
 
 # The days that a feature table covers by default, both included.
 FIRST_DAY = date(2006, 1, 3)

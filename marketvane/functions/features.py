@@ -7,12 +7,17 @@ either is several times slower.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketvane.columns import FEATURES, TARGET
 
 
+def feature_names(table: DataFrame) -> tuple[str, ...]:
+    """The features of a feature table, which are its columns of doubles."""
+    return tuple(name for name, kind in table.dtypes if kind == "double")
+
+
 def present(name: str, otherwise: float | None = None) -> Column:
     """The named feature, or `otherwise` if it is missing."""
     fallback = "NULL" if otherwise is None else f"double('{otherwise!r}')"

@@ -7,8 +7,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketvane.columns import FEATURES, STUDY_DAY, TARGET
-from marketvane.functions.features import feature_array, is_labelled
+from marketvane.columns import STUDY_DAY, TARGET
+from marketvane.functions.features import feature_array, feature_names, is_labelled
 from marketvane.operators import splits
 from marketvane.operators.scaling import Moments, combined, moments_by_part
 from marketvane.runtime import checkpointed
@@ -83,9 +83,10 @@ def prepare(
     labelled: DataFrame,
     part: Column,
     row_key: Sequence[str] = STUDY_DAY,
-    names: Sequence[str] = FEATURES,
+    names: Sequence[str] | None = None,
 ) -> Examples:
     """Examples from labelled rows. They are checkpointed, as training reads them many times."""
+    names = names or feature_names(labelled)
     features = F.transform(feature_array(names), lambda x: F.nanvl(x, F.lit(None)))
     columns = (*row_key, TARGET, part.alias("part"), features.alias("features"))
     rows = checkpointed(labelled.select(*columns))
@@ -98,19 +99,29 @@ def all_labelled(table: DataFrame, row_key: Sequence[str] = STUDY_DAY) -> Exampl
     return prepare(table.where(is_labelled()), F.lit(0), row_key)
 
 
-def by_period(table: DataFrame, periods: splits.Periods = splits.Periods()) -> Examples:
+def by_period(
+    table: DataFrame, periods: splits.Periods = splits.Periods(), row_key: Sequence[str] = STUDY_DAY
+) -> Examples:
     """The complete labelled rows of the training period, with the test period as the holdout."""
-    usable = splits.split_by_date(table, periods).where(splits.is_usable())
-    return prepare(usable, F.when(splits.is_training(), 0).otherwise(HOLDOUT))
+    usable = splits.usable_rows(splits.split_by_date(table, periods))
+    return prepare(usable, F.when(splits.is_training(), 0).otherwise(HOLDOUT), row_key)
 
 
-def by_fold(table: DataFrame, folds: int = splits.FOLDS) -> Examples:
+def by_fold(
+    table: DataFrame, folds: int = splits.FOLDS, row_key: Sequence[str] = STUDY_DAY
+) -> Examples:
     """Every labelled row, in stratified folds and a stratified holdout."""
-    return prepare(splits.split_at_random(table, folds=folds), F.coalesce("fold", F.lit(HOLDOUT)))
+    split = splits.split_at_random(table, row_key, folds=folds)
+    return prepare(split, F.coalesce("fold", F.lit(HOLDOUT)), row_key)
+
+
+def split_name() -> Column:
+    """Whether an example's `part` is for training or for the test, as the column `split`."""
+    return F.when(F.col("part") == HOLDOUT, "test").otherwise("train").alias("split")
 
 
 def by_outcome_year(table: DataFrame, periods: splits.Periods = splits.Periods()) -> Examples:
     """The usable rows of both periods, in parts by the year in which their label became known."""
     known_in = F.coalesce(F.year(splits.outcome_date()), F.lit(HOLDOUT))
     dated = splits.split_by_date(table, periods).withColumn("known_in", known_in)
-    return prepare(dated.where(splits.is_usable()), F.col("known_in"))
+    return prepare(splits.usable_rows(dated), F.col("known_in"))

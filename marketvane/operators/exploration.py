@@ -8,9 +8,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketvane.columns import DATE, FEATURES, STUDY, TARGET
+from marketvane.columns import DATE, STUDY, TARGET
 from marketvane.functions.decisions import vix_regime
-from marketvane.functions.features import feature_array, is_labelled, present, strings
+from marketvane.functions.features import (
+    feature_array,
+    feature_names,
+    is_labelled,
+    present,
+    strings,
+)
 from marketvane.functions.series import by_date, carried, so_far
 from marketvane.operators.relational import broadcast_if_small, one_row_per_feature, without_copies
 
@@ -108,14 +114,20 @@ def regime_outcomes(table: DataFrame, keys: Sequence[str] = STUDY) -> DataFrame:
 
 
 def label_correlations(
-    table: DataFrame, keys: Sequence[str] = STUDY, features: Sequence[str] = FEATURES
+    table: DataFrame,
+    keys: Sequence[str] = STUDY,
+    features: Sequence[str] | None = None,
+    rounding_error: float = 0.0,
 ) -> DataFrame:
     """Pearson's correlation of each feature with the label, over the rows that have both.
 
-    Features with too few such rows are left out. A constant side gives null.
+    Features with too few such rows are left out. A constant side gives null. A feature is constant
+    if it varies by no more than `rounding_error` times its size, or times 1 if it is smaller.
     """
+    features = features or feature_names(table)
+    noise = rounding_error * F.greatest(F.max("value"), -F.min("value"), F.lit(1.0))
     # Merging partial deviations leaves rounding error, so constants are told by their extremes.
-    both_vary = (F.min("value") < F.max("value")) & (F.min(TARGET) < F.max(TARGET))
+    both_vary = (F.min("value") + noise < F.max("value")) & (F.min(TARGET) < F.max(TARGET))
     spread = F.when(both_vary, F.stddev_pop("value") * F.stddev_pop(TARGET))
     pearson = F.nanvl(F.try_divide(F.covar_pop("value", TARGET), spread), F.lit(None))
     return (

@@ -18,7 +18,7 @@ from marketvane.columns import (
     TEST_UNTIL,
     TRAIN_FROM,
 )
-from marketvane.functions.features import is_complete, is_labelled
+from marketvane.functions.features import feature_names, is_complete, is_labelled
 from marketvane.functions.series import by_date
 from marketvane.operators.ordering import SLICE, running_sums
 from marketvane.runtime import shuffle_partitions
@@ -41,9 +41,14 @@ class Periods:
         return range(self.test_from.year, (self.test_until - timedelta(days=1)).year + 1)
 
 
-def is_usable() -> Column:
-    """Whether a row has a label and all its features."""
-    return is_labelled() & is_complete()
+def is_usable(table: DataFrame) -> Column:
+    """Whether a row of a feature table has a label and all its features."""
+    return is_labelled() & is_complete(feature_names(table))
+
+
+def usable_rows(table: DataFrame) -> DataFrame:
+    """The rows of a feature table that have a label and all their features."""
+    return table.where(is_usable(table))
 
 
 def is_training() -> Column:

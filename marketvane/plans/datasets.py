@@ -7,8 +7,8 @@ features are finite. By default the years 2006 to 2016 train and 2017 to 2020 te
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketvane.columns import FEATURES, HORIZON, SEED, STUDY_DAY, TARGET
-from marketvane.functions.features import is_labelled, missing_count
+from marketvane.columns import HORIZON, SEED, STUDY_DAY, TARGET
+from marketvane.functions.features import feature_names, is_labelled, missing_count
 from marketvane.operators import scaling, splits
 from marketvane.operators.splits import Periods
 from marketvane.plans import inputs
@@ -16,8 +16,6 @@ from marketvane.runtime import checkpointed, concurrently
 from marketvane.sources.model_store import load_feature_names
 from marketvane.sources.output import Output
 
-SPLIT_COLUMNS = (*STUDY_DAY, "split", *FEATURES, TARGET)
-
 
 def time_split(
     spark: SparkSession,
@@ -32,10 +30,10 @@ def time_split(
     rows that each set lost as unusable.
     """
     output = Output(spark, output_dir)
-    split = splits.split_by_date(inputs.history(spark, data_dir), periods)
+    split = splits.split_by_date(inputs.settled_history(spark, data_dir), periods)
     sets, sizes = concurrently(
         spark,
-        lambda: output.table("sets", split.where(splits.is_usable()), partition_by=["split"]),
+        lambda: output.table("sets", splits.usable_rows(split), partition_by=["split"]),
         lambda: splits.split_sizes(inputs.history_days(spark, data_dir), periods),
     )
     output.report("report", sizes)
@@ -56,7 +54,7 @@ def purged_time_split(
 
 def stratified_split(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
     """A random 80/20 split of the labelled rows, exact in each class and the same on every run."""
-    split = splits.split_at_random(inputs.history(spark, data_dir), seed=seed)
+    split = splits.split_at_random(inputs.settled_history(spark, data_dir), seed=seed)
     return split.select(*STUDY_DAY, TARGET, "split")
 
 
@@ -67,14 +65,14 @@ def stratified_folds(
 
     Held-out rows have a null fold.
     """
-    split = splits.split_at_random(inputs.history(spark, data_dir), folds=folds, seed=seed)
+    split = splits.split_at_random(inputs.settled_history(spark, data_dir), folds=folds, seed=seed)
     return split.select(*STUDY_DAY, TARGET, "fold")
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete labelled rows as unscaled arrays, in the order that the deployed model expects."""
     vector = F.array(*load_feature_names(spark, data_dir)).alias("features")
-    usable = inputs.history(spark, data_dir).where(splits.is_usable())
+    usable = splits.usable_rows(inputs.settled_history(spark, data_dir))
     return usable.select(*STUDY_DAY, vector, TARGET)
 
 
@@ -89,14 +87,15 @@ def standard_scale(
 
     Saves each feature's mean and population deviation to `scaling.json` for later scoring.
     """
-    split = splits.split_by_date(inputs.history(spark, data_dir), periods).where(splits.is_usable())
-    moments = scaling.moments_of(split.where(splits.is_training()))
+    usable = splits.usable_rows(inputs.settled_history(spark, data_dir))
+    split = checkpointed(splits.split_by_date(usable, periods))
+    moments = scaling.moments_of(split.where(splits.is_training()), feature_names(split))
     learned = moments.scaling()
     figures = zip(learned.names, learned.center.tolist(), learned.spread.tolist())
     Output(spark, output_dir).report(
         "scaling", {name: {"mean": mean, "deviation": spread} for name, mean, spread in figures}
     )
-    scaled = scaling.standardize(split, learned).select(*SPLIT_COLUMNS)
+    scaled = scaling.standardize(split, learned).select(*_split_columns(split))
     return scaled if moments.rows else scaled.where(F.lit(False))
 
 
@@ -111,11 +110,12 @@ def mean_impute(
 
     `n_missing` tells how much of a row was filled in. Saves the means to `means.json`.
     """
-    history = inputs.history(spark, data_dir, missing_count().alias("n_missing"))
-    split = splits.split_by_date(history, periods).where(is_labelled())
-    moments = scaling.moments_of(split.where(splits.is_training()))
+    gaps = missing_count(feature_names(inputs.stored_history(spark, data_dir)))
+    history = inputs.settled_history(spark, data_dir, gaps.alias("n_missing"))
+    split = checkpointed(splits.split_by_date(history, periods).where(is_labelled()))
+    moments = scaling.moments_of(split.where(splits.is_training()), feature_names(split))
     Output(spark, output_dir).report("means", scaling.means(moments))
-    return scaling.impute(split.select(*SPLIT_COLUMNS, "n_missing"), moments)
+    return scaling.impute(split.select(*_split_columns(split), "n_missing"), moments)
 
 
 def class_weights(spark: SparkSession, data_dir: str, *, periods: Periods = Periods()) -> DataFrame:
@@ -123,3 +123,7 @@ def class_weights(spark: SparkSession, data_dir: str, *, periods: Periods = Peri
     split = splits.split_by_date(inputs.history_days(spark, data_dir), periods)
     training = split.where(splits.is_training() & F.col("usable")).select(*STUDY_DAY, TARGET)
     return splits.with_class_weights(checkpointed(training))
+
+
+def _split_columns(split: DataFrame) -> tuple[str, ...]:
+    return (*STUDY_DAY, "split", *feature_names(split), TARGET)

@@ -58,24 +58,35 @@ _DEFAULT_FEATURES = f"""
 
 FEATURE_TABLE = query(DAILY, MONTHLY, _DEFAULT_FEATURES, "SELECT * FROM features")
 
-_STRICT_SERIES = OPTIONAL_SERIES | MONTHLY_SERIES | {"treasury_2y": "short", "yearly": "inflation"}
+_STRICT_SERIES = OPTIONAL_SERIES | {"treasury_2y": "short"}
+_NEWEST = "arg_max(value, period) FILTER (series = '{0}') AS {1}"
 
 STRICT_FEATURE_TABLE = query(
     DAILY,
     MONTHLY,
     CORE,
-    f"""figures AS (
-        SELECT market_id, series, trade_date, value FROM daily
-        WHERE series NOT IN {(*MONTHLY_SERIES, "yearly")}
-        UNION ALL SELECT market_id, series, trade_date, value FROM monthly
-        WHERE series IN {tuple(MONTHLY_SERIES)}
-        UNION ALL SELECT market_id, 'yearly', this.trade_date,
-            100 * (this.value / nullif(past.value, 0) - 1)
-        FROM monthly this JOIN monthly past USING (market_id, series)
-        WHERE series = 'cpi' AND year(past.trade_date) = year(this.trade_date) - 1
-            AND strftime(past.trade_date, '%m-%d') = strftime(this.trade_date, '%m-%d'))""",
     "kept AS (SELECT * FROM core WHERE trade_date BETWEEN '2006-01-03' AND '2024-04-11')",
-    f"joined AS ({attached('kept', 'figures', _STRICT_SERIES, 'ASOF LEFT')})",
+    """known AS (
+        SELECT kept.market_id, kept.trade_date, series, line.trade_date AS period,
+            arg_max(value, (received_at, release_id)) AS value
+        FROM kept JOIN release_lines line ON line.market_id = kept.market_id AND value IS NOT NULL
+            AND greatest(line.trade_date, CAST(received_at AS DATE)) <= kept.trade_date
+        GROUP BY 1, 2, 3, 4)""",
+    f"""macro AS (
+        SELECT market_id, trade_date,
+            {", ".join(_NEWEST.format(*names) for names in MONTHLY_SERIES.items())}
+        FROM known GROUP BY 1, 2)""",
+    """yearly AS (
+        SELECT market_id, trade_date,
+            arg_max(100 * (this.value / past.value - 1), this.period) AS inflation
+        FROM known this JOIN known past USING (market_id, trade_date, series)
+        WHERE series = 'cpi' AND past.value != 0 AND year(past.period) = year(this.period) - 1
+            AND strftime(past.period, '%m-%d') = strftime(this.period, '%m-%d')
+        GROUP BY 1, 2)""",
+    f"""joined AS (
+        SELECT * FROM ({attached("kept", "daily", _STRICT_SERIES, "ASOF LEFT")})
+        LEFT JOIN macro USING (market_id, trade_date)
+        LEFT JOIN yearly USING (market_id, trade_date))""",
     _features("inflation", "treasury_yield - short", _GOLD_WINS),
     "SELECT * FROM features",
 )

@@ -9,7 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketvane.columns import DATE, HORIZON, MARKET, SERIES, TARGET
+from marketvane.columns import (
+    DATE,
+    HORIZON,
+    MARKET,
+    RETURN_PERIODS,
+    SERIES,
+    TARGET,
+    VOLATILITY_WINDOWS,
+)
 from marketvane.functions.series import by_date, carried, carried_or_first, yearly_change
 from marketvane.operators import alignment, labels, rolling
 from marketvane.plans import inputs
@@ -35,31 +43,35 @@ def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Momentum: each daily series' percentage change over 5, 20 and 60 rows.
+def period_returns(
+    spark: SparkSession, data_dir: str, *, periods: Sequence[int] = RETURN_PERIODS
+) -> DataFrame:
+    """Momentum: each daily series' percentage change over `periods` of rows.
 
     A gap counts as an unchanged value. A return is null without a nonzero value that far back.
     """
-    features = rolling.series_features(inputs.daily_readings(spark, data_dir))
-    return features.select(*SERIES, DATE, "return_5d", "return_20d", "return_60d")
+    features = rolling.series_features(inputs.daily_readings(spark, data_dir), returns=periods)
+    return features.select(*SERIES, DATE, *(f"return_{rows}d" for rows in periods))
 
 
-def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trend: each daily series' 20-row mean, and how far the value stands above or below it.
+def moving_average(spark: SparkSession, data_dir: str, *, window: int = 20) -> DataFrame:
+    """Trend: each daily series' mean over `window` rows, and the value's ratio to it.
 
-    Gaps are not filled, so one null leaves 20 rows without a mean.
+    Gaps are not filled, so one null leaves that many rows without a mean.
     """
-    averaged = rolling.with_average_ratio(inputs.daily_readings(spark, data_dir))
-    return averaged.select(*SERIES, DATE, "value", "ma_20", "price_to_ma")
+    averaged = rolling.with_average_ratio(inputs.daily_readings(spark, data_dir), size=window)
+    return averaged.select(*SERIES, DATE, "value", f"ma_{window}", "price_to_ma")
 
 
-def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Risk: the annualized deviation of each daily series' last 20 and 60 returns, in percent.
+def rolling_volatility(
+    spark: SparkSession, data_dir: str, *, windows: Sequence[int] = VOLATILITY_WINDOWS
+) -> DataFrame:
+    """Risk: the annualized deviation of each daily series' returns over `windows`, in percent.
 
     A gap counts as a return of 0. A window that lacks a return gives null.
     """
-    features = rolling.series_features(inputs.daily_readings(spark, data_dir))
-    return features.select(*SERIES, DATE, "vol_20d", "vol_60d")
+    features = rolling.series_features(inputs.daily_readings(spark, data_dir), volatilities=windows)
+    return features.select(*SERIES, DATE, *(f"vol_{rows}d" for rows in windows))
 
 
 def intraday_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:

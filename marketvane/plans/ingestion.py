@@ -1,4 +1,9 @@
-"""Jobs that turn downloaded files and raw feeds into typed series."""
+"""Jobs that turn downloaded files and raw feeds into typed series.
+
+For files on disk, `file_names` maps whole names to series; see `csv_folders.read_downloads`.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,65 +12,79 @@ from marketvane.columns import DATE, SERIES
 from marketvane.operators import alignment, readings, series_files
 from marketvane.operators.series_files import FILE, is_monthly
 from marketvane.runtime import checkpointed, concurrently
-from marketvane.sources.batched_tables import UpsertTable
-from marketvane.sources.csv_folders import read_downloads
+from marketvane.sources.applied_files import unapplied_rows
+from marketvane.sources.csv_folders import FILE_NAMES, read_downloads
 from marketvane.sources.output import Output
-from marketvane.sources.stored_readings import readings_table
+from marketvane.sources.stored_readings import not_yet_stored, readings_table
 from marketvane.sources.tables import read_table
 
 # Lines received from this instant on count as late in the jobs that update a stored table.
 CUTOFF = "2024-01-01 00:00:00"
 
 
-def validate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_raw_files(
+    spark: SparkSession, data_dir: str, *, file_names: Mapping[str, str] = FILE_NAMES
+) -> DataFrame:
     """A verdict on each download, to find broken files before a build needs them.
 
     `status` is `accepted` or the first fault found: `no_date_column`, `no_value_column`, `bad_date`
     in a monthly file, or `bad_percent` for junk in a daily file's percent column.
     """
-    audit = series_files.audit_files(read_downloads(spark, data_dir))
+    audit = series_files.audit_files(read_downloads(spark, data_dir, file_names))
     return audit.select(*FILE, "date_column", "n_rows", "status")
 
 
-def standardize_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_file_columns(
+    spark: SparkSession, data_dir: str, *, file_names: Mapping[str, str] = FILE_NAMES
+) -> DataFrame:
     """How each file's header is understood, which shows when a vendor changes its layout.
 
     One row per header cell of every file that has a date column. Its `role` is `date`, `value`,
     `dropped` or `extra`, and its standard name is prefixed with the series.
     """
-    return series_files.describe_columns(read_downloads(spark, data_dir))
+    return series_files.describe_columns(read_downloads(spark, data_dir, file_names))
 
 
 def ingest_daily_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    file_names: Mapping[str, str] = FILE_NAMES,
 ) -> DataFrame:
     """The rows of all usable daily downloads as one typed table, whatever their layouts.
 
     Bad dates and junk values become null and their rows stay, as do repeated dates and downloads.
     `data_dir` may be a folder of CSV files. Writes `series`, and rejected files to `quarantine`.
     """
-    files = read_downloads(spark, data_dir).where(~is_monthly())
+    files = read_downloads(spark, data_dir, file_names).where(~is_monthly())
     return _ingest(files, DATE, Output(spark, output_dir))
 
 
 def ingest_monthly_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    file_names: Mapping[str, str] = FILE_NAMES,
 ) -> DataFrame:
     """The rows of all usable macro downloads as one typed table.
 
     These files are machine-made, so one bad date rejects a file, and a value with a comma or
     percent sign is null. `data_dir` may be a folder of CSV files. Writes `series` and `quarantine`.
     """
-    files = read_downloads(spark, data_dir).where(is_monthly())
+    files = read_downloads(spark, data_dir, file_names).where(is_monthly())
     return _ingest(files, "observation_date", Output(spark, output_dir))
 
 
-def load_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_file_columns(
+    spark: SparkSession, data_dir: str, *, file_names: Mapping[str, str] = FILE_NAMES
+) -> DataFrame:
     """Every value column of the usable downloads, such as a second yield, and not just the first.
 
     One row per file, column and data row. Each column is checked by itself for percent signs.
     """
-    return series_files.column_rows(read_downloads(spark, data_dir))
+    return series_files.column_rows(read_downloads(spark, data_dir, file_names))
 
 
 def clean_quote_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,18 +124,16 @@ def merge_macro_revisions(
 ) -> DataFrame:
     """An upsert of new and revised figures into the stored macro table, with what it changed.
 
-    The first run stores the figures received before `cutoff` in `macro`. Every run then merges in
-    the later lines and marks each figure as `inserted`, `updated` or `unchanged` by that. Undated
-    lines go to `quarantine`.
+    The first run starts by storing the figures received before `cutoff` in `macro`. Every run then
+    merges in all lines not applied yet, whenever they were received, and marks each figure as
+    `inserted`, `updated` or `unchanged` by that. Undated lines go to `quarantine`.
     """
     output = Output(spark, output_dir)
-    releases = read_table(spark, data_dir, "monthly_releases")
-    early, late = readings.split_by_arrival(readings.release_lines(releases), cutoff)
-    stored = readings_table(spark, output.path("macro"))
+    undated = readings.undated_releases(read_table(spark, data_dir, "monthly_releases"))
     changes, _ = concurrently(
         spark,
-        lambda: _merge_revisions(stored, early, late),
-        lambda: output.table("quarantine", readings.undated_releases(releases)),
+        lambda: _merge_revisions(data_dir, cutoff, output),
+        lambda: output.table("quarantine", undated),
     )
     return changes.withColumnsRenamed({DATE: "observation_date", "line_id": "release_id"})
 
@@ -130,9 +147,13 @@ def _ingest(files: DataFrame, date_name: str, output: Output) -> DataFrame:
     return output.write(tables)["series"]
 
 
-def _merge_revisions(stored: UpsertTable, early: DataFrame, late: DataFrame) -> DataFrame:
-    if stored.next_batch() == 0:
-        stored.upsert(readings.latest_readings(early))
-    before = stored.read()
-    stored.upsert(readings.latest_readings(late))
+def _merge_revisions(data_dir: str, cutoff: str, output: Output) -> DataFrame:
+    stored = readings_table(output.spark, output.path("macro"))
+    with unapplied_rows(output, data_dir, ["monthly_releases"]) as (releases,):
+        lines = readings.release_lines(releases)
+        if stored.next_batch() == 0:
+            early, lines = readings.split_by_arrival(lines, cutoff)
+            stored.upsert(readings.latest_readings(early))
+        before = stored.read()
+        stored.upsert(not_yet_stored(checkpointed(readings.latest_readings(lines)), stored))
     return readings.compare_readings(stored.read(), before)

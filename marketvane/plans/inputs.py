@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from marketvane.columns import STUDY_DAY, TARGET
+from marketvane.columns import HORIZON, STUDY, STUDY_DAY, TARGET
 from marketvane.operators import alignment, evaluation, readings, scenarios, splits
 from marketvane.operators.relational import without_copies
-from marketvane.sources.tables import read_table
+from marketvane.sources.built_tables import BuiltTable, find_built
+from marketvane.sources.tables import has_table, read_table
 
 
 def daily_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,16 +29,38 @@ def daily_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.latest_readings(daily_lines(spark, data_dir))
 
 
+def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved feature tables as they are, or else the table that a build wrote to `data_dir`.
+
+    Each market or folder of a built table counts as one study.
+    """
+    if built := _built(spark, data_dir):
+        return built.rows.withColumnRenamed(built.key, *STUDY)
+    return read_table(spark, data_dir, "feature_history")
+
+
 def history(spark: SparkSession, data_dir: str, *added: Column) -> DataFrame:
-    """The saved feature tables, with each day of a study once and any `added` columns."""
-    table = read_table(spark, data_dir, "feature_history")
-    return without_copies(table.select("*", *added), STUDY_DAY)
+    """The `stored_history`, with each day of a study once and any `added` columns."""
+    table = stored_history(spark, data_dir).select("*", *added)
+    return table if _built(spark, data_dir) else without_copies(table, STUDY_DAY)
+
+
+def settled_history(spark: SparkSession, data_dir: str, *added: Column) -> DataFrame:
+    """The `history` to train on: a built table loses the labels whose outcome is still open."""
+    if built := _built(spark, data_dir):
+        return built.settled().withColumnRenamed(built.key, *STUDY).select("*", *added)
+    return history(spark, data_dir, *added)
 
 
 def history_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like `history`, but with a `usable` flag in place of the features, which are not shuffled."""
-    flagged = history(spark, data_dir, splits.is_usable().alias("usable"))
-    return flagged.select(*STUDY_DAY, TARGET, "usable")
+    """Like `settled_history`, but with a `usable` flag, so that no feature is shuffled."""
+    usable = splits.is_usable(stored_history(spark, data_dir)).alias("usable")
+    return settled_history(spark, data_dir, usable).select(*STUDY_DAY, TARGET, "usable")
+
+
+def horizon(spark: SparkSession, data_dir: str) -> int:
+    """How many rows the labels of the `history` look ahead."""
+    return built.horizon if (built := _built(spark, data_dir)) else HORIZON
 
 
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +72,7 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scoring request once, with its levels and its status."""
     sent = read_table(spark, data_dir, "predict_requests")
     return scenarios.check_requests(sent.dropDuplicates(["request_id"]))
+
+
+def _built(spark: SparkSession, data_dir: str) -> BuiltTable | None:
+    return None if has_table(spark, data_dir, "feature_history") else find_built(spark, data_dir)

@@ -6,16 +6,19 @@ finished is skipped. One job at a time may write to a table.
 """
 
 import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marketvane.sources import filesystem
 from marketvane.sources.tables import small_table
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 BATCH = "_batch"
 
 # Some clusters turn the `_SUCCESS` marker off, and these tables cannot do without it.
@@ -30,13 +33,14 @@ class AppendTable:
     path: str
     schema: StructType
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add `rows` as batch number `batch`, unless that batch is already there."""
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add `rows` as the next batch, or as number `batch` unless that is already there."""
+        batch = len(_numbers(self.spark, self.path)) if batch is None else batch
         _write_once(rows.selectExpr(*self.schema.names), f"{self.path}/batch-{batch}")
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        batches = _numbers(self.spark, self.path, "batch")
+        batches = _numbers(self.spark, self.path)
         return _read(self.spark, [f"{self.path}/batch-{n}" for n in batches], self.schema)
 
 
@@ -45,8 +49,11 @@ class UpsertTable:
     """A table with one current row per key.
 
     An upsert writes only its own rows; reading picks each key's row with the greatest `recency`,
-    which by default is the one written last. Every `snapshot_every` batches the current rows are
-    saved together. Nothing older than the last two snapshots is read again, so it may be expired.
+    which by default is the one written last. Every `snapshot_every` batches are saved together, and
+    so in turn are that many such snapshots. Old rows are thus rewritten ever more rarely. What a
+    snapshot covers may be expired once the next batch is finished.
+
+    Each folder is partitioned by `partitions`, which are named SQL expressions over the keys.
     """
 
     spark: SparkSession
@@ -54,31 +61,39 @@ class UpsertTable:
     schema: StructType
     keys: Sequence[str]
     recency: Sequence[str] = (BATCH,)
-    snapshot_every: int = 100
+    snapshot_every: int = 32
+    partitions: Mapping[str, str] = field(default_factory=dict)
 
     def next_batch(self) -> int:
         """The number after that of the last finished batch."""
-        return max(_numbers(self.spark, self.path, "batch"), default=-1) + 1
+        return max(_numbers(self.spark, self.path), default=-1) + 1
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Insert or replace `rows`, which hold each key at most once, and return them as stored."""
         batch = self.next_batch() if batch is None else batch
         self._write(rows, "batch", batch)
-        if len(self._current_folders()) > self.snapshot_every:
-            self._write(self.read(before=batch + 1), "snapshot", batch)
-        return _read(self.spark, [f"{self.path}/batch-{batch}"], self.schema)
+        if (span := self._snapshot_span(batch)) > 1:
+            self._write(self._newest(self._folders(batch + 1 - span, batch)), "snapshot", batch)
+        return self.read_batch(batch)
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that one finished batch wrote."""
+        return self._newest([f"{self.path}/batch-{batch}"])
 
-    def read(
-        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
+    def read(self, before: int | None = None, only: Narrowing | None = None) -> DataFrame:
         """The current rows, or those that were current just before batch `before`.
 
-        `only` narrows the stored rows by their keys before the versions of a key are compared,
-        so that the rest of the table is not shuffled.
+        `only` narrows the stored rows by their keys or partitions before the versions of a key are
+        compared, so that the rest of the table is not shuffled, or not even read.
         """
-        folders = self._current_folders(before)
-        stored_schema = StructType(list(self.schema)).add(BATCH, "long")
-        rows = _read(self.spark, folders, stored_schema)
+        last = (self.next_batch() if before is None else before) - 1
+        return self._newest(self._folders(0, last), only)
+
+    def _newest(self, folders: Sequence[str], only: Narrowing | None = None) -> DataFrame:
+        added = (StructField(name, LongType()) for name in (BATCH, *self.partitions))
+        stored = StructType([*self.schema, *added])
+        scans = [[folder] for folder in folders] if self.partitions and folders else [folders]
+        rows = reduce(lambda a, b: a.union(b), (_read(self.spark, s, stored) for s in scans))
         if only:
             rows = only(rows)
         if len(folders) > 1:
@@ -88,18 +103,32 @@ class UpsertTable:
         return rows.selectExpr(*self.schema.names)
 
     def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
-        numbered = rows.selectExpr(*self.schema.names, f"{batch}L AS {BATCH}")
-        _write_once(numbered, f"{self.path}/{kind}-{batch}")
-
-    def _current_folders(self, before: int | None = None) -> list[str]:
-        snapshots = _numbers(self.spark, self.path, "snapshot", before)[-1:]
-        batches = _numbers(self.spark, self.path, "batch", before)
-        names = [f"snapshot-{n}" for n in snapshots]
-        names += [f"batch-{n}" for n in batches if n > max(snapshots, default=-1)]
-        return [f"{self.path}/{name}" for name in names]
-
-
-def matching(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        placed = (f"{expression} AS {name}" for name, expression in self.partitions.items())
+        rows = rows.selectExpr(*self.schema.names, f"{batch}L AS {BATCH}", *placed)
+        if self.partitions:
+            rows = rows.hint("rebalance", *self.partitions)
+            rows = rows.sortWithinPartitions(*self.partitions, *self.keys)
+        _write_once(rows, f"{self.path}/{kind}-{batch}", list(self.partitions))
+
+    def _snapshot_span(self, batch: int) -> int:
+        """How many batches are saved together when this one ends."""
+        span = 1
+        while (batch + 1) % (span * self.snapshot_every) == 0:
+            span *= self.snapshot_every
+        return span
+
+    def _folders(self, first: int, last: int) -> list[str]:
+        """The fewest finished folders that hold the batches from `first` to `last`."""
+        folders = []
+        while last >= first:
+            span, snapshot = self._snapshot_span(last), f"{self.path}/snapshot-{last}"
+            merged = span > 1 and _is_finished(self.spark, snapshot)
+            folders.append(snapshot if merged else f"{self.path}/batch-{last}")
+            last -= span if merged else 1
+        return folders
+
+
+def matching(keys: DataFrame) -> Narrowing:
     """For `UpsertTable.read`: keep the rows that agree with some row of `keys` in its columns."""
     return lambda rows: rows.join(keys.distinct(), keys.columns, "left_semi")
 
@@ -110,26 +139,26 @@ def _read(spark: SparkSession, folders: Sequence[str], schema: StructType) -> Da
     return spark.read.schema(schema).parquet(*folders)
 
 
-def _write_once(rows: DataFrame, folder: str) -> None:
+def _write_once(rows: DataFrame, folder: str, partitions: Sequence[str] = ()) -> None:
     if _is_finished(rows.sparkSession, folder):
         # A stateful stream commits its state only if the batch is read to the end.
         rows.write.save(format="noop", mode="append")
     else:
-        rows.write.options(**MARK_FINISHED).parquet(folder, mode="overwrite")
+        writer = rows.write.options(**MARK_FINISHED).partitionBy(*partitions)
+        writer.parquet(folder, mode="overwrite")
 
 
 def _is_finished(spark: SparkSession, folder: str) -> bool:
     return filesystem.exists(spark, f"{folder}/_SUCCESS")
 
 
-def _numbers(spark: SparkSession, path: str, kind: str, before: int | None = None) -> list[int]:
-    """The ascending numbers of the folders of one kind, up to the last that is finished.
+def _numbers(spark: SparkSession, path: str) -> list[int]:
+    """The ascending numbers of the batches, up to the last that is finished.
 
     A batch is begun only when the one before it is finished, so no earlier one needs checking.
     """
-    found = (re.fullmatch(rf"{kind}-(\d+)", name) for name in filesystem.names_in(spark, path))
-    every = (int(match[1]) for match in found if match)
-    numbers = sorted(n for n in every if before is None or n < before)
-    while numbers and not _is_finished(spark, f"{path}/{kind}-{numbers[-1]}"):
+    found = (re.fullmatch(r"batch-(\d+)", name) for name in filesystem.names_in(spark, path))
+    numbers = sorted(int(match[1]) for match in found if match)
+    while numbers and not _is_finished(spark, f"{path}/batch-{numbers[-1]}"):
         numbers.pop()
     return numbers

@@ -2,7 +2,11 @@
 
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# A file counts as the same for as long as these stay the same.
+FILE_VERSION = ("path", "length", "modificationTime")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -19,6 +23,25 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def files_under(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """A row per non-empty file at any depth. Its `content` is read only if that is selected."""
+    options = {"recursiveFileLookup": True, "pathGlobFilter": pattern}
+    return spark.read.load(str(path), "binaryFile", **options)
+
+
+def listed_uris(files: DataFrame) -> DataFrame:
+    """The `uri` of every file that Spark listed for `files`. The names stay inside the JVM."""
+    spark = files.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
+def fingerprint(files: DataFrame) -> int | None:
+    """A number that changes when any of `files_under` is added, removed or rewritten."""
+    return files.agg(F.bit_xor(F.xxhash64(*FILE_VERSION))).first()[0]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of one small file."""
     system, location = _locate(spark, path)

@@ -23,6 +23,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.csv(path, schema, enforceSchema=False, mode="FAILFAST", **CSV_OPTIONS)
 
 
+def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """The contents of a small JSON file, or None if it is absent or was cut short."""
+    if not filesystem.exists(spark, path):
+        return None
+    try:
+        return json.loads(filesystem.read_text(spark, path))
+    except json.JSONDecodeError:
+        return None
+
+
 class Output:
     """A job's output folder. Writing a name again replaces what was written under that name.
 
@@ -69,10 +79,4 @@ class Output:
 
     def read_report(self, name: str) -> dict[str, Any] | None:
         """The figures kept by `report`, or None unless they were written to the end."""
-        path = self.path(f"{name}.json")
-        if not filesystem.exists(self.spark, path):
-            return None
-        try:
-            return json.loads(filesystem.read_text(self.spark, path))
-        except json.JSONDecodeError:
-            return None
+        return read_json(self.spark, self.path(f"{name}.json"))

@@ -1,18 +1,50 @@
-"""The stored table of current readings that refresh jobs and streams keep."""
+"""The stored tables of dated market rows that refresh jobs and streams keep.
 
-from pyspark.sql import SparkSession
+They are partitioned by a hash of the market and by year, so that an update opens only the files
+of the markets and years it concerns.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketvane.columns import DATE, SERIES
 from marketvane.operators.readings import RECENCY
-from marketvane.sources.batched_tables import UpsertTable
+from marketvane.operators.relational import broadcast_if_small
+from marketvane.sources.batched_tables import Narrowing, UpsertTable
 
 READING_SCHEMA = (
     "market_id bigint, series string, trade_date date, value double, received_at timestamp_ntz,"
     " line_id bigint"
 )
+MARKET_BUCKETS = 16
+PARTITIONS = {"bucket": f"pmod(hash(market_id), {MARKET_BUCKETS})", "year": f"year({DATE})"}
+BEGINNING = "DATE '0001-01-01'"
 
 
 def readings_table(spark: SparkSession, path: str) -> UpsertTable:
     """Readings in which the latest line wins, in whatever order the lines are upserted."""
-    return UpsertTable(spark, path, StructType.fromDDL(READING_SCHEMA), (*SERIES, DATE), RECENCY)
+    schema = StructType.fromDDL(READING_SCHEMA)
+    return UpsertTable(spark, path, schema, (*SERIES, DATE), RECENCY, partitions=PARTITIONS)
+
+
+def since(starts: DataFrame) -> Narrowing:
+    """For `UpsertTable.read`: keep the rows of each key in `starts` from its `start` date on."""
+    starts = broadcast_if_small(starts)
+    keys = [name for name in starts.columns if name != "start"]
+    years = starts.groupBy(F.expr(PARTITIONS["bucket"])).agg(F.year(F.min("start"))).collect()
+    touched = " OR ".join(f"bucket = {bucket} AND year >= {year}" for bucket, year in years)
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        joined = rows.where(touched or "false").join(starts, keys)
+        return joined.where(F.col(DATE) >= F.col("start")).drop("start")
+
+    return narrow
+
+
+def not_yet_stored(readings: DataFrame, table: UpsertTable) -> DataFrame:
+    """The readings that `table` lacks or holds from an earlier line, however old they are."""
+    starts = readings.groupBy(*SERIES).agg(F.min(DATE).alias("start"))
+    stored = table.read(only=since(starts)).select(*table.keys, F.struct(*RECENCY).alias("stored"))
+    is_news = F.isnull("stored") | (F.col("stored") < F.struct(*RECENCY))
+    return readings.join(stored, list(table.keys), "left").where(is_news).drop("stored")

@@ -8,11 +8,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketvane.columns import FEATURES
+from marketvane.sources import filesystem
 
 
-def feature_schema(key: str) -> str:
+def feature_schema(key: str, names: Sequence[str] = FEATURES) -> str:
     """The schema of a feature table whose histories are told apart by the id column `key`."""
-    features = ", ".join(f"{name} double" for name in FEATURES)
+    features = ", ".join(f"{name} double" for name in names)
     return f"{key} bigint, trade_date date, {features}, target int"
 
 
@@ -54,6 +55,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether `folder` holds the table `name`."""
+    return filesystem.exists(spark, table_path(folder, name))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with its declared schema, so that planning opens none of its files."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))

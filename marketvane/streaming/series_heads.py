@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from marketvane.columns import DATE, SERIES
 from marketvane.functions.series import by_date, carried
-from marketvane.runtime import cached
 from marketvane.sources.batched_tables import UpsertTable, matching
+from marketvane.sources.stored_readings import BEGINNING, since
 
 Transform = Callable[[DataFrame], DataFrame]
 
-BEGINNING = "DATE '0001-01-01'"
-
 
 class SeriesHeads:
     """A stored table with the newest row that `derive` gives for each series of `readings`.
@@ -21,7 +19,8 @@ class SeriesHeads:
     `derive` may read `look_back` earlier rows and fill their gaps forward. Each stored row notes
     the date of the oldest value that this reached. Readings are never removed, so nothing older
     can matter again, unless that very value is corrected to junk. A batch therefore reads only the
-    series it touches, and of those only the recent days.
+    series it touches, and of those only the recent days, however old its corrections are. A series
+    too short to have such a date is read from its first.
     """
 
     def __init__(self, readings: UpsertTable, path: str, derive: Transform, look_back: int) -> None:
@@ -31,37 +30,33 @@ class SeriesHeads:
 
     def read(self, only: Transform | None = None) -> DataFrame:
         """The newest row of every series, or of those that `only` keeps."""
-        return self._table.read(only=only).drop("needed_from")
+        return self._table.read(only=only).drop("needed_from", "first_date")
 
     def update(self, arrived: DataFrame, batch: int) -> DataFrame:
         """Renew the series of a batch that is already in `readings`, and return their rows."""
         if batch == 0:
             return self._table.upsert(self._heads(arrived), batch)
-        with cached(self._starts(arrived, batch)) as starts:
-            earliest = starts.agg(F.min("start").cast("string")).first()[0]
-
-            def recent(rows: DataFrame) -> DataFrame:
-                # The literal bound reaches the Parquet scan, which skips older row groups.
-                touched = rows.where(F.col(DATE) >= earliest).join(starts, list(SERIES))
-                return touched.where(F.col(DATE) >= F.col("start"))
-
-            return self._table.upsert(self._heads(self._readings.read(only=recent)), batch)
+        recent = self._readings.read(only=since(self._starts(arrived, batch)))
+        return self._table.upsert(self._heads(recent), batch)
 
     def _starts(self, arrived: DataFrame, batch: int) -> DataFrame:
         """For each series in the batch, the first date that its new head can depend on."""
         junk_dates = F.collect_set(F.when(F.isnull("value"), F.col(DATE))).alias("junk_dates")
         touched = arrived.groupBy(*SERIES).agg(F.min(DATE).alias("first_arrived"), junk_dates)
         stored = self._table.read(before=batch, only=matching(arrived.select(*SERIES)))
-        voided = F.array_contains("junk_dates", F.col("needed_from"))
-        start = F.when(voided, F.expr(BEGINNING)).otherwise(F.least("needed_from", "first_arrived"))
+        start = (
+            F.when(F.isnull("needed_from"), F.least("first_date", "first_arrived"))
+            .when(F.array_contains("junk_dates", F.col("needed_from")), F.expr(BEGINNING))
+            .otherwise(F.col("needed_from"))
+        )
         return touched.join(stored, list(SERIES), "left").select(*SERIES, start.alias("start"))
 
     def _heads(self, history: DataFrame) -> DataFrame:
         window = by_date(SERIES)
         value_date = carried(F.when(F.isnotnull("value"), F.col(DATE)), window)
-        reached = F.lag(value_date, self._look_back).over(window)
         marks = {
-            "needed_from": F.coalesce(reached, F.first(DATE).over(window)),
+            "needed_from": F.lag(value_date, self._look_back).over(window),
+            "first_date": F.first(DATE).over(window),
             "is_newest": F.lead(DATE).over(window).isNull(),
         }
         derived = self._derive(history.select(*SERIES, DATE, "value"))

@@ -48,14 +48,16 @@ def day(n: int) -> date:
     return date(2010, 1, 1) + timedelta(days=n)
 
 
-def lines(spark: SparkSession, **series: list | dict) -> DataFrame:
+def lines(
+    spark: SparkSession, received_at: datetime = datetime(2024, 1, 1), **series: list | dict
+) -> DataFrame:
     """Lines of market 1. Each series is a mapping from dates to values, or one value per day."""
     dated = (
         (name, when, value)
         for name, values in series.items()
         for when, value in (values.items() if isinstance(values, dict) else _by_day(values))
     )
-    rows = [(1, *line, datetime(2024, 1, 1), n) for n, line in enumerate(dated)]
+    rows = [(1, *line, received_at, n) for n, line in enumerate(dated)]
     return small_table(spark, rows, READING_SCHEMA)
 
 

@@ -13,7 +13,7 @@ SCHEMA = "name string, value int"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return UpsertTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["name"], snapshot_every=2)
+    return UpsertTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["name"], snapshot_every=3)
 
 
 def upsert(table, batch=None, **values):
@@ -55,6 +55,14 @@ def test_an_unfinished_snapshot_is_passed_over(table, tmp_path):
     assert contents(table.read()) == {f"own_{n}": n for n in range(4)}
 
 
+def test_a_snapshot_leaves_older_snapshots_alone_until_as_many_have_gathered(table, tmp_path):
+    for n in range(9):
+        upsert(table, **{f"own_{n}": n})
+    sizes = [table.spark.read.parquet(f"{tmp_path}/snapshot-{n}").count() for n in (2, 5, 8)]
+    assert sizes == [3, 3, 9]
+    assert contents(table.read(before=8)) == {f"own_{n}": n for n in range(8)}
+
+
 def test_batches_count_on_a_session_that_writes_no_success_markers(table, settings):
     settings({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
     upsert(table, a=1)

@@ -2,8 +2,8 @@
 
 from datetime import date
 
-from marketvane.plans import ingestion
-from tests.support import assert_same_rows, column, run_sql
+from marketvane.plans import ingestion, ingestion_sql
+from tests.support import assert_same_rows, column, run_sql, write_table
 
 # Made up for the test, as are the broken downloads below.
 QUOTE_FILE = """Date,Price,Open,High,Low,Vol.,Change %
@@ -30,7 +30,8 @@ def reasons(spark, folder):
 
 
 def test_daily_files_on_disk(spark, tmp_path):
-    rows = ingestion.ingest_daily_files(spark, downloads(tmp_path / "in"), tmp_path / "out")
+    folder, names = downloads(tmp_path / "in"), {"gold QUOTES": "gold"}
+    rows = ingestion.ingest_daily_files(spark, folder, tmp_path / "out", file_names=names)
     assert column(rows, "trade_date", "row_no") == [date(2020, 1, 6), date(2020, 1, 3), None]
     assert column(rows, "value", "row_no") == [1210.5, 1200.0, None]
     assert set(column(rows, "series")) == {"gold"}
@@ -59,3 +60,15 @@ def test_merging_the_same_revisions_again_changes_nothing(spark, odd_dir, tmp_pa
     assert set(again["action"].to_pylist()) == {"unchanged"}
     assert_same_rows(*(table.drop(["previous_value", "action"]) for table in (again, first)))
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() > 0
+
+
+def test_a_market_added_later_is_merged_however_old_its_lines_are(spark, odd_dir, tmp_path):
+    for markets in ("market_id != 2", "market_id = 2"):
+        lines = run_sql(f"SELECT * FROM monthly_releases WHERE {markets}", odd_dir)
+        data_dir = write_table(tmp_path / "in", "monthly_releases", lines)
+        merged = ingestion.merge_macro_revisions(spark, data_dir, tmp_path / "out")
+    marks = ["previous_value", "action"]
+    expected = run_sql(ingestion_sql.MACRO_REVISIONS, odd_dir)
+    assert_same_rows(merged.drop(*marks), expected.drop(marks))
+    actions = merged.select("market_id", "action").distinct().collect()
+    assert sorted(actions) == [(1, "unchanged"), (2, "inserted"), (9, "unchanged")]

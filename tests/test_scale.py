@@ -10,7 +10,7 @@ from marketvane.operators import ordering, quality, scenarios
 from marketvane.operators.feature_table import feature_table
 from marketvane.operators.relational import broadcast_if_small, look_up
 from marketvane.plans import baselines, datasets, indicators, inputs, panels, predictions, profiles
-from marketvane.sources.tables import read_table, small_table
+from marketvane.sources.tables import small_table
 
 
 @pytest.fixture
@@ -65,7 +65,7 @@ WIDE_PLANS = {
     "feature_table": lambda spark, folder: feature_table(inputs.all_lines(spark, folder)),
     "imputation": datasets.mean_impute,
     "scaling": datasets.standard_scale,
-    "gaps": lambda spark, folder: quality.outline(read_table(spark, folder, "feature_history")),
+    "gaps": lambda spark, folder: quality.outline(inputs.stored_history(spark, folder)).days,
     "correlations": profiles.target_correlation,
     "logistic_scores": baselines.logistic_regression,
 }

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from marketvane.columns import DAILY_SERIES
@@ -64,6 +65,24 @@ def test_a_correction_to_junk_reaches_back_beyond_the_recent_days(spark, tmp_pat
         assert head.return_60d == pytest.approx(expected)
 
 
+def test_a_batch_opens_only_its_markets_recent_files_even_for_an_old_correction(spark, tmp_path):
+    history = [quote(n, "gold", n, "10") for n in range(1000)]
+    other_market = [row | {"market_id": 2, "line_id": -1 - row["line_id"]} for row in history]
+    data_dir, out = tmp_path / "in", tmp_path / "out"
+    write_table(data_dir, "daily_quotes", history + other_market)
+    quotes.stream_latest_features(spark, data_dir, out)
+
+    # Deliberately corrupted, so that reading any of these files fails.
+    for path in out.glob("readings/batch-0/*/*/*.parquet"):
+        market = pq.ParquetFile(path).read()["market_id"][0].as_py()
+        if market == 2 or path.parent.name != "year=2012":
+            path.write_bytes(b"unreadable")
+    new_day, old_correction = quote(1000, "gold", 1000, "12"), quote(1001, "gold", 3, "9")
+    write_table(data_dir, "daily_quotes", [new_day, old_correction])
+    heads = quotes.stream_latest_features(spark, data_dir, out).select("market_id", "return_60d")
+    assert dict(heads.collect()) == pytest.approx({1: 20, 2: 0})
+
+
 def test_a_market_that_loses_a_level_loses_its_signal(spark, tmp_path):
     data_dir, out = write_model(tmp_path / "in"), tmp_path / "out"
     levels = [quote(n, series, 5, "20") for n, series in enumerate(DAILY_SERIES)]
