@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from marketvane.columns import LEVELS, STUDY_DAY
 from marketvane.functions.decisions import answer_columns
-from marketvane.models import scoring
+from marketvane.functions.features import feature_array, feature_names
+from marketvane.models import explanation, scoring
 from marketvane.operators import evaluation, scenarios
+from marketvane.operators.relational import partitioned_by
 from marketvane.plans import inputs
 from marketvane.runtime import checkpointed
 from marketvane.sources.csv_folders import read_uploads
 from marketvane.sources.model_store import load_feature_names, load_forest
 from marketvane.sources.output import Output
-from marketvane.sources.tables import read_table
+from marketvane.sources.tables import read_table, small_table
 
 
 def validate_requests(
@@ -124,6 +126,41 @@ def score_feature_table(
     return Output(spark, output_dir).table("scores", scores)
 
 
+def explain_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Why the stored model answers as it does: each feature's Shapley value for every saved row.
+
+    A row's values sum to `p_gold` less `base_probability`, the answer with every feature at its
+    center. A missing feature gets 0. Writes `explanations`, and to `ranking` the features ranked by
+    their mean absolute value.
+    """
+    output, forest = Output(spark, output_dir), load_forest(spark, model_dir or data_dir)
+    history = inputs.history(spark, data_dir)
+    names, places = feature_names(history), {name: n for n, name in enumerate(forest.names)}
+    values = explanation.shapley_values(forest, feature_array(forest.names)).alias("values")
+    rows = partitioned_by(history, STUDY_DAY).select(*STUDY_DAY, values)
+    explained = output.table(
+        "explanations",
+        rows.selectExpr(
+            *STUDY_DAY,
+            f"values[{len(places)}] AS p_gold",
+            f"{explanation.base_probability(forest)!r}D AS base_probability",
+            *(f"values[{places[n]}] AS {n}" if n in places else f"0D AS {n}" for n in names),
+        ),
+    )
+    sizes = explained.selectExpr(*(f"coalesce(avg(abs({name})), 0)" for name in names)).first()
+    ranked = enumerate(sorted(zip(names, sizes), key=lambda pair: (-pair[1], pair[0])), start=1)
+    ranking = [(name, size, rank) for rank, (name, size) in ranked]
+    schema = "feature string, mean_abs_value double, rank int"
+    output.table("ranking", small_table(spark, ranking, schema))
+    return explained
+
+
 def format_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
