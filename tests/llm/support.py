@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 from marketvane.sources.tables import small_table
 
 DOCUMENTS = "doc_id long, text string"
+SOURCED = f"{DOCUMENTS}, source string"
+LABELS = "doc_id long, toxic int"
 
 
 def prose(seed: int, words: int) -> str:
@@ -31,7 +33,8 @@ def documents(spark, rows, schema: str = DOCUMENTS, partitions: int = 3):
 
 def stored(folder: str, table: str, *columns: str) -> list[tuple]:
     """Some columns of a sample table, read without Spark."""
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pydict().values()))
+    chosen = pq.read_table(f"{folder}/{table}.parquet").select(columns)
+    return list(zip(*chosen.to_pydict().values()))
 
 
 def multiset(rows) -> Counter:

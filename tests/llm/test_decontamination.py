@@ -28,9 +28,9 @@ def test_the_job_finds_exactly_the_items_that_the_sample_quotes(spark):
     def plain(text):
         return f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} "
 
-    items = [(item_id, plain(text)) for item_id, text in stored(folder, "benchmark", "item_id", "text")]
+    items = [(n, plain(text)) for n, text in stored(folder, "benchmark", "item_id", "text")]
     docs = [(doc_id, plain(text)) for doc_id, text in stored(folder, "documents", "doc_id", "text")]
-    expected = {(doc_id, item_id) for doc_id, text in docs for item_id, item in items if item in text}
+    expected = {(doc_id, n) for doc_id, text in docs for n, item in items if item in text}
     rows = jobs.benchmark_leaks(spark, folder).collect()
     found = {(row.doc_id, item_id) for row in rows for item_id in row.item_ids}
     assert len(rows) == len(docs) and expected and expected <= found
@@ -69,7 +69,8 @@ def test_odd_rows_answers_and_long_items(spark, monkeypatch, part_bytes):
     ]
     docs, benchmark = documents(spark, [c[:2] for c in cases]), documents(spark, items, ITEMS)
     found = find_leaks(docs, benchmark).collect()
-    assert multiset((*r[:2], tuple(leak.item_id for leak in r.leaks)) for r in found) == multiset(cases)
+    listed = ((*row[:2], tuple(leak.item_id for leak in row.leaks)) for row in found)
+    assert multiset(listed) == multiset(cases)
 
 
 def test_without_items_every_row_stays(spark):
@@ -96,6 +97,7 @@ def test_the_space_captures_what_an_exact_svd_does(spark):
 def test_bit_parallel_subsequences_match_the_table_method(text, item):
     table = np.zeros((len(text) + 1, len(item) + 1), int)
     for i, j in np.ndindex(len(text), len(item)):
-        table[i + 1, j + 1] = max(table[i, j] + (text[i] == item[j]), table[i, j + 1], table[i + 1, j])
+        matched = table[i, j] + (text[i] == item[j])
+        table[i + 1, j + 1] = max(matched, table[i, j + 1], table[i + 1, j])
     matches = [sum(1 << place for place, b in enumerate(item) if a == b) for a in text]
     assert common_subsequence_lengths(np.array([matches], np.uint64)) == [table[-1, -1]]

@@ -29,7 +29,7 @@ def brute_force(rows, threshold=0.8, size=5):
 def awkward_rows():
     counted, long = [f"n{n}" for n in range(200)], prose(9, 60_000)
     chain = [(20 + n, " ".join(counted[5 * n : 5 * n + 60])) for n in range(12)]
-    at_threshold = [(40 + n, " ".join(counted[150 : 150 + size])) for n, size in enumerate((14, 12, 10))]
+    at_threshold = [(40 + n, " ".join(counted[150 : 164 - 2 * n])) for n in range(3)]
     return [
         *[*chain, *at_threshold, *[(1, prose(1, 80))] * 2, (1, prose(2, 80))],
         *[(None, prose(2, 80).upper()), (None, prose(3, 80)), (None, prose(4, 80))],
@@ -87,7 +87,8 @@ def test_the_posterior_matches_numerical_integration():
 def test_pruning_drops_distant_pairs_and_keeps_close_ones():
     similarity, base = Similarity(), prose(1, 500)
     signatures = similarity.signatures(pa.array([base, edited(base, 46), edited(base, 12)]))
-    _, kept = promising(signatures, np.array([0, 0]), np.array([1, 2]), similarity.least_agreements())
+    pairs = np.array([0, 0]), np.array([1, 2])
+    _, kept = promising(signatures, *pairs, similarity.least_agreements())
     assert kept.tolist() == [1]
 
 

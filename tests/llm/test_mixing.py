@@ -7,9 +7,11 @@ import pytest
 
 from marketvane.llm import jobs, mixing
 from marketvane.llm.mixing import capped_shares, mix_sources, mixing_plan
-from tests.llm.support import documents, multiset, prose
+from tests.llm.support import SOURCED, documents, prose
 
-SOURCED = "doc_id long, text string, source string"
+
+def planned_ids(plan):
+    return Counter(row.doc_id for row in plan for _ in range(row.copies))
 
 
 def by_source(rows):
@@ -44,23 +46,25 @@ def test_odd_rows_and_a_hot_source(spark):
     rows += [(600, "a\u00a0b\x0bc", "é"), (601, None, "silent"), (602, " \t", None)]
     rows += [*[(None, "x y z", None)] * 2, (603, prose(1, 50_000), "Long")]
     first, second = (
-        mixing_plan(documents(spark, rows, SOURCED, n), jobs.rotating_weights).collect() for n in (1, 5)
+        mixing_plan(documents(spark, rows, SOURCED, partitions), jobs.rotating_weights).collect()
+        for partitions in (1, 5)
     )
-    assert multiset((r.doc_id, r.copies) for r in first) == multiset((r.doc_id, r.copies) for r in second)
+    assert planned_ids(first) == planned_ids(second)
     groups = by_source(first)
     assert [(row.size, row.target, row.copies) for row in groups["é"]] == [(2, 6, 3)]
     assert [(row.size, row.target, row.copies) for row in groups["silent"]] == [(0, 0, 1)]
     assert sorted((row.size, row.copies) for row in groups[None]) == [(0, 1), (3, 3), (3, 3)]
     assert groups["hot"][0].target == pytest.approx(2 * groups["Long"][0].target)
-    assert sum(r.size * r.copies for r in groups["hot"]) == pytest.approx(groups["hot"][0].target, abs=95)
+    taken = sum(row.size * row.copies for row in groups["hot"])
+    assert taken == pytest.approx(groups["hot"][0].target, abs=95)
 
     mixed = mix_sources(documents(spark, rows, SOURCED), jobs.rotating_weights).collect()
-    assert Counter(row.doc_id for row in mixed) == Counter(r.doc_id for r in first for _ in range(r.copies))
+    assert Counter(row.doc_id for row in mixed) == planned_ids(first)
 
 
 def test_a_source_without_weight_is_left_out_of_a_smaller_budget(spark):
     docs = documents(spark, [(n, "one two", "ab"[n % 2]) for n in range(200)], SOURCED)
-    assert Counter(row.source for row in mix_sources(docs, {"a": 1}, budget=0.1).collect()) == {"a": 20}
+    assert [row.source for row in mix_sources(docs, {"a": 1}, budget=0.1).collect()] == ["a"] * 20
 
 
 def test_too_many_sources_are_refused(spark, monkeypatch):

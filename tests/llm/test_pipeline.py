@@ -13,7 +13,7 @@ from marketvane.llm.secret_scan import find_secrets
 from marketvane.llm.sharding import assign_shards
 from marketvane.llm.toxicity import fit_toxicity
 from marketvane.llm.url_filter import judge_urls
-from tests.llm.support import documents, edited, multiset, prose
+from tests.llm.support import LABELS, SOURCED, documents, edited, multiset, prose
 
 CLASHING = (
     "input_row document id key size draw rate copies target col features probability score digest"
@@ -38,8 +38,8 @@ def corpus():
 
 def write_inputs(spark, folder, rows):
     tables = {
-        "documents": with_clashing_columns(documents(spark, rows, "doc_id long, text string, source string")),
-        "labels": documents(spark, [(n, int(n >= 100)) for n in range(130)], "doc_id long, toxic int"),
+        "documents": with_clashing_columns(documents(spark, rows, SOURCED)),
+        "labels": documents(spark, [(n, int(n >= 100)) for n in range(130)], LABELS),
         "benchmark": documents(spark, [(1, ITEM)], "item_id long, text string"),
     }
     for name, table in tables.items():
@@ -50,7 +50,8 @@ def write_inputs(spark, folder, rows):
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     columns = write_inputs(spark, tmp_path, corpus())
     result = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
-    stages = {name: spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES}
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    stages = {name: spark.read.parquet(f"{tmp_path}/out/{name}") for name in names}
     ids = {name: Counter(row.doc_id for row in rows.collect()) for name, rows in stages.items()}
 
     clean = [*range(100), 143, None]
@@ -58,7 +59,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids["near_duplicates"] == Counter([*clean, 142])
     assert ids["decontamination"] == Counter(clean)
     assert set(ids["mixing"]) <= set(clean) and max(ids["mixing"].values()) == 3
-    assert [rows.columns for rows in stages.values()] == [columns] * 4 + [[*columns, "shard", "slot"]]
+    assert all(stages[name].columns == columns for name in names[:-1])
+    assert result.columns == [*columns, "shard", "slot"]
     assert multiset(result.drop("shard", "slot")) == multiset(stages["mixing"])
     assert {row[3:-2] for row in result.collect()} == {tuple(CLASHING)}
 
@@ -75,7 +77,9 @@ OPERATORS = {
     "class_id n_links": near_duplicate_classes,
     "shard slot": lambda docs: assign_shards(docs, 2),
     "leaks": lambda docs: find_leaks(docs, docs.selectExpr("doc_id AS item_id", "text")),
-    "score": lambda docs: fit_toxicity(docs, docs.withColumn("toxic", docs.doc_id), trees=1).score(docs),
+    "score": lambda docs: fit_toxicity(
+        docs, docs.withColumn("toxic", docs.doc_id), trees=1
+    ).score(docs),
     "host path rule verdict": lambda docs: judge_urls(
         docs.withColumn("url", docs.text), docs.select("host", "path", "verdict")
     ).drop("url"),

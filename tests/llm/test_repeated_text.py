@@ -78,7 +78,8 @@ def test_levels_find_every_repeat_in_any_order_of_arrival(texts, size):
     levels = Levels(layout)
     for doc_id in random.Random(size).sample(range(len(texts)), len(texts)):
         data = np.frombuffer(texts[doc_id].encode(), "u1")
-        for entries in layout.entries(data, np.array([0, len(data)]), np.array([doc_id]), np.zeros(1)):
+        bounds = np.array([0, len(data)])
+        for entries in layout.entries(data, bounds, np.array([doc_id]), np.zeros(1)):
             for key, _, start, end in levels.scan(merged([entries])):
                 covered[key][start:end] = True
             levels.insert(merged([entries]))

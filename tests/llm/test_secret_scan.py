@@ -12,7 +12,9 @@ from marketvane.llm.secret_scan import FORMAT_RULES, GENERIC_RULES, SecretRule,
 from marketvane.llm.trigrams import ALWAYS, candidate_blocks, required_trigrams, trigram_postings
 from tests.llm.support import documents, multiset, prose, stored
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 PLAIN_RULES = (
     SecretRule("assign", f"(?i){ASSIGNMENT}", 2, 8),
     SecretRule("access", "AKIA[A-Z0-9]+", 0, 16),
@@ -60,7 +62,8 @@ def test_the_job_matches_brute_force_on_the_sample(spark, medium_dir):
         spans = brute_force(text, PLAIN_RULES)
         counts = [sum(span[0] == rule.kind for span in spans) for rule in PLAIN_RULES]
         digest = hashlib.sha256(listed(spans).encode()).hexdigest()
-        expected.append((doc_id, *counts, digest, listed(brute_force(text, PLAIN_RULES + FORMAT_RULES))))
+        all_spans = brute_force(text, PLAIN_RULES + FORMAT_RULES)
+        expected.append((doc_id, *counts, digest, listed(all_spans)))
     assert multiset(jobs.secret_findings(spark, medium_dir)) == multiset(expected)
 
 

@@ -32,8 +32,10 @@ def test_the_job_places_and_describes_every_document(spark, medium_dir):
 
 
 def test_a_hot_key_overflows_and_the_input_layout_does_not_matter(spark, many_slices):
-    rows = [(7, "same")] * 200 + [(None, str(n)) for n in range(200)] + [(n, None) for n in range(203)]
-    first, second = (assign_shards(documents(spark, rows, partitions=n), 5).collect() for n in (1, 6))
+    rows = [(7, "same")] * 200 + [(None, str(n)) for n in range(200)]
+    rows += [(n, None) for n in range(203)]
+    layouts = (documents(spark, rows, partitions=n) for n in (1, 6))
+    first, second = (assign_shards(docs, 5).collect() for docs in layouts)
     assert loads(first) == [121, 121, 121, 120, 120]
     assert multiset(first) == multiset(second)
     assert multiset(row[:2] for row in first) == multiset(rows)

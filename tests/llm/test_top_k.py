@@ -39,12 +39,13 @@ def test_many_blocks_and_a_crowd_of_equal_vectors(spark):
 
 
 def test_odd_rows_are_left_out_padded_or_counted_once(spark):
-    usable = [(0, [1, 2]), (1, [3]), (2, []), (3, [-1, 0, 5]), (4, [2**31 + 1, 3]), (5, [2**31 - 1])]
+    usable = list(enumerate([[1, 2], [3], [], [-1, 0, 5], [2**31 + 1, 3], [2**31 - 1]]))
     odd = [(0, [1, 2]), (1, [2, 9]), (None, [9, 9]), (6, None), (7, [1, None]), (8, [2**40])]
     data = documents(spark, usable + odd, VECTORS)
     assert multiset(top_inner_products(data, data)) == multiset(brute_force(usable, usable, 10))
     assert top_inner_products(data.limit(0), data).collect() == []
-    assert top_inner_products(data, data.limit(0)).columns == ["query_id", "rank", "vec_id", "score"]
+    nothing = top_inner_products(data, data.limit(0))
+    assert nothing.columns == ["query_id", "rank", "vec_id", "score"]
 
 
 def test_quantizing_floors_and_rejects_unusable_vectors(spark):

@@ -9,11 +9,9 @@ import pytest
 from marketvane.llm import jobs
 from marketvane.llm.toxicity import fit_toxicity
 from marketvane.llm.toxicity_features import Lexicon, named_features
-from tests.llm.support import documents, multiset, prose, stored
+from tests.llm.support import LABELS, documents, multiset, prose, stored
 from tests.support import sample_dir
 
-LABELS = "doc_id long, toxic int"
-
 
 def test_features_by_hand():
     # The abuse is made up for the test.
@@ -34,7 +32,8 @@ def test_held_out_labels_are_predicted_and_scores_are_calibrated(spark):
     rows = jobs.toxicity_scores(spark, folder).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
-    tested = [(labels[r.doc_id], r.predicted, r.score) for r in rows if r.held_out and r.doc_id in labels]
+    unseen = [row for row in rows if row.held_out and row.doc_id in labels]
+    tested = [(labels[row.doc_id], row.predicted, row.score) for row in unseen]
     actual, predicted, score = np.array(tested).T
     assert actual @ predicted > 0.9 * max(actual.sum(), predicted.sum())
     assert score.mean() == pytest.approx(actual.mean(), abs=0.015)

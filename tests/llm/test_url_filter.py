@@ -19,7 +19,7 @@ def test_odd_urls_by_hand(spark):
     expected = {
         None: ("", "", None, "allow"),
         "example.net/en/": ("", "", None, "allow"),
-        "http://A.Example.NET/en/x?q=/de/#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
+        "x://A.Example.NET/en/x?q=/de/#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net?to=/en/": ("example.net", "", None, "allow"),
@@ -27,7 +27,8 @@ def test_odd_urls_by_hand(spark):
         "http://É.planet/\n://net/": ("É.planet", "/\n://net/", None, "allow"),
     }
     pages = documents(spark, [(None, url) for url in expected] * 2, PAGES)
-    rules = [tuple(rule.values()) for rule in jobs.URL_RULES] + [(None, "/", "block"), ("a", "", None)]
+    rules = [tuple(rule.values()) for rule in jobs.URL_RULES]
+    rules += [(None, "/", "block"), ("a", "", None)]
     judged = judge_urls(pages, documents(spark, rules, RULES))
     assert multiset(judged) == multiset([(None, url, *rest) for url, rest in expected.items()] * 2)
 
@@ -58,6 +59,7 @@ def test_nested_rules_and_a_hot_host_match_brute_force(spark, many_slices):
 
 
 def test_no_rules_or_no_pages(spark):
-    pages, rules = documents(spark, [(1, "x://a/")], PAGES), documents(spark, [("a", "/", "block")], RULES)
+    pages = documents(spark, [(1, "x://a/")], PAGES)
+    rules = documents(spark, [("a", "/", "block")], RULES)
     assert judge_urls(pages, rules.limit(0)).first().verdict == "allow"
     assert judge_urls(pages.limit(0), rules).collect() == []
