@@ -4,8 +4,8 @@ Every passage of every document is placed in a latent semantic space and compare
 the benchmark's passages. The neighbourhood of each candidate is then checked word by word: by its
 longest common subsequence with the item and, for looser paraphrases, by the item's answer.
 
-Word frequencies come from the whole corpus. The benchmark goes to the executors in parts of
-bounded size, so the corpus is read once for the frequencies and once per part, and never shuffled.
+The benchmark goes to the executors in parts of bounded size. The corpus is never shuffled: it is
+read once for its word frequencies, and for each part once to fit the space and once to search it.
 """
 
 import math
@@ -19,16 +19,16 @@ from pyspark.sql import functions as F
 from marketvane.llm.arrays import ranges, starts_run, text_slices
 from marketvane.llm.expressions import ROW, packed, unpacked, whole_text
 from marketvane.llm.latent_space import (
+    BLOCK_WORDS,
     PASSAGE_WORDS,
     LatentSpace,
     Passages,
     each_once,
     fit_space,
-    inverse_frequencies,
+    passage_frequencies,
     slots_of,
 )
 from marketvane.llm.words import split_at_punctuation
-from marketvane.runtime import checkpointed
 from marketvane.sources.tables import spread
 
 # A piece of an item has a bit of one machine word for each of its words.
@@ -36,7 +36,7 @@ PIECE_WORDS = 64
 ANSWER_WORDS = 16
 ENDING_WORDS = 4
 PART_BYTES = 2**22
-SCORES_AT_ONCE = 2**21
+SCORES_AT_ONCE = 2**20
 CHECKS_AT_ONCE = 512
 # Passages overlap by half, so one of them holds this share of any stretch of their length.
 WORST_ALIGNMENT = 0.75
@@ -53,8 +53,8 @@ class LeakRules:
     `min_common_with_answer` if the answer is near. Items under `min_words` identify nothing and
     are ignored.
 
-    The space has `rank` dimensions. It is fitted to the benchmark and to a sample of the corpus of
-    about `sample_bytes`, with equal weight on the two; all of the corpus is then searched.
+    The space has `rank` dimensions. It is fitted to all passages of the benchmark and of the
+    corpus, with about equal weight on the two.
     """
 
     min_cosine: float = 0.4
@@ -64,7 +64,6 @@ class LeakRules:
     min_common_with_answer: float = 0.4
     min_words: int = 8
     rank: int = 160
-    sample_bytes: int = 2**22
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -97,31 +96,22 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Column:
     (size,) = items.agg(F.sum(F.octet_length(F.concat("text", "answer")) + PIECE_WORDS)).first()
     parts = math.ceil((size or 0) / PART_BYTES)
 
-    texts = docs.select(whole_text().alias("text"))
-    idf, sample = inverse_frequencies(spread(texts)), _sample(texts, rules.sample_bytes)
+    texts = spread(docs.select(whole_text().alias("text")))
+    passages, idf = passage_frequencies(texts)
+    corpus = texts.withColumn("weight", F.lit(1 / max(passages, 1)))
     found = [F.array().cast(LEAKS)]
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)
         table = chosen.distinct().toArrow().sort_by([(name, "ascending") for name in items.columns])
         pieces = _Pieces.of(table, rules.min_words)
         if len(pieces.item_id):
-            share = 1 / table["text"].nbytes
-            weighted = sample.union(chosen.select("text", F.lit(share).alias("weight")))
-            vocabulary = np.unique(slots_of(pieces.words[pieces.words != 0]))
-            space = fit_space(weighted, idf, vocabulary, rules.rank)
+            words = pieces.words[pieces.words != 0]
+            targets = chosen.select("text", F.lit(BLOCK_WORDS / len(words)).alias("weight"))
+            space = fit_space(targets, corpus, idf, np.unique(slots_of(words)), rules.rank)
             found.append(_search(docs, space, pieces, rules))
     return F.sort_array(F.concat(*found))
 
 
-def _sample(texts: DataFrame, sample_bytes: int) -> DataFrame:
-    """Distinct texts of about `sample_bytes` in all, chosen by hash, whose bytes weigh 1."""
-    total = max(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, 1)
-    share = min(1.0, sample_bytes / total)
-    drawn = texts.where(F.shiftrightunsigned(F.xxhash64("text"), 11) < share * 2.0**53).distinct()
-    weighted = drawn.withColumn("weight", F.lit(1 / max(share * total, 1)))
-    return checkpointed(weighted.repartition(math.ceil(share * total / 2**20) or 1))
-
-
 @dataclass(frozen=True)
 class _Pieces:
     """The items in pieces: the fingerprints of their `words` and `answer`, padded with zeros."""
@@ -181,20 +171,16 @@ def _probes(space: LatentSpace, pieces: _Pieces, min_cosine: float) -> np.ndarra
 def _leaks_in(
     texts: pa.Array, space: LatentSpace, pieces: _Pieces, probes: np.ndarray, rules: LeakRules
 ) -> pa.Array:
-    passages = Passages.of(texts)
-    latent, step = space.embed(passages), max(1, SCORES_AT_ONCE // len(probes))
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0, bool))]
-    for first in range(0, len(latent), step):
-        close = np.flatnonzero(latent[first : first + step] @ probes.T >= 1)
-        for start in range(0, len(close), CHECKS_AT_ONCE):
-            row, piece = np.divmod(close[start : start + CHECKS_AT_ONCE], len(probes))
-            found.append(_confirmed(passages, first + row, pieces, piece, space.idf, rules))
-    passage, piece, common, has_answer = map(np.concatenate, zip(*found))
-
-    text, item_id = passages.text[passage], pieces.item_id[piece]
-    order = np.lexsort((passage, ~has_answer, -common, item_id, text))
+    found = [[np.empty(0, kind) for kind in (int, int, int, float, bool)]]
+    for passages in Passages.of(texts).portions(1 + SCORES_AT_ONCE // sum(probes.shape)):
+        close = np.flatnonzero(space.embed(passages) @ probes.T >= 1)
+        for first in range(0, len(close), CHECKS_AT_ONCE):
+            passage, piece = np.divmod(close[first : first + CHECKS_AT_ONCE], len(probes))
+            found.append(_confirmed(passages, passage, pieces, piece, space.idf, rules))
+    text, item_id, start, common, has_answer = map(np.concatenate, zip(*found))
+
+    order = np.lexsort((start, ~has_answer, -common, item_id, text))
     best = order[starts_run(text[order]) | starts_run(item_id[order])]
-    start = passages.start[passage] - passages.bounds[text]
     columns = [column[best] for column in (item_id, start, common, has_answer)]
     leaks = pa.StructArray.from_arrays(columns, ["item_id", "start", "common_share", "has_answer"])
     return pa.ListArray.from_arrays(np.searchsorted(text[best], np.arange(len(texts) + 1)), leaks)
@@ -208,7 +194,7 @@ def _confirmed(
     idf: np.ndarray,
     rules: LeakRules,
 ) -> tuple[np.ndarray, ...]:
-    """The candidates that are leaks: their passage, piece, common share and answer check."""
+    """The candidates that are leaks: their text, item, start, common share and answer check."""
     words, answer, text = pieces.words[piece], pieces.answer[piece], passages.text[passage]
     size, at = np.count_nonzero(words, axis=1), passages.start[passage]
     start = np.maximum(at - size, passages.bounds[text])
@@ -223,7 +209,8 @@ def _confirmed(
     for _ in range(rules.min_run - 1):
         matches = matches[:, 1:] & matches[:, :-1] << np.uint64(1)
     leak = similar | matches.any(axis=1)
-    return passage[leak], piece[leak], common[leak], has_answer[leak]
+    facts = text, pieces.item_id[piece], at - passages.bounds[text], common, has_answer
+    return tuple(column[leak] for column in facts)
 
 
 def common_subsequence_lengths(matches: np.ndarray) -> np.ndarray:

@@ -5,15 +5,15 @@ block, lest a much repeated one drown the rest. Words are hashed into a fixed nu
 which bounds everything that leaves the executors.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marketvane.llm.arrays import bounds_of, ranges, starts_run, text_slices
+from marketvane.llm.arrays import binary_rows, bounds_of, bytes_of, ranges, starts_run, text_slices
 from marketvane.llm.words import split_at_punctuation
 
 BLOCK_WORDS = 16
@@ -23,7 +23,10 @@ SLOTS = 2**20
 MAX_TERMS = 2**15
 OVERSAMPLING = 16
 POWER_ITERATIONS = 1
-ROWS_AT_ONCE = 512
+ROUNDING_NOISE = 1e-6
+PASSAGES_AT_ONCE = 2**13
+VALUES_AT_ONCE = 2**18
+CHUNK_VALUES = 2**12
 
 
 def slots_of(prints: np.ndarray) -> np.ndarray:
@@ -63,46 +66,47 @@ class Passages:
         start = words.bounds[text] + BLOCK_WORDS * (first - room[text])
         return cls(slots, text, start, prints, words.bounds, blocks, first)
 
+    def portions(self, size: int = PASSAGES_AT_ONCE) -> Iterator["Passages"]:
+        """At most `size` at a time, so that even a huge text's coordinates take little memory."""
+        for at in range(0, len(self.text), size):
+            own = {name: getattr(self, name)[at : at + size] for name in ("slots", "text", "start")}
+            first = self.first_block[at : at + size]
+            blocks = self.blocks[first[0] : first[-1] + 2]
+            yield replace(self, **own, blocks=blocks, first_block=first - first[0])
+
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """The `idf` of each slot, its row in `basis`, and that basis of right singular vectors.
+    """The `idf` of each slot, its `term`, and the latent `vectors` of the terms times their idf.
 
-    Only the words of the passages searched for have a row; row 0 is zero and takes all others.
+    Only the words of the passages searched for are terms; term 0 takes all others and is zero.
     Those cannot add to an inner product with such a passage, but they count in a vector's length.
     """
 
     idf: np.ndarray
     term: np.ndarray
-    basis: np.ndarray
+    vectors: np.ndarray
 
     def lengths(self, slots: np.ndarray) -> np.ndarray:
-        """The length of the TF-IDF vector of each row of sorted slots."""
-        firsts = np.flatnonzero(_first_uses(slots))
-        weights = self.idf[slots.ravel()[firsts]] * np.diff(firsts, append=slots.size)
-        squares = np.bincount(firsts // slots.shape[1], weights * weights, len(slots))
-        return np.sqrt(squares, dtype=np.float32)
+        """The length of the TF-IDF vector of each row of sorted slots, none more than twice."""
+        weights = self.idf.take(slots)
+        doubled = weights[:, 1:] * (slots[:, 1:] == slots[:, :-1])
+        return np.sqrt(np.vecdot(weights, weights) + 2 * np.vecdot(doubled, doubled))
 
     def project(self, slots: np.ndarray) -> np.ndarray:
         """The latent coordinates of the TF-IDF vector of each row of slots."""
-        latent = np.zeros((len(slots), self.basis.shape[1]), np.float32)
-        for start in range(0, len(slots), ROWS_AT_ONCE):
-            part = slots[start : start + ROWS_AT_ONCE]
-            vectors = self.basis.take(self.term[part], axis=0)
-            latent[start : start + ROWS_AT_ONCE] = (self.idf[part][:, None, :] @ vectors)[:, 0]
-        return latent
+        return _row_sums(self.vectors, self.term.take(slots))
 
-    def embed(self, passages: Passages) -> np.ndarray:
-        """The latent coordinates of each passage's TF-IDF vector scaled to length 1."""
+    def embed(self, passages: Passages, power: int = 1) -> np.ndarray:
+        """Each passage's latent coordinates, over the length of its TF-IDF vector to a `power`."""
         halves = self.project(passages.blocks)
-        latent = halves[passages.first_block]
-        latent += halves[passages.first_block + 1]
-        latent /= self.lengths(passages.slots)[:, None]
+        latent = (halves[:-1] + halves[1:]).take(passages.first_block, axis=0)
+        latent *= self.lengths(passages.slots)[:, None] ** -power
         return latent
 
 
-def inverse_frequencies(texts: DataFrame) -> np.ndarray:
-    """Each slot's inverse frequency among all passages of all `text`s."""
+def passage_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
+    """The number of passages in all `text`s, and each slot's inverse frequency among them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(SLOTS)
@@ -114,67 +118,123 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
         return counts
 
     counts = _summed(texts, count, SLOTS)
-    idf = np.log((counts[0] + 2) / (counts + 1), dtype=np.float32)
+    idf = np.log((counts[0] + 2) / (counts + 1)).astype(np.float32)
     idf[0] = 0
-    return idf
+    return int(counts[0]), idf
 
 
-def fit_space(texts: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, rank: int) -> LatentSpace:
-    """The `rank` leading directions among the passages of `texts`, each counting its `weight`.
+def fit_space(
+    targets: DataFrame, corpus: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, rank: int
+) -> LatentSpace:
+    """The `rank` leading directions among all passages of two tables of `text` and `weight`.
 
-    With A as the passages' matrix, the executors multiply a random basis by A'A, and the driver
-    only orthonormalizes the product, which has a row per term (Halko, Martinsson and Tropp, 2011).
-    More than `MAX_TERMS` slots in `vocabulary` share rows.
+    The few `targets` are sketched in full rank and with power iterations. Only the strongest
+    directions of a corpus can rival theirs, so it gets a narrower sketch and a single pass. Beyond
+    `MAX_TERMS`, slots of `vocabulary` share terms.
     """
     term = np.zeros(SLOTS, np.int32)
     term[vocabulary] = 1 + np.arange(len(vocabulary)) % MAX_TERMS
-    shape = (term.max() + 1, min(rank + OVERSAMPLING, term.max()))
-    product = np.random.default_rng(0).standard_normal(shape)
-    for _ in range(POWER_ITERATIONS + 2):
-        basis = np.pad(np.linalg.qr(product[1:]).Q, ((1, 0), (0, 0)))
-        space = LatentSpace(idf, term, basis.astype(np.float32))
-        product = _gram_product(texts, space)
-    rotation = np.linalg.eigh(basis.T @ product).eigenvectors[:, ::-1][:, :rank]
-    return replace(space, basis=(basis @ rotation).astype(np.float32))
+    weights = (np.bincount(term, idf) / np.bincount(term))[:, None]
+    idf = np.where(term > 0, weights[term, 0], idf).astype(np.float32)
+
+    def spanned_by(basis: np.ndarray) -> LatentSpace:
+        vectors = np.pad(basis, ((1, 0), (0, 0))) * weights
+        return LatentSpace(idf, term, vectors.astype(np.float32))
+
+    def sketch(texts: DataFrame, width: int, passes: int) -> np.ndarray:
+        """Right singular vectors times their values, but for a rotation, of the passages' matrix A.
 
+        The executors multiply a random test matrix by A'A, and only that product, with a row per
+        term, is factorized, in the Nystrom form (Halko, Martinsson and Tropp, 2011).
+        """
+        product = np.random.default_rng(0).standard_normal((len(weights) - 1, width + OVERSAMPLING))
+        for _ in range(passes):
+            test = np.linalg.qr(product).Q
+            product = (_term_sums(texts, spanned_by(test)) * weights)[1:]
+        values, rotation = np.linalg.eigh(test.T @ product)
+        real = values > ROUNDING_NOISE * values.max()
+        return product @ (rotation[:, real] / np.sqrt(values[real]))
 
-def _gram_product(texts: DataFrame, space: LatentSpace) -> np.ndarray:
-    shipped, shape = texts.sparkSession.sparkContext.broadcast(vars(space)), space.basis.shape
+    both = np.hstack([sketch(targets, rank, 1 + POWER_ITERATIONS), sketch(corpus, rank // 5, 1)])
+    return spanned_by(np.linalg.svd(both, full_matrices=False).U[:, :rank])
+
+
+def _term_sums(texts: DataFrame, space: LatentSpace) -> np.ndarray:
+    """A'A times the space's basis, but for each term's idf: its passages' coordinates, summed."""
+    shipped, shape = texts.sparkSession.sparkContext.broadcast(vars(space)), space.vectors.shape
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        space, product = LatentSpace(**shipped.value), np.zeros(shape)
+        space, sums = LatentSpace(**shipped.value), np.zeros(shape, np.float32)
         for batch in batches:
-            for part in text_slices(batch["text"], 2**16):
-                passages = Passages.of(batch["text"][part])
-                weight = batch["weight"][part].to_numpy().astype(np.float32)[passages.text]
-                latent = space.embed(passages) * (weight / space.lengths(passages.slots))[:, None]
-                slots = passages.slots.ravel()
-                used = np.flatnonzero(space.term[slots])
-                used = used[np.argsort(space.term[slots[used]])]
-                term = space.term[slots[used]]
-                firsts = np.flatnonzero(starts_run(term))
-                spread = latent.T.take(used // PASSAGE_WORDS, axis=1) * space.idf[slots[used]]
-                product[term[firsts]] += np.add.reduceat(spread, firsts, axis=1).T
-        return product.ravel()
-
-    product = _summed(texts, multiply, space.basis.size).reshape(shape)
+            for part in text_slices(batch["text"]):
+                weights = batch["weight"][part].to_numpy().astype(np.float32)
+                for passages in Passages.of(batch["text"][part]).portions():
+                    latent = space.embed(passages, power=2) * weights[passages.text, None]
+                    of_block = np.zeros((1 + len(passages.blocks), shape[1]), np.float32)
+                    of_block[1 + passages.first_block] = latent
+                    of_block[2 + passages.first_block] += latent
+                    _add_by_term(sums, space.term.take(passages.blocks).ravel(), of_block)
+        return sums.ravel()
+
+    sums = _summed(texts, multiply, space.vectors.size).reshape(shape)
     shipped.destroy()
-    return product
+    return sums
+
+
+def _add_by_term(sums: np.ndarray, terms: np.ndarray, of_block: np.ndarray) -> None:
+    """Add each block's vector to the sums of its terms, taking a term's blocks a row at a time."""
+    used = np.flatnonzero(terms)
+    used = used[np.argsort(terms[used].astype(np.uint16), kind="stable")]
+    firsts = np.flatnonzero(starts_run(terms[used]))
+    uses = np.diff(firsts, append=len(used))
+    rows = bounds_of(-(-uses // BLOCK_WORDS))
+    blocks = np.zeros(rows[-1] * BLOCK_WORDS, np.int32)
+    blocks[ranges(rows[:-1] * BLOCK_WORDS, uses)] = 1 + used // BLOCK_WORDS
+    partial = _row_sums(of_block, blocks.reshape(-1, BLOCK_WORDS))
+    for common in np.flatnonzero(uses > BLOCK_WORDS):
+        partial[rows[common]] = partial[rows[common] : rows[common + 1]].sum(axis=0)
+    sums[terms[used[firsts]]] += partial[rows[:-1]]
+
+
+def _row_sums(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """For each row of `picks`, the sum of the rows of `table` that it names; 0 names none.
+
+    Rows with equally many picks are worked on together, so that few zeros are added.
+    """
+    picks, sums = np.sort(picks, axis=1), np.empty((len(picks), table.shape[1]), np.float32)
+    blanks = np.count_nonzero(picks == 0, axis=1)
+    order, step = np.argsort(blanks), max(1, VALUES_AT_ONCE // picks.shape[1] // table.shape[1])
+    for start in range(0, len(order), step):
+        rows = order[start : start + step]
+        sums[rows] = table.take(picks[rows, blanks[rows[0]] :].T, axis=0).sum(axis=0)
+    return sums
 
 
 def _first_uses(slots: np.ndarray) -> np.ndarray:
     """Which of each row's sorted slots differ from the one before."""
-    return np.diff(slots, axis=1, prepend=-1) != 0
+    first = starts_run(slots.ravel()).reshape(slots.shape)
+    first[:, 0] = True
+    return first
 
 
 def _summed(rows: DataFrame, of_task: Callable[..., np.ndarray], size: int) -> np.ndarray:
     """The sum of the vectors of `size` that `of_task` makes of each task's batches."""
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = of_task(batches)
-        place = np.flatnonzero(vector)
-        yield pa.record_batch([place.astype(np.int32), vector[place]], ["place", "value"])
-
-    partial = rows.mapInArrow(entries, "place int, value double")
-    sums = partial.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
-    return np.bincount(sums["place"].to_numpy(), sums["value"].to_numpy(), size).astype(float)
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vector = np.pad(of_task(batches).astype(np.float32), (0, -size % CHUNK_VALUES))
+        values = binary_rows(vector.reshape(-1, CHUNK_VALUES))
+        yield pa.record_batch([np.arange(len(values)), values], ["chunk", "values"])
+
+    def add_up(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        parts = (bytes_of(batch["values"])[0].view(np.float32) for batch in batches)
+        total = sum(part.reshape(-1, CHUNK_VALUES).sum(axis=0, dtype=float) for part in parts)
+        yield pa.record_batch([[key[0].as_py()], [total.tobytes()]], ["chunk", "values"])
+
+    schema = "chunk long, values binary"
+    totals = rows.mapInArrow(chunks, schema).groupBy("chunk").applyInArrow(add_up, schema)
+    vector = np.zeros((math.ceil(size / CHUNK_VALUES), CHUNK_VALUES))
+    for chunk, values in totals.collect():
+        vector[chunk] = np.frombuffer(values)
+    return vector.ravel()[:size]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketvane.llm import decontamination, jobs
 from marketvane.llm.decontamination import common_subsequence_lengths, drop_leaks, find_leaks
-from marketvane.llm.latent_space import Passages, fit_space, inverse_frequencies
+from marketvane.llm.latent_space import SLOTS, Passages, fit_space, passage_frequencies
 from tests.llm.support import documents, edited, multiset, prose, stored
 from tests.support import sample_dir
 
@@ -81,17 +81,30 @@ def test_without_items_every_row_stays(spark):
 def test_the_space_captures_what_an_exact_svd_does(spark):
     texts = [" ".join(f"t{n % 6}{word}" for word in prose(n % 12, 70).split()) for n in range(60)]
     docs = documents(spark, enumerate(texts)).select("text", F.lit(1.0).alias("weight"))
-    idf, slots = inverse_frequencies(docs), Passages.of(pa.array(texts)).slots
+    (passages, idf), slots = passage_frequencies(docs), Passages.of(pa.array(texts)).slots
+    assert passages == len(slots)
     vocabulary = np.unique(slots[slots > 0])
     counts = (slots[:, :, None] == vocabulary).sum(axis=1)
     expected_idf = np.log((len(slots) + 2) / ((counts > 0).sum(axis=0) + 1))
     assert idf[vocabulary] == pytest.approx(expected_idf, rel=1e-5)
     matrix = counts * expected_idf
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    captured = np.linalg.norm(matrix @ fit_space(docs, idf, vocabulary, 12).basis[1:], axis=0)
+    basis = fit_space(docs, docs.limit(0), idf, vocabulary, 12).vectors[1:] / expected_idf[:, None]
+    captured = np.linalg.norm(matrix @ basis, axis=0)
     assert captured == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:12], rel=0.02)
 
 
+def test_a_direction_that_dominates_the_corpus_enters_the_space(spark):
+    def weighted(texts):
+        return documents(spark, enumerate(texts)).select("text", F.lit(1.0).alias("weight"))
+
+    targets, common = ["a b c d", "e f g h"], "a e"
+    idf = (np.arange(SLOTS) > 0).astype(np.float32)
+    vocabulary = np.unique(Passages.of(pa.array(targets)).slots)[1:]
+    space = fit_space(weighted(targets), weighted([common] * 50), idf, vocabulary, 1)
+    assert abs(space.embed(Passages.of(pa.array([common])))) == pytest.approx(1, abs=0.01)
+
+
 @settings(deadline=None, database=None)
 @given(*[st.lists(st.integers(1, 4), min_size=1, max_size=size) for size in (90, 64)])
 def test_bit_parallel_subsequences_match_the_table_method(text, item):
