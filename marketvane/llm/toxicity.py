@@ -27,7 +27,11 @@ from marketvane.sources.tables import small_table, spread
 FOLDS = 5
 CALIBRATION_FOLD = 0
 MAX_LEXICON_TERMS = 20_000
-# A term's strength is discounted as if this many more texts had shown it to be ordinary.
+# Each use of a term is a vote for its text's label, up to a limit per text. Uses in longer than
+# typical texts count less, since those hold many rare words by chance. Votes are counted in
+# millionths, so that their sums do not depend on the order of addition.
+VOTE, MAX_VOTES, TYPICAL_WORDS = 10**6, 3, 300
+# A term's strength is discounted as if this many more votes had shown it to be ordinary.
 DOUBT = 4
 EXAMPLES_PER_TASK = 10_000
 # The raw score's share in the final one. It orders texts that calibration leaves level.
@@ -86,12 +90,21 @@ def fit_toxicity(
     *fold_lexicons, lexicon = _lexicons(examples, base_rate)
     described = spread(examples).withColumn("features", _features(fold_lexicons, F.col("fold")))
     # MLlib draws split candidates by position, so the layout must not depend on the input's.
-    ordered = checkpointed(described.drop("text")).orderBy("key").limit(total)
-    with cached(ordered.repartition(math.ceil(total / EXAMPLES_PER_TASK))) as rows:
+    used = min(total, max_examples)
+    ordered = checkpointed(described.drop("text")).orderBy("key").limit(used)
+    with cached(ordered.repartition(math.ceil(used / EXAMPLES_PER_TASK))) as rows:
         spared = F.col("fold") == CALIBRATION_FOLD
         can_spare = len({toxic for toxic, calibrating, _ in sizes if not calibrating}) == 2
         booster = GBTClassifier(
-            labelCol="toxic", maxIter=trees, maxDepth=depth, maxBins=128, stepSize=0.2, seed=0
+            labelCol="toxic",
+            maxIter=trees,
+            maxDepth=depth,
+            maxBins=128,
+            stepSize=0.2,
+            minInstancesPerNode=3,
+            subsamplingRate=0.7,
+            featureSubsetStrategy="0.5",
+            seed=0,
         )
         boosted = booster.fit(rows.where(~spared) if can_spare else rows)
         return ToxicityModel(base_rate, lexicon, boosted, _calibrate(rows.where(spared), boosted))
@@ -129,18 +142,21 @@ def _lexicons(examples: DataFrame, base_rate: float) -> list[Lexicon]:
                 cell = 2 * rows["fold"].to_numpy() + rows["toxic"].to_numpy()
                 for terms in terms_of(words):
                     coded = pa.array(terms).dictionary_encode()
-                    holders = np.sort(coded.indices.to_numpy() * np.int64(len(rows)) + text)
-                    code, holder = np.divmod(holders[np.diff(holders, prepend=-1) > 0], len(rows))
-                    counts = np.zeros((2 * FOLDS, len(coded.dictionary)), np.int64)
-                    np.add.at(counts, (cell[holder], code), 1)
-                    yield pa.record_batch([coded.dictionary, *counts], ["term", *cells])
+                    pairs = coded.indices.to_numpy() * np.int64(len(rows)) + text
+                    pairs, uses = np.unique(pairs, return_counts=True)
+                    code, holder = np.divmod(pairs, len(rows))
+                    each = VOTE * TYPICAL_WORDS // np.maximum(words.counts[holder], TYPICAL_WORDS)
+                    votes = np.minimum(uses * each, MAX_VOTES * VOTE)
+                    tally = np.zeros((2 * FOLDS, len(coded.dictionary)), np.int64)
+                    np.add.at(tally, (cell[holder], code), votes)
+                    yield pa.record_batch([coded.dictionary, *tally], ["term", *cells])
 
     def strength(without: int) -> Column:
         clean, toxic = (
             sum(F.sum(f"{label}_{fold}") for fold in range(FOLDS) if fold != without)
             for label in ("clean", "toxic")
         )
-        return (toxic - clean * base_rate / (1 - base_rate)) / (toxic + clean + DOUBT)
+        return (toxic - clean * base_rate / (1 - base_rate)) / (toxic + clean + DOUBT * VOTE)
 
     cells = [f"{label}_{fold}" for fold in range(FOLDS) for label in ("clean", "toxic")]
     strongest = (
