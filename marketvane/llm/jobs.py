@@ -41,10 +41,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much repeats earlier text for 100 bytes, and a digest of what is left."""
+    removed = F.expr("aggregate(removed, 0L, (total, run) -> total + run.end - run.start)")
     return remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
-        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
-        (F.octet_length(whole_text()) - F.octet_length("kept")).cast("long").alias("n_removed"),
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )

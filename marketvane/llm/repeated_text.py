@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from marketvane.llm.arrays import bytes_of
 from marketvane.llm.expressions import ROW, packed, unpacked, whole_text
 from marketvane.llm.suffix_arrays import SPAN_COLUMNS, Layout, Levels, joined_spans, merged
+from marketvane.operators.relational import look_up
 from marketvane.runtime import shuffle_partitions
 from marketvane.sources import filesystem
 from marketvane.sources.output import Output
@@ -32,7 +33,7 @@ from marketvane.sources.tables import spread
 BUCKET_BYTES = 2**25
 BATCH_BYTES = 2**22
 SORT_BYTES = 2**26
-COMPRESSION_LEVEL = 3
+COMPRESSION_LEVEL = 5
 # Which anchors are crowded is estimated, as a range partitioner would. It affects balance only.
 PROBED_TEXTS, PROBED_ENTRIES = 1 / 16, 1 / 32
 MAX_CROWDED_ANCHORS = 1_000_000
@@ -63,7 +64,19 @@ def repeated_spans(docs: DataFrame, min_match: int = 100) -> DataFrame:
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add `removed`, the maximal runs (`start`, `end`) that `spans` cover, and the `kept` bytes."""
+    """Add `removed`, the maximal runs (`start`, `end`) that `spans` cover, and the `kept` bytes.
+
+    Texts cross the shuffle compressed, which makes them a third smaller than Spark's codec does.
+    """
+
+    @F.arrow_udf("binary")
+    def deflated(texts: pa.Array) -> pa.Array:
+        compress = zstandard.ZstdCompressor(COMPRESSION_LEVEL).compress
+        return pa.array([data and compress(data) for data in texts.to_pylist()], pa.binary())
+
+    @F.arrow_udf("binary")
+    def inflated(texts: pa.Array) -> pa.Array:
+        return pa.array(_inflate(texts), pa.binary())
 
     @F.arrow_udf("struct<removed: array<struct<start: long, end: long>>, kept: binary>")
     def cut(texts: pa.Array, listed: pa.Array) -> pa.Array:
@@ -71,24 +84,21 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         runs = joined_spans(np.column_stack([owner, starts, ends]))
         firsts = np.searchsorted(runs[:, 0], np.arange(len(texts) + 1))
         kept = []
-        for text, first, last in zip(texts, firsts, firsts[1:]):
-            data, edges = text.as_py() or b"", [0, *runs[first:last, 1:].ravel().tolist(), None]
+        for text, first, last in zip(_inflate(texts), firsts, firsts[1:]):
+            data, edges = text or b"", [0, *runs[first:last, 1:].ravel().tolist(), None]
             kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
         pairs = pa.StructArray.from_arrays([runs[:, 1], runs[:, 2]], ["start", "end"])
         columns = [pa.ListArray.from_arrays(firsts, pairs), pa.array(kept, pa.binary())]
         return pa.StructArray.from_arrays(columns, ["removed", "kept"])
 
     listed = spans.groupBy(*_keys()).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    data = F.coalesce(F.col(ROW)["text"].cast("binary"), F.lit(b""))
-    affected = F.col("spans").isNotNull()
-    rows = (
-        packed(docs, **_keys())
-        .join(listed, list(_keys()), "left")
-        .withColumn("cut", cut(F.when(affected, data), "spans"))
-        .withColumn("removed", F.col("cut.removed"))
-        .withColumn("kept", F.when(affected, F.col("cut.kept")).otherwise(data))
+    rows = packed(docs, data=deflated(F.col("text").cast("binary")), **_keys())
+    light = rows.withColumn(ROW, F.col(ROW).withField("text", F.lit(None).cast("string")))
+    restored = look_up(light, listed, list(_keys())).select(
+        F.col(ROW).withField("text", inflated("data").cast("string")).alias(ROW),
+        cut("data", "spans").alias("cut"),
     )
-    return unpacked(rows, "removed", "kept")
+    return unpacked(restored.select(ROW, "cut.*"), "removed", "kept")
 
 
 class RepeatIndex:
@@ -142,6 +152,11 @@ class RepeatIndex:
         return manifest
 
 
+def _inflate(texts: pa.Array) -> Iterator[bytes | None]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return (data and decompress(data) for data in texts.to_pylist())
+
+
 def _keys() -> dict[str, Column]:
     return {
         "doc_key": F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)),
@@ -150,8 +165,9 @@ def _keys() -> dict[str, Column]:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
+    """The texts in a fixed order, so that a task that is run again resolves the same copies."""
     keys = (column.alias(name) for name, column in _keys().items())
-    return spread(docs.select(*keys, whole_text().alias("text")))
+    return spread(docs.select(*keys, whole_text().alias("text"))).sortWithinPartitions(*_keys())
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 A window is a stretch of `match` bytes within one text. Its anchor is the substring of `anchor`
 bytes with the least hash, so equal windows have equal anchors at equal offsets. Only suffixes
-that start at an anchor are indexed, about one in 40. Each entry keeps the bytes of all windows
+that start at an anchor are indexed, about one in 45. Each entry keeps the bytes of all windows
 anchored there: the array needs no text beside it, and every match is a comparison of real bytes.
 
 An array is a NumPy vector of fixed-width byte strings that begin with the suffix.
@@ -150,19 +150,22 @@ class Layout:
         return self._spans(shared[found], nearest[found], farthest[found])
 
     def _anchor_of_each_window(self, piece: np.ndarray) -> np.ndarray:
-        eights = scramble(eight_bytes(piece))
-        count = len(piece) - self.anchor + 1
-        least = eights[self.anchor - 8 :][:count].copy()
+        """Substrings whose least four bytes lie in their middle come first.
+
+        Two such cannot be close together, so windows share their anchors for longer (Edgar, 2021).
+        """
+        eights, count = scramble(eight_bytes(piece)), len(piece) - self.anchor + 1
+        hashes = eights[self.anchor - 8 :][:count].copy()
         for skipped in range(0, self.anchor - 8, 8):
-            least *= np.uint64(3)
-            least += eights[skipped:][:count]
-        least &= ~POSITION_BITS
-        least |= np.arange(count, dtype=np.uint64)
-        covered = 0
-        while step := min(covered + 1, self.reach - covered):
-            least = np.minimum(least[:-step], least[step:])
-            covered += step
-        return (least & POSITION_BITS).view(np.int64)
+            hashes *= np.uint64(3)
+            hashes += eights[skipped:][:count]
+        fours = eight_bytes(piece).astype(np.uint32) * np.uint32(0x9E3779B1)
+        span = self.anchor - 4
+        off_centre = _sliding_minima(fours, span)[:count] != fours[span // 2 :][:count]
+        ranks = off_centre.astype(np.uint64) << np.uint64(63)
+        ranks |= hashes & ~(SIGN_BIT | POSITION_BITS)
+        ranks |= np.arange(count, dtype=np.uint64)
+        return (_sliding_minima(ranks, self.reach) & POSITION_BITS).view(np.int64)
 
     def _spans(self, given: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
         """Rows of `SPAN_COLUMNS`. An entry's windows all overlap, so it needs only one."""
@@ -223,6 +226,15 @@ def _strings(records: np.ndarray) -> np.ndarray:
     return records.view(f"S{records.itemsize}")
 
 
+def _sliding_minima(values: np.ndarray, span: int) -> np.ndarray:
+    """The least of each value and the `span` after it."""
+    covered = 0
+    while step := min(covered + 1, span - covered):
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
+
+
 def _row_hashes(rows: np.ndarray) -> np.ndarray:
     hashes = np.zeros(len(rows), np.uint64)
     for column in np.pad(rows, ((0, 0), (0, -rows.shape[1] % 8))).view(np.uint64).T:
