@@ -6,6 +6,7 @@ import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 from typing import Any, Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -36,11 +37,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """Every public function of the job modules that takes a session and a data folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -48,13 +49,14 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job and show the first rows of its result."""
-    flags = vars(_parser().parse_args(argv))
+    offered = jobs(modules)
+    flags = vars(_parser(offered).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("marketvane").setLevel(logging.INFO)
 
-    job = jobs()[flags["job"]]
+    job = offered[flags["job"]]
     arguments = {parameter.name: _value(parameter, flags) for parameter in _optional(job)}
     spark = create_session()
     result = job(spark, flags["data_dir"], **arguments)
@@ -63,10 +65,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(flags["show"], truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketvane", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
