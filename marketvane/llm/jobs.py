@@ -34,9 +34,9 @@ URL_RULES = (
 )
 
 
-def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the folder's tables, with all its columns."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(table_path(folder, name))
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
