@@ -8,8 +8,9 @@
 4. Only texts with a pair left are fetched, and those pairs are verified exactly.
 
 Pairs never become rows. A tile reports each text's number of links and a spanning forest, from
-which the classes follow. The comparisons within a crowd of near copies still grow with its
-square, as exact link counts demand, but they are spread over all tasks.
+which the classes follow. The core of a crowd of near copies is known to be linked (see `crowds`)
+and is never compared with itself. Comparisons with a crowd's fringe remain, as exact link counts
+demand, and are spread over all tasks.
 """
 
 from collections.abc import Iterator
@@ -29,16 +30,20 @@ from marketvane.llm.arrays import (
     whole_groups,
 )
 from marketvane.llm.components import connected_components
+from marketvane.llm.crowds import crowd_cores
 from marketvane.llm.expressions import packed, unpacked, whole_text
 from marketvane.llm.minhash import Similarity, promising
 from marketvane.operators.relational import broadcast_if_small, partitioned_by
 from marketvane.runtime import checkpointed
-from marketvane.sources.tables import spread
+from marketvane.sources.tables import small_table, spread
 
+CROWD_TEXTS = 256
 BLOCK_TEXTS = 1024
 BLOCK_BYTES = 2**24
 PAIRS_AT_ONCE = 2**17
 MAX_BROADCAST_BYTES = 2**25
+BUCKET = ["band", "bucket"]
+LINKS = "node long, root long, links long"
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -93,11 +98,19 @@ def _related_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    candidates = checkpointed(_prune(_tiles(texts, similarity), similarity))
-    involved = texts.drop("size", "hashes").join(candidates, "node", "semi")
-    fetched = _first_rows(rows, broadcast_if_small(involved, MAX_BROADCAST_BYTES))
-    with_texts = candidates.join(fetched.select("node", "copies", "text"), "node")
-    links = checkpointed(_verify(with_texts, similarity))
+
+    def with_texts(nodes: DataFrame) -> DataFrame:
+        involved = texts.drop("size", "hashes").join(nodes, "node", "semi")
+        fetched = _first_rows(rows, broadcast_if_small(involved, MAX_BROADCAST_BYTES))
+        return nodes.join(fetched.select("node", "copies", "text"), "node")
+
+    members = checkpointed(_bucket_members(texts, similarity))
+    crowded = members.where("crowd IS NOT NULL").groupBy("node").agg(F.min("crowd").alias("crowd"))
+    cores = small_table(docs.sparkSession, [], LINKS)
+    if not (crowded := checkpointed(crowded)).isEmpty():
+        cores = crowd_cores(with_texts(crowded), similarity)
+    candidates = checkpointed(_prune(_tiles(members, cores, texts), similarity))
+    links = checkpointed(_verify(with_texts(candidates), similarity)).union(cores)
 
     components = connected_components(links.selectExpr("node AS a", "root AS b"))
     related = checkpointed(
@@ -116,29 +129,55 @@ def _related_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return broadcast_if_small(classes, MAX_BROADCAST_BYTES)
 
 
-def _tiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The signatures in each tile. `side` is 1 or 2 where two blocks meet, and 0 within one."""
+def _bucket_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes of each bucket that has several. A large one names its least as their `crowd`."""
     bands, width = similarity.banding
     values = F.substring("hashes", F.col("band") * 2 * width + 1, 2 * width)
     banded = texts.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
     members = banded.select("node", "band", F.xxhash64(values).alias("bucket"), "size")
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_BYTES))
     shared = (
-        members.groupBy("band", "bucket")
-        .agg(F.when(F.count("*") > 1, blocks.cast("int")).alias("blocks"))
-        .where("blocks IS NOT NULL")
+        members.groupBy(*BUCKET)
+        .agg(F.count("*").alias("texts"), F.min("node").alias("least"))
+        .where("texts > 1")
+        .select(*BUCKET, F.when(F.col("texts") > CROWD_TEXTS, F.col("least")).alias("crowd"))
+    )
+    return members.join(broadcast_if_small(shared, MAX_BROADCAST_BYTES), BUCKET)
+
+
+def _tiles(members: DataFrame, cores: DataFrame, texts: DataFrame) -> DataFrame:
+    """The signatures in each tile. `side` is 1 or 2 where two blocks meet, and 0 within one.
+
+    A bucket's largest core has blocks of its own, which follow the `loose` blocks of the other
+    members and meet only those.
+    """
+    members = members.join(cores.drop("links"), "node", "left")
+    load = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_BYTES).alias("load")
+    largest = F.max(F.when(F.isnotnull("root"), F.struct("load", "root")))
+    in_core = F.coalesce(largest["load"], F.lit(0.0))
+    layout = (
+        members.groupBy(*BUCKET, "root")
+        .agg(load)
+        .groupBy(*BUCKET)
+        .agg(
+            largest["root"].alias("largest"),
+            F.ceil(in_core).alias("tight"),
+            F.ceil(F.sum("load") - in_core).alias("loose"),
+        )
+        .where("loose > 0")
     )
-    own, other = F.col("own"), F.col("other")
+    own, other, loose, tight = map(F.col, ("own", "other", "loose", "tight"))
+    is_tight, lot = F.col("root") == F.col("largest"), F.xxhash64("node")
+    block = F.when(is_tight, loose + F.pmod(lot, tight)).otherwise(F.pmod(lot, loose))
+    blocks_met = F.when(is_tight, loose).otherwise(loose + tight)
     return (
-        members.drop("size")
-        .join(broadcast_if_small(shared, MAX_BROADCAST_BYTES), ["band", "bucket"])
-        .join(texts.select("node", "hashes"), "node")
-        .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.join(texts.select("node", "hashes"), "node")
+        .join(broadcast_if_small(layout, MAX_BROADCAST_BYTES), BUCKET)
+        .withColumn("own", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_met - 1)))
         .select(
-            F.xxhash64("band", "bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
+            F.xxhash64(*BUCKET, F.least(own, other), F.greatest(own, other)).alias("tile"),
             F.when(own == other, 0).when(own < other, 1).otherwise(2).alias("side"),
-            *("band", "node", "hashes"),
+            *("band", F.coalesce("root", "node").alias("core"), "node", "hashes"),
         )
     )
 
@@ -153,9 +192,9 @@ def _prune(tiles: DataFrame, similarity: Similarity) -> DataFrame:
             keys = np.zeros((bands, len(rows)), np.uint64)
             for values in signatures.reshape(len(rows), bands, width).T:
                 keys = scramble(keys + values)
-            tile, side, band = (rows[name].to_numpy() for name in ("tile", "side", "band"))
+            tile, side, band, core = (column.to_numpy() for column in rows.columns[:4])
             kept = [
-                promising(signatures, *_first_met(keys, band, *pairs), least_agreements)
+                promising(signatures, *_first_met(keys, band, core, *pairs), least_agreements)
                 for pairs in _pairs(tile, side)
             ]
             yield _partner_rows(rows, *map(np.concatenate, zip(*kept)))
@@ -184,9 +223,11 @@ def _pairs(tile: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np.
 
 
 def _first_met(
-    keys: np.ndarray, band: np.ndarray, left: np.ndarray, right: np.ndarray
+    keys: np.ndarray, band: np.ndarray, core: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that agree on no band before the one in which they meet here."""
+    """The pairs that share no core, and no band before the one in which they meet here."""
+    apart = core[left] != core[right]
+    left, right = left[apart], right[apart]
     for earlier, key in enumerate(keys[: band.max()]):
         new = (key[left] != key[right]) | (band[left] <= earlier)
         left, right = left[new], right[new]
@@ -230,4 +271,4 @@ def _verify(candidates: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(list(found), ["node", "root", "links"])
 
     ordered = partitioned_by(candidates, ["tile"]).sortWithinPartitions("tile", "place")
-    return ordered.mapInArrow(verify, "node long, root long, links long")
+    return ordered.mapInArrow(verify, LINKS)

@@ -7,6 +7,7 @@ cost few comparisons (Satuluri and Parthasarathy, 2012).
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +39,14 @@ def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return scramble(runs[ranges(room[:-1], counts)]), bounds_of(counts)
 
 
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The distinct `shingles` of each text in turn."""
+    for part in text_slices(texts):
+        prints, bounds = shingles(texts[part], size)
+        for own in map(np.sort, np.split(prints, bounds[1:-1])):
+            yield own[starts_run(own)]
+
+
 @dataclass(frozen=True)
 class Similarity:
     """When two texts are linked, and how sure the search must be to find every link.

@@ -57,17 +57,32 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_a_crowd_cut_into_tiles_loses_no_link_even_without_broadcasts(spark, monkeypatch, settings):
     monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 32)
+    monkeypatch.setattr(jaccard_join, "CROWD_TEXTS", 20)
     monkeypatch.setattr(jaccard_join, "PAIRS_AT_ONCE", 500)
     monkeypatch.setattr(jaccard_join, "MAX_BROADCAST_BYTES", -1)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
-    base = prose(1, 90)
-    rows = [(n, edited(base, 55 + n % 40, f"e{n}-", n % 90)) for n in range(200)]
+    base = prose(1, 120)
+    rows = [(n, edited(base, 35 + n % 70, f"e{n}-", n % 90)) for n in range(200)]
     rows += [(200 + n, base) for n in range(100)]
     found = near_duplicate_classes(documents(spark, rows)).drop("text")
     assert multiset(found) == multiset(brute_force(rows))
 
 
+def test_a_tight_crowd_is_linked_without_any_tile(spark, monkeypatch):
+    tiled, prune = [], jaccard_join._prune
+
+    def counting(tiles, similarity):
+        tiled.append(tiles.count())
+        return prune(tiles, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_prune", counting)
+    base = prose(1, 200)
+    rows = [(n, edited(base, 200, f"e{n}-", n % 200)) for n in range(5000)]
+    found = near_duplicate_classes(documents(spark, rows)).groupBy("class_id", "n_links").count()
+    assert found.collect() == [(0, 4999, 5000)] and tiled == [0]
+
+
 def test_verifying_in_portions_gives_the_same(monkeypatch):
     texts = pa.array([edited(prose(1, 400), every) for every in (20, 70, 90, 400)])
     left, right = np.triu_indices(4, 1)
