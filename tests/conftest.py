@@ -15,6 +15,9 @@ def spark():
         "spark.sql.session.timeZone": "Pacific/Apia",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
     }
     session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
