@@ -105,11 +105,13 @@ def _related_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return nodes.join(fetched.select("node", "copies", "text"), "node")
 
     members = checkpointed(_bucket_members(texts, similarity))
-    crowded = members.where("crowd IS NOT NULL").groupBy("node").agg(F.min("crowd").alias("crowd"))
+    nodes = checkpointed(members.groupBy("node").agg(F.min("crowd").alias("crowd")))
     cores = small_table(docs.sparkSession, [], LINKS)
-    if not (crowded := checkpointed(crowded)).isEmpty():
+    if not (crowded := nodes.where("crowd IS NOT NULL")).isEmpty():
         cores = crowd_cores(with_texts(crowded), similarity)
-    candidates = checkpointed(_prune(_tiles(members, cores, texts), similarity))
+    signed = nodes.join(cores, "node", "left").join(texts, "node").select("node", "root", "hashes")
+    tiles = _tiles(members.join(checkpointed(signed), "node"))
+    candidates = checkpointed(_prune(tiles, similarity))
     links = checkpointed(_verify(with_texts(candidates), similarity)).union(cores)
 
     components = connected_components(links.selectExpr("node AS a", "root AS b"))
@@ -144,13 +146,12 @@ def _bucket_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return members.join(broadcast_if_small(shared, MAX_BROADCAST_BYTES), BUCKET)
 
 
-def _tiles(members: DataFrame, cores: DataFrame, texts: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame) -> DataFrame:
     """The signatures in each tile. `side` is 1 or 2 where two blocks meet, and 0 within one.
 
     A bucket's largest core has blocks of its own, which follow the `loose` blocks of the other
     members and meet only those.
     """
-    members = members.join(cores.drop("links"), "node", "left")
     load = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_BYTES).alias("load")
     largest = F.max(F.when(F.isnotnull("root"), F.struct("load", "root")))
     in_core = F.coalesce(largest["load"], F.lit(0.0))
@@ -170,8 +171,7 @@ def _tiles(members: DataFrame, cores: DataFrame, texts: DataFrame) -> DataFrame:
     block = F.when(is_tight, loose + F.pmod(lot, tight)).otherwise(F.pmod(lot, loose))
     blocks_met = F.when(is_tight, loose).otherwise(loose + tight)
     return (
-        members.join(texts.select("node", "hashes"), "node")
-        .join(broadcast_if_small(layout, MAX_BROADCAST_BYTES), BUCKET)
+        members.join(broadcast_if_small(layout, MAX_BROADCAST_BYTES), BUCKET)
         .withColumn("own", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_met - 1)))
         .select(
