@@ -16,7 +16,7 @@ import pyarrow as pa
 from marketvane.llm.arrays import bounds_of, ranges, scramble, starts_run, text_slices
 from marketvane.llm.words import GOLDEN_RATIO, split_at_blanks
 
-SIGNATURE_BUDGET = 192
+SIGNATURE_BUDGET = 288
 STEP = 32
 SHINGLES_AT_ONCE = 2**21
 MATRIX_CELLS = 2**22
@@ -57,7 +57,7 @@ class Similarity:
 
     threshold: float = 0.8
     shingle_words: int = 5
-    tolerance: float = 1e-6
+    tolerance: float = 1e-9
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.tolerance < 1 and self.shingle_words > 0):
