@@ -69,13 +69,18 @@ def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.withColumn("_key", key).join(packed, "_key", "left").drop("_key")
 
 
+def rows_and_bytes(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and their size when spelled out as JSON."""
+    return rows.selectExpr("count(*)", "coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+
+
 def broadcast_if_small(summary: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute a summary and, if it measures small enough, mark it for broadcast.
 
     Adaptive execution would find that out too, but only after shuffling the join's large side.
     """
     kept = checkpointed(summary)
-    (size,) = kept.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    _, size = rows_and_bytes(kept)
     return F.broadcast(kept) if size <= max_bytes else kept
 
 
