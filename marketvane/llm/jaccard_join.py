@@ -33,7 +33,8 @@ from marketvane.llm.components import connected_components
 from marketvane.llm.crowds import crowd_cores
 from marketvane.llm.expressions import packed, unpacked, whole_text
 from marketvane.llm.minhash import Similarity, promising
-from marketvane.operators.relational import broadcast_if_small, partitioned_by
+from marketvane.llm.sparse_joins import sparse_join
+from marketvane.operators.relational import partitioned_by
 from marketvane.runtime import checkpointed
 from marketvane.sources.tables import small_table, spread
 
@@ -41,7 +42,6 @@ CROWD_TEXTS = 256
 BLOCK_TEXTS = 1024
 BLOCK_BYTES = 2**24
 PAIRS_AT_ONCE = 2**17
-MAX_BROADCAST_BYTES = 2**25
 BUCKET = ["band", "bucket"]
 LINKS = "node long, root long, links long"
 
@@ -55,7 +55,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     Rows without an id take part; a class that has only such rows has a null id.
     """
     related = _related_texts(docs, similarity)
-    rows = packed(docs, **_identity()).join(related, "digest", "left")
+    rows = sparse_join(packed(docs, **_identity()), related, ["digest"], "left")
     classes = {
         "class_id": F.coalesce("class_id", "id"),
         "n_links": F.coalesce("n_links", F.lit(0)),
@@ -65,22 +65,23 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_classes`: one with its least `doc_id`."""
-    related = _related_texts(docs, similarity)
+    related = checkpointed(_related_texts(docs, similarity))
     rows = packed(docs, **_identity())
     leaders = related.where("leads").select("digest", F.col("class_id").alias("first_id"))
-    firsts = _first_rows(rows, leaders).select(*rows.columns)
-    return unpacked(rows.join(related, "digest", "anti").unionByName(firsts))
+    unrelated = sparse_join(rows, related.select("digest"), ["digest"], "anti")
+    return unpacked(unrelated.unionByName(_first_rows(rows, leaders, "digest")))
 
 
 def _identity() -> dict[str, Column]:
     return {"id": F.col("doc_id"), "digest": F.unhex(F.md5(whole_text()))}
 
 
-def _first_rows(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """For each of `texts`, one row with its `digest` and `first_id`. The id spreads its copies."""
-    wanted = texts.withColumnRenamed("digest", "wanted")
-    same = (F.col("digest") == F.col("wanted")) & F.col("id").eqNullSafe(F.col("first_id"))
-    return rows.join(wanted, same).dropDuplicates(["digest"])
+def _first_rows(rows: DataFrame, texts: DataFrame, key: str) -> DataFrame:
+    """For each `key` of `texts`, one row with its `digest` and `first_id`, even if that is null."""
+    original = F.struct("digest", F.col("first_id").alias("id"))
+    wanted = texts.withColumn("original", original).drop("digest", "first_id")
+    found = sparse_join(rows.withColumn("original", F.struct("digest", "id")), wanted, ["original"])
+    return found.drop("original").dropDuplicates([key])
 
 
 def _related_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -101,7 +102,7 @@ def _related_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     def with_texts(nodes: DataFrame) -> DataFrame:
         involved = texts.drop("size", "hashes").join(nodes, "node", "semi")
-        fetched = _first_rows(rows, broadcast_if_small(involved, MAX_BROADCAST_BYTES))
+        fetched = _first_rows(rows, involved, "node")
         return nodes.join(fetched.select("node", "copies", "text"), "node")
 
     members = checkpointed(_bucket_members(texts, similarity))
@@ -110,8 +111,7 @@ def _related_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     if not (crowded := nodes.where("crowd IS NOT NULL")).isEmpty():
         cores = crowd_cores(with_texts(crowded), similarity)
     signed = nodes.join(cores, "node", "left").join(texts, "node").select("node", "root", "hashes")
-    tiles = _tiles(members.join(checkpointed(signed), "node"))
-    candidates = checkpointed(_prune(tiles, similarity))
+    candidates = checkpointed(_prune(_tiles(members, checkpointed(signed)), similarity))
     links = checkpointed(_verify(with_texts(candidates), similarity)).union(cores)
 
     components = connected_components(links.selectExpr("node AS a", "root AS b"))
@@ -125,10 +125,9 @@ def _related_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     precedence = F.struct(F.isnull("first_id"), "first_id", "digest")
     leaders = checkpointed(related.groupBy("component").agg(F.min(precedence).alias("leader")))
-    classes = related.join(leaders, "component").selectExpr(
+    return related.join(leaders, "component").selectExpr(
         "digest", "leader.first_id AS class_id", "n_links", "digest = leader.digest AS leads"
     )
-    return broadcast_if_small(classes, MAX_BROADCAST_BYTES)
 
 
 def _bucket_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -143,20 +142,21 @@ def _bucket_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .where("texts > 1")
         .select(*BUCKET, F.when(F.col("texts") > CROWD_TEXTS, F.col("least")).alias("crowd"))
     )
-    return members.join(broadcast_if_small(shared, MAX_BROADCAST_BYTES), BUCKET)
+    return sparse_join(members, shared, BUCKET)
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, signed: DataFrame) -> DataFrame:
     """The signatures in each tile. `side` is 1 or 2 where two blocks meet, and 0 within one.
 
     A bucket's largest core has blocks of its own, which follow the `loose` blocks of the other
-    members and meet only those.
+    members and meet only those. Signatures are attached last, as they outweigh all the rest.
     """
     load = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_BYTES).alias("load")
     largest = F.max(F.when(F.isnotnull("root"), F.struct("load", "root")))
     in_core = F.coalesce(largest["load"], F.lit(0.0))
     layout = (
-        members.groupBy(*BUCKET, "root")
+        members.join(signed, "node")
+        .groupBy(*BUCKET, "root")
         .agg(load)
         .groupBy(*BUCKET)
         .agg(
@@ -171,7 +171,8 @@ def _tiles(members: DataFrame) -> DataFrame:
     block = F.when(is_tight, loose + F.pmod(lot, tight)).otherwise(F.pmod(lot, loose))
     blocks_met = F.when(is_tight, loose).otherwise(loose + tight)
     return (
-        members.join(broadcast_if_small(layout, MAX_BROADCAST_BYTES), BUCKET)
+        sparse_join(members, layout, BUCKET)
+        .join(signed, "node")
         .withColumn("own", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_met - 1)))
         .select(

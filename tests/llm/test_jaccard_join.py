@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marketvane.llm import jaccard_join, jobs, minhash
+from marketvane.llm import jaccard_join, jobs, minhash, sparse_joins
 from marketvane.llm.components import connected_components
 from marketvane.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from marketvane.llm.minhash import Similarity, promising
@@ -50,7 +50,9 @@ def test_awkward_rows_match_brute_force(spark, threshold, size):
     assert multiset(found.drop("text")) == multiset(brute_force(rows, threshold, size))
 
 
-def test_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("max_bytes", [sparse_joins.MAX_BROADCAST_BYTES, -1])
+def test_one_row_of_each_class_stays(spark, monkeypatch, max_bytes):
+    monkeypatch.setattr(sparse_joins, "MAX_BROADCAST_BYTES", max_bytes)
     kept = drop_near_duplicates(documents(spark, awkward_rows())).select("doc_id")
     assert multiset(kept) == multiset((n,) for n in (20, 40, 42, 1, 1, None, None, 2, 5, 7, 8))
 
@@ -59,7 +61,7 @@ def test_a_crowd_cut_into_tiles_loses_no_link_even_without_broadcasts(spark, mon
     monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 32)
     monkeypatch.setattr(jaccard_join, "CROWD_TEXTS", 20)
     monkeypatch.setattr(jaccard_join, "PAIRS_AT_ONCE", 500)
-    monkeypatch.setattr(jaccard_join, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(sparse_joins, "MAX_BROADCAST_BYTES", -1)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     base = prose(1, 120)
