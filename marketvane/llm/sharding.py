@@ -1,26 +1,36 @@
 """Even shards from a consistent-hash ring with virtual nodes and bounded loads.
 
-A row belongs to the shard that owns the next point clockwise from its key's hash. A full shard
+A row belongs to the shard that owns the next node clockwise from its key's hash. A full shard
 takes no more, and its surplus goes on clockwise to the next shard with room (Mirrokni, Thorup and
 Zadimoghaddam, 2018). So the balance is guaranteed, yet most rows stay where they are when rows or
 shards are added.
 
-Rows are placed in waves. The first sorts all rows once; each later one handles only the surplus
-of the wave before and follows the filling of at least one shard.
+The rows are sorted around the ring once. Those before one node then form a stretch, and the
+overflow is worked out on the stretches' lengths alone. Their number depends on the ring and the
+partitions, not on the data, and a key that floods hundreds of shards costs no further pass.
 """
 
 import hashlib
 import math
 from collections.abc import Sequence
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketvane.llm.expressions import ROW, constant_array, count_below, packed, unpacked
+from marketvane.operators.ordering import SLICE, range_slices
 from marketvane.runtime import checkpointed
 
 
+class _Stretch(NamedTuple):
+    """So many `rows` with consecutive places from `first` on, which have come to a `node`."""
+
+    first: int
+    rows: int
+    node: int
+
+
 def assign_shards(
     rows: DataFrame,
     shards: int,
@@ -39,22 +49,13 @@ def assign_shards(
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("Need at least one shard and virtual node, and no negative slack")
-    waiting = packed(rows, point=F.xxhash64(key), turn=F.xxhash64(key, F.lit("turn")))
-    waiting = waiting.withColumn("content", F.xxhash64(F.col(ROW).cast("string")))
-    capacities = _capacities(rows.count(), shards, slack)
-    loads = [0] * shards
-    with_room: Sequence[int] = range(shards)
-    placed = []
-    while True:
-        owner = _next_owner(F.col("point"), with_room, virtual_nodes)
-        queued, lengths = _line_up(waiting.withColumn("shard", owner), loads)
-        fits = F.col("slot") < F.get(constant_array(capacities, "long"), F.col("shard"))
-        placed.append(queued.where(fits))
-        loads = list(map(min, lengths, capacities))
-        if loads == lengths:
-            return unpacked(reduce(DataFrame.unionByName, placed), "shard", "slot")
-        waiting = queued.where(~fits).drop("shard", "slot")
-        with_room = [shard for shard in with_room if loads[shard] < capacities[shard]]
+    points, owners = zip(*_ring(shards, virtual_nodes))
+    lined_up = checkpointed(_around_ring(rows, key, points))
+    counted = lined_up.groupBy(SLICE, "node").agg(F.min("place"), F.count("*")).collect()
+    at_home = sorted(_Stretch(first, count, node) for _, node, first, count in counted)
+    capacities = _capacities(sum(stretch.rows for stretch in at_home), shards, slack)
+    settled = _overflow(at_home, owners, capacities)
+    return unpacked(_with_slots(lined_up, settled, owners), "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, folder: str, rows_per_part: int = 100_000) -> None:
@@ -64,44 +65,81 @@ def write_shards(sharded: DataFrame, folder: str, rows_per_part: int = 100_000)
     ordered.write.parquet(folder, partitionBy=["shard", "part"])
 
 
+def _ring(shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
+    """The point and the shard of every node, clockwise."""
+
+    def point(shard: int, node: int) -> int:
+        digest = hashlib.blake2b(f"{shard}/{node}".encode(), digest_size=8).digest()
+        return int.from_bytes(digest, signed=True)
+
+    return sorted((point(s, node), s) for s in range(shards) for node in range(virtual_nodes))
+
+
 def _capacities(rows: int, shards: int, slack: float) -> list[int]:
     if slack:
         return [math.ceil((1 + slack) * rows / shards)] * shards
     return [rows // shards + (shard < rows % shards) for shard in range(shards)]
 
 
-def _next_owner(point: Column, shards: Sequence[int], virtual_nodes: int) -> Column:
-    """Which of `shards` has the first virtual node at or after `point`."""
+def _around_ring(rows: DataFrame, key: str, points: Sequence[int]) -> DataFrame:
+    """Each row with its home `node` and a `place` that rises clockwise, by ones within a slice.
 
-    def node_point(shard: int, node: int) -> int:
-        digest = hashlib.blake2b(f"{shard}/{node}".encode(), digest_size=8).digest()
-        return int.from_bytes(digest, signed=True)
-
-    ring = sorted((node_point(s, node), s) for s in shards for node in range(virtual_nodes))
-    points, owners = zip(*ring)
-    passed = count_below(constant_array(points, "long"), len(ring), point)
-    return F.get(constant_array(owners, "int"), passed % len(ring))
+    Identical rows are interchangeable, and their `origin` lets a crowd of them span slices.
+    """
+    order = ["point", "content", "origin"]
+    keyed = packed(rows, point=F.xxhash64(key), origin=F.spark_partition_id())
+    keyed = keyed.withColumn("content", F.xxhash64(F.col(ROW).cast("string")))
+    node = count_below(constant_array(points, "long"), len(points), F.col("point")) % len(points)
+    return (
+        range_slices(keyed, order)
+        .sortWithinPartitions(*order)
+        .select(ROW, SLICE, node.alias("node"), F.monotonically_increasing_id().alias("place"))
+    )
 
 
-def _line_up(arrivals: DataFrame, loads: Sequence[int]) -> tuple[DataFrame, list[int]]:
-    """Give the arrivals at each shard the `slot`s after its load; also return the new loads.
+def _overflow(
+    waiting: Sequence[_Stretch], owners: Sequence[int], capacities: Sequence[int]
+) -> list[_Stretch]:
+    """The stretches at the nodes that finally take them, in order of place.
 
-    A shard's queue is sorted in many slices, so one count per slice is enough to number it.
-    Identical rows are interchangeable, and their `origin` lets a crowd of them span slices.
+    The surplus moves in waves, so that it never displaces a row from its home shard. A stretch is
+    divided only where it fills a shard.
     """
-    order = ["shard", "turn", "content", "origin"]
-    queued = checkpointed(
-        arrivals.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("slice", F.spark_partition_id() + F.col("shard"))
-        .withColumn("place", F.monotonically_increasing_id())
+    room, settled = list(capacities), []
+
+    def next_with_room(node: int) -> int:
+        while not room[owners[node]]:
+            node = (node + 1) % len(owners)
+        return node
+
+    while waiting:
+        surplus = []
+        for first, rows, node in waiting:
+            taken = min(rows, room[owners[node]])
+            room[owners[node]] -= taken
+            if taken:
+                settled.append(_Stretch(first, taken, node))
+            if taken < rows:
+                surplus.append(_Stretch(first + taken, rows - taken, node))
+        waiting = [stretch._replace(node=next_with_room(stretch.node)) for stretch in surplus]
+    return sorted(settled)
+
+
+def _with_slots(
+    lined_up: DataFrame, settled: Sequence[_Stretch], owners: Sequence[int]
+) -> DataFrame:
+    """Give each row the `shard` of its stretch, and its `slot` after the stretches before."""
+    loads, shards, shifts = dict.fromkeys(owners, 0), [], []
+    for first, rows, node in settled:
+        shards.append(owners[node])
+        shifts.append(loads[owners[node]] - first)
+        loads[owners[node]] += rows
+
+    lasts = constant_array([stretch.first + stretch.rows - 1 for stretch in settled], "long")
+    located = lined_up.withColumn("stretch", count_below(lasts, len(settled), F.col("place")))
+    return located.withColumns(
+        {
+            "shard": F.get(constant_array(shards, "int"), F.col("stretch")),
+            "slot": F.col("place") + F.get(constant_array(shifts, "long"), F.col("stretch")),
+        }
     )
-    slices = queued.groupBy("slice", "shard").agg(F.count("*"), F.min("place")).collect()
-    lengths = list(loads)
-    shifts = [0] * (1 + max((row["slice"] for row in slices), default=0))
-    for number, shard, count, first_place in sorted(slices):
-        shifts[number] = lengths[shard] - first_place
-        lengths[shard] += count
-    slot = F.col("place") + F.get(constant_array(shifts, "long"), F.col("slice"))
-    return queued.select(*arrivals.columns, slot.alias("slot")), lengths

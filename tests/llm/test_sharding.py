@@ -1,7 +1,7 @@
 """Shards are even, gapless and stable."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from marketvane.llm import jobs
 from marketvane.llm.sharding import assign_shards, write_shards
@@ -41,6 +41,26 @@ def test_a_hot_key_overflows_and_the_input_layout_does_not_matter(spark, many_sl
     assert multiset(row[:2] for row in first) == multiset(rows)
 
 
+def test_a_key_that_floods_many_shards_costs_no_further_job(spark):
+    def placed_and_jobs(key, group):
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            rows = assign_shards(spark.range(9000).selectExpr(f"{key} AS doc_id"), 300).collect()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return loads(rows), len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    even = placed_and_jobs("id", "even keys")
+    assert even[0] == [30] * 300
+    assert placed_and_jobs("IF(id % 3 = 0, 0, id)", "one hot key") == even
+
+
+def test_a_row_leaves_its_home_only_if_rows_of_that_home_fill_it(spark):
+    home, placed = homes(spark, 4000, 8, slack=9.0), homes(spark, 4000, 8)
+    stayed = Counter(shard for doc_id, shard in home.items() if placed[doc_id] == shard)
+    assert stayed == {shard: min(rows, 500) for shard, rows in Counter(home.values()).items()}
+
+
 def test_fewer_rows_than_shards(spark):
     assert loads(assign_shards(documents(spark, [(1, "a"), (2, "")]), 8).collect()) == [1, 1]
 
