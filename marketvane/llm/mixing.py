@@ -7,7 +7,8 @@ grows and shrinks through its longer documents first, which disturbs the fewest
 tilts minimize the convex dual; each Newton step is one aggregate for all sources.
 
 Rates become whole copies by Pareto order sampling (Rosen, 1997), cut off where a source's target
-is met. A document's copies then follow from its own row, so texts are never shuffled.
+is met. A document's copies then follow from its own row, so texts are not shuffled. Only a crowd
+of equal priority that straddles the cut, as repeats of one row can, is sorted to be divided.
 """
 
 import math
@@ -19,6 +20,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from marketvane.llm.expressions import constant_array, packed, unpacked, whole_text
+from marketvane.operators.ordering import range_slices, running_sums
 from marketvane.runtime import checkpointed
 
 Source = str | None
@@ -29,6 +31,8 @@ MAX_SOURCES = 100_000
 MAX_NEWTON_STEPS = 100
 RATE_TOLERANCE = 1e-6
 PRIORITY_LEVELS = 2**16
+# Rows of one priority are rounded alike unless they hold more than this share of their target.
+CROWD_SHARE = 1e-3
 # The exponential of this is infinite in doubles, and that of its negative is zero.
 EXTREME_TILT = 1000.0
 
@@ -43,10 +47,10 @@ def mixing_plan(
     stops at `max_copies` times its source's size, and the excess goes to the others by weight.
     More than `MAX_SOURCES` sources are an error.
 
-    A source misses its target by at most half the words on one of `PRIORITY_LEVELS`, which in a
-    small source is half a document. Null is a source like any other, sorted last. A text without
-    words keeps its one copy. Each repeated row counts, and all repeats get the same number of
-    copies. Reruns agree, however the input is ordered.
+    A source misses its target by at most half a document, or half of `CROWD_SHARE` if that is
+    more. Null is a source like any other, sorted last. A text without words keeps its one copy.
+    Each repeated row counts, and repeats may differ by a copy. Reruns agree, however the input is
+    ordered.
     """
     sized = checkpointed(docs.select("doc_id", *(c.alias(n) for n, c in _measures().items())))
     planned = _with_copies(sized, _fit(sized, weights, budget, max_copies), max_copies)
@@ -81,7 +85,10 @@ def capped_shares(
 
 @dataclass
 class _Ingredient:
-    """What is known of one source. The tilt that meets its target lies in `low` to `high`."""
+    """What is known of one source. The tilt that meets its target lies in `low` to `high`.
+
+    Rates are rounded up as far as the priority `cutoff`, and for `spare` words of the next.
+    """
 
     source: Source
     source_size: int
@@ -90,6 +97,7 @@ class _Ingredient:
     low: float = 0.0
     high: float = 0.0
     cutoff: int = -1
+    spare: float = 0.0
 
     def start(self, max_copies: int) -> bool:
         """Bracket the tilt; return whether it is known already."""
@@ -139,8 +147,9 @@ def _fit(sized: DataFrame, weights: Weights, budget: float, max_copies: int) ->
     )
     recipe = [_Ingredient(source, sizes[source], targets[source]) for source in sources]
     _solve_tilts(histogram, [part for part in recipe if not part.start(max_copies)], max_copies)
-    cutoffs = dict(_cutoffs(_with_rates(sized, recipe, max_copies)).collect())
-    return [replace(part, cutoff=cutoffs.get(part.source, -1)) for part in recipe]
+    found = _cuts(_with_rates(sized, recipe, max_copies)).collect()
+    cuts = {row["source"]: row.asDict() for row in found}
+    return [replace(part, **cuts.get(part.source, {})) for part in recipe]
 
 
 def _solve_tilts(histogram: DataFrame, unsolved: list[_Ingredient], max_copies: int) -> None:
@@ -158,7 +167,8 @@ def _solve_tilts(histogram: DataFrame, unsolved: list[_Ingredient], max_copies:
 
 def _with_rates(sized: DataFrame, recipe: Sequence[_Ingredient], max_copies: int) -> DataFrame:
     """The rows of the recipe's sources, with their source's figures and their `rate`."""
-    fields = "struct<source: string, source_size: long, target: double, tilt: double, cutoff: long>"
+    fields = """struct<source: string, source_size: long, target: double, tilt: double,
+        cutoff: long, spare: double>"""
     parts = F.inline(constant_array([vars(part) for part in recipe], fields))
     table = sized.sparkSession.range(0, 1, 1, 1).select(parts).withColumnRenamed("source", "name")
     joined = sized.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name")))
@@ -174,23 +184,48 @@ def _priority() -> Column:
     return F.when(fraction > 0, level)
 
 
-def _cutoffs(rated: DataFrame) -> DataFrame:
-    """Per source, the last priority to round up so that its words come closest to the target."""
+def _cuts(rated: DataFrame) -> DataFrame:
+    """Per source, the `cutoff` and the `spare` words that bring it closest to its target."""
     levels = rated.groupBy("source", "target", _priority().alias("priority")).agg(
-        F.sum("size").alias("optional"), F.sum(F.col("size") * F.floor("rate")).alias("certain")
+        F.count("*").alias("rows"),
+        F.sum("size").alias("optional"),
+        F.sum(F.col("size") * F.floor("rate")).alias("certain"),
     )
+    priority, optional, target = map(F.col, ("priority", "optional", "target"))
     source = W.partitionBy("source")
-    added = F.sum("optional").over(source.orderBy(F.asc_nulls_last("priority")))
-    halfway = F.sum("certain").over(source) + added - F.col("optional") / 2
+    before = F.sum(optional).over(source.orderBy(priority.asc_nulls_last())) - optional
+    levels = levels.withColumn("lacking", target - F.sum("certain").over(source) - before)
+
+    divided = (F.col("rows") > 1) & (optional > CROWD_SHARE * target)
+    taken_whole = ~divided & (F.col("lacking") >= optional / 2)
+    cut = F.struct(
+        F.when(taken_whole, priority).otherwise(priority - 1).alias("cutoff"),
+        F.when(divided, F.col("lacking")).otherwise(0.0).alias("spare"),
+    )
     return (
-        levels.withColumn("wanted", halfway <= F.col("target"))
-        .where("wanted AND priority IS NOT NULL")
+        levels.where("lacking > 0 AND priority IS NOT NULL")
         .groupBy("source")
-        .agg(F.max("priority"))
+        .agg(F.max_by(cut, priority).alias("cut"))
+        .select("source", "cut.*")
     )
 
 
 def _with_copies(sized: DataFrame, recipe: Sequence[_Ingredient], max_copies: int) -> DataFrame:
-    rounded_up = F.when(_priority() <= F.col("cutoff"), 1).otherwise(0)
-    copies = (F.floor("rate") + rounded_up).cast("int")
-    return _with_rates(sized, recipe, max_copies).withColumn("copies", copies)
+    rated = _with_rates(sized, recipe, max_copies)
+    rounded = rated.withColumn("rounded_up", _priority() <= F.col("cutoff"))
+    if any(part.spare for part in recipe):
+        straddles = _priority().eqNullSafe(F.col("cutoff") + 1) & (F.col("spare") > 0)
+        rounded = rounded.where(~straddles).unionByName(_divided(rated.where(straddles)))
+    copies = F.floor("rate") + F.when(F.col("rounded_up"), 1).otherwise(0)
+    return rounded.withColumn("copies", copies.cast("int"))
+
+
+def _divided(crowds: DataFrame) -> DataFrame:
+    """Mark rows as `rounded_up` until their source's `spare` words are used.
+
+    Identical rows are interchangeable, and their `origin` lets them span many tasks.
+    """
+    order = ["draw", "size", "origin"]
+    queued = range_slices(crowds.withColumn("origin", F.spark_partition_id()), ["source", *order])
+    summed = running_sums(checkpointed(queued), ["source"], order, ["size"])
+    return summed.selectExpr(*crowds.columns, "size_so_far - size / 2 <= spare AS rounded_up")

@@ -62,6 +62,16 @@ def test_odd_rows_and_a_hot_source(spark):
     assert Counter(row.doc_id for row in mixed) == planned_ids(first)
 
 
+def test_repeats_of_one_row_are_divided_to_meet_the_target(spark, many_slices):
+    rows = [(1, "a b c d", None)] * 500 + [(2, "e f", "grown")] * 500
+    weights, expected = {None: 2, "grown": 3}, {1: 300, 2: 900}
+    for partitions in (1, 6):
+        plan = mixing_plan(documents(spark, rows, SOURCED, partitions), weights).collect()
+        assert len(plan) == len(rows) and planned_ids(plan) == expected
+    mixed = mix_sources(documents(spark, rows, SOURCED), weights).collect()
+    assert Counter(row.doc_id for row in mixed) == expected
+
+
 def test_a_source_without_weight_is_left_out_of_a_smaller_budget(spark):
     docs = documents(spark, [(n, "one two", "ab"[n % 2]) for n in range(200)], SOURCED)
     assert [row.source for row in mix_sources(docs, {"a": 1}, budget=0.1).collect()] == ["a"] * 20
