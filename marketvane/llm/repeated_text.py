@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from marketvane.llm.arrays import bytes_of
 from marketvane.llm.expressions import ROW, packed, unpacked, whole_text
+from marketvane.llm.sparse_joins import screen
 from marketvane.llm.suffix_arrays import SPAN_COLUMNS, Layout, Levels, joined_spans, merged
 from marketvane.operators.relational import look_up
-from marketvane.runtime import shuffle_partitions
+from marketvane.runtime import checkpointed, shuffle_partitions
 from marketvane.sources import filesystem
 from marketvane.sources.output import Output
 from marketvane.sources.tables import spread
@@ -41,6 +42,7 @@ MAX_CROWDED_ANCHORS = 1_000_000
 # A row is a compressed suffix array for a bucket, with the level it belongs to, or else a span.
 PARTS = "bucket int, level int, run binary, doc_key long, variant long, start long, end long"
 NEW, FOUND = 2**30, 2**30 + 1
+RUNS = "array<struct<start: long, end: long>>"
 
 
 def remove_repeats(docs: DataFrame, min_match: int = 100) -> DataFrame:
@@ -66,6 +68,20 @@ def repeated_spans(docs: DataFrame, min_match: int = 100) -> DataFrame:
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Add `removed`, the maximal runs (`start`, `end`) that `spans` cover, and the `kept` bytes.
 
+    Only the texts that may have a span are shuffled; a Bloom filter lets the others pass by.
+    """
+    keys = list(_keys())
+    listed = spans.groupBy(*keys).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    listed = checkpointed(listed)
+    touched, untouched = screen(packed(docs, **_keys()), listed, keys, listed.count())
+    whole = F.coalesce(F.col(ROW)["text"].cast("binary"), F.lit(b""))
+    intact = untouched.select(ROW, F.array().cast(RUNS).alias("removed"), whole.alias("kept"))
+    return unpacked(_with_cuts(touched, listed).union(intact), "removed", "kept")
+
+
+def _with_cuts(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Join packed rows to their spans, and cut those out.
+
     Texts cross the shuffle compressed, which makes them a third smaller than Spark's codec does.
     """
 
@@ -78,7 +94,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     def inflated(texts: pa.Array) -> pa.Array:
         return pa.array(_inflate(texts), pa.binary())
 
-    @F.arrow_udf("struct<removed: array<struct<start: long, end: long>>, kept: binary>")
+    @F.arrow_udf(f"struct<removed: {RUNS}, kept: binary>")
     def cut(texts: pa.Array, listed: pa.Array) -> pa.Array:
         owner, (starts, ends) = listed.value_parent_indices(), listed.flatten().flatten()
         runs = joined_spans(np.column_stack([owner, starts, ends]))
@@ -91,14 +107,13 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         columns = [pa.ListArray.from_arrays(firsts, pairs), pa.array(kept, pa.binary())]
         return pa.StructArray.from_arrays(columns, ["removed", "kept"])
 
-    listed = spans.groupBy(*_keys()).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    rows = packed(docs, data=deflated(F.col("text").cast("binary")), **_keys())
+    rows = rows.withColumn("data", deflated(F.col(ROW)["text"].cast("binary")))
     light = rows.withColumn(ROW, F.col(ROW).withField("text", F.lit(None).cast("string")))
     restored = look_up(light, listed, list(_keys())).select(
         F.col(ROW).withField("text", inflated("data").cast("string")).alias(ROW),
         cut("data", "spans").alias("cut"),
     )
-    return unpacked(restored.select(ROW, "cut.*"), "removed", "kept")
+    return restored.select(ROW, "cut.*")
 
 
 class RepeatIndex:
