@@ -38,6 +38,8 @@ COMPRESSION_LEVEL = 5
 # Which anchors are crowded is estimated, as a range partitioner would. It affects balance only.
 PROBED_TEXTS, PROBED_ENTRIES = 1 / 16, 1 / 32
 MAX_CROWDED_ANCHORS = 1_000_000
+# The bitmap of a batch's anchors has 16 bits for each, in at most so many words (32 MB).
+ANCHORS_PER_WORD, MAX_BITMAP_WORDS = 4, 2**22
 
 # A row is a compressed suffix array for a bucket, with the level it belongs to, or else a span.
 PARTS = "bucket int, level int, run binary, doc_key long, variant long, start long, end long"
@@ -135,6 +137,9 @@ class RepeatIndex:
 
         The spans of all batches together cover what `repeated_spans` finds in all documents. So
         they also name earlier batches' documents if this one holds smaller ids.
+
+        All levels are read, but only those that merge with the batch are shuffled whole. The
+        others send just the suffixes whose anchors may occur in the batch.
         """
         manifest = self._manifest()
         number, sizes = manifest["batch"] + 1, dict(manifest["levels"])
@@ -147,7 +152,11 @@ class RepeatIndex:
         while sizes and sizes[max(sizes)] <= 2 * size:
             absorbed.add(max(sizes))
             size += sizes.pop(max(sizes))
-        parts = plan.scan(plan.deal(texts).union(plan.deal(stored)), number, frozenset(absorbed))
+        merging = F.col("level").isin(*absorbed)
+        runs = plan.deal(texts).union(plan.deal(stored.where(merging)))
+        if sizes:
+            runs = runs.union(plan.deal(stored.where(~merging), only=plan.anchors_of(texts)))
+        parts = plan.scan(runs, number, frozenset(absorbed))
         written = self.output.table(f"batch-{number}", parts)
         manifest |= {
             "batch": number,
@@ -228,13 +237,38 @@ class _Plan:
         buckets = tasks * max(1, math.ceil((new_bytes + stored_bytes) / BUCKET_BYTES / tasks))
         return cls(layout, buckets, spark.sparkContext.broadcast(crowded), new_bytes)
 
-    def deal(self, rows: DataFrame) -> DataFrame:
-        """Turn texts, or stored levels, into a sorted run for each bucket."""
+    def anchors_of(self, texts: DataFrame) -> Broadcast:
+        """A bitmap of bounded size in which the bit of every anchor in `texts` is set."""
+        entries = self.new_bytes // self.layout.fields.itemsize
+        words = min(1 + entries // ANCHORS_PER_WORD, MAX_BITMAP_WORDS)
+
+        def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, found in _entries(self.layout, batches):
+                for part in self._spread_crowds(found):
+                    yield pa.record_batch([*self._word_and_bit(part, words)], ["word", "bit"])
+
+        marks = texts.mapInArrow(bits, "word long, bit long")
+        word, set_bits = marks.groupBy("word").agg(F.bit_or("bit")).toArrow().columns
+        bitmap = np.zeros(words, np.int64)
+        bitmap[word.to_numpy()] = set_bits.to_numpy()
+        return texts.sparkSession.sparkContext.broadcast(bitmap)
+
+    def deal(self, rows: DataFrame, only: Broadcast | None = None) -> DataFrame:
+        """Turn texts, or stored levels, into a sorted run for each bucket.
+
+        Given a bitmap from `anchors_of`, `only` the entries whose bits it has set are dealt.
+        """
+
+        def wanted(entries: np.ndarray) -> np.ndarray:
+            if only is None:
+                return entries
+            word, bit = self._word_and_bit(entries, len(only.value))
+            return entries[(only.value[word] & bit) != 0]
 
         def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for level, stream in groupby(_entries(self.layout, batches), lambda pair: pair[0]):
                 dealt = (part for _, entries in stream for part in self._spread_crowds(entries))
-                for array in _sorted_batches(dealt, SORT_BYTES):
+                for array in _sorted_batches(map(wanted, dealt), SORT_BYTES):
                     array, copies = self.layout.without_copies(array)
                     yield from self._runs(array, level)
                     if level == NEW and len(copies):
@@ -283,6 +317,10 @@ class _Plan:
             entries = entries[~crowded]
         yield entries
 
+    def _word_and_bit(self, entries: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+        place = (self.layout.route(entries) % np.uint64(64 * words)).view(np.int64)
+        return place >> 6, 1 << (place & 63)
+
     def _runs(self, array: np.ndarray, level: int) -> Iterator[pa.RecordBatch]:
         bucket = (self.layout.route(array) % np.uint64(self.buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")

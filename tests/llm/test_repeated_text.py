@@ -98,6 +98,25 @@ def test_crowded_anchors_are_spread_without_changing_the_result(spark, monkeypat
     assert outcome(remove_repeats(docs)) == multiset(brute_force(rows, 100))
 
 
+def test_a_small_batch_draws_few_suffixes_from_a_large_level(spark, tmp_path):
+    old = [(n, prose(n, 200)) for n in range(300)]
+    new = [(-1, f"{prose(500, 99)} {old[7][1]}"), (300, f"{old[8][1][:150]} {prose(501, 99)}")]
+    index = RepeatIndex(spark, str(tmp_path))
+    spans = index.add(documents(spark, old)).union(index.add(documents(spark, new)))
+    assert list(index.levels()) == [1, 2]
+    cut = cut_spans(documents(spark, old + new), spans)
+    assert outcome(cut) == multiset(brute_force(old + new, 100))
+
+    texts = repeated_text._keyed(documents(spark, new))
+    plan = repeated_text._Plan.fitting(Layout(100), texts)
+    level = spark.read.parquet(f"{tmp_path}/batch-1").where("run IS NOT NULL")
+    whole, drawn = (
+        plan.deal(level, only).selectExpr("sum(length(run))").first()[0]
+        for only in (None, plan.anchors_of(texts))
+    )
+    assert drawn < whole / 8
+
+
 def test_an_index_fed_in_batches_merges_levels_and_finds_the_same(spark, tmp_path):
     rows = [(n, f"{prose(n, 40)} {prose(1000 + n % 7, 40)}") for n in range(50)]
     spans, level_counts = None, []
