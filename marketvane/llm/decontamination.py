@@ -101,7 +101,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Column:
     corpus = texts.withColumn("weight", F.lit(1 / max(passages, 1)))
     found = [F.array().cast(LEAKS)]
     for part in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)
+        chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(parts)) == part)
         table = chosen.distinct().toArrow().sort_by([(name, "ascending") for name in items.columns])
         pieces = _Pieces.of(table, rules.min_words)
         if len(pieces.item_id):
@@ -109,7 +109,22 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Column:
             targets = chosen.select("text", F.lit(BLOCK_WORDS / len(words)).alias("weight"))
             space = fit_space(targets, corpus, idf, np.unique(slots_of(words)), rules.rank)
             found.append(_search(docs, space, pieces, rules))
-    return F.sort_array(F.concat(*found))
+    return _best_of_each_item(F.concat(*found))
+
+
+def _best_of_each_item(leaks: Column) -> Column:
+    """One leak per `item_id`, in order. Texts that share an id may lie in different parts."""
+
+    def ranked(leak: Column) -> Column:
+        best_first = -leak["common_share"], ~leak["has_answer"]
+        return F.struct(leak["item_id"], *best_first, leak.alias("leak"))
+
+    def add_if_new(kept: Column, leak: Column) -> Column:
+        known = F.get(kept, F.size(kept) - 1)["item_id"] == leak["item_id"]
+        return F.when(known, kept).otherwise(F.array_append(kept, leak))
+
+    ordered = F.sort_array(F.transform(leaks, ranked))["leak"]
+    return F.aggregate(ordered, F.array().cast(LEAKS), add_if_new)
 
 
 @dataclass(frozen=True)

@@ -73,6 +73,23 @@ def test_odd_rows_answers_and_long_items(spark, monkeypatch, part_bytes):
     assert multiset(listed) == multiset(cases)
 
 
+def test_items_that_share_an_id_are_spread_over_parts_and_reported_once(spark, monkeypatch):
+    part_sizes, pieces_of = [], decontamination._Pieces.of
+
+    def noting_size(items, min_words):
+        part_sizes.append(len(items))
+        return pieces_of(items, min_words)
+
+    monkeypatch.setattr(decontamination._Pieces, "of", noting_size)
+    monkeypatch.setattr(decontamination, "PART_BYTES", 4000)
+    texts = [prose(n, 30) for n in range(30)]
+    docs = documents(spark, [(1, " ".join([edited(texts[0], 9), *texts[1:]])), (2, prose(99, 80))])
+    benchmark = documents(spark, [(7, text, None) for text in texts], ITEMS)
+    found = find_leaks(docs, benchmark).select("doc_id", "leaks.item_id", "leaks.common_share")
+    assert sorted(map(tuple, found.collect())) == [(1, [7], [1.0]), (2, [], [])]
+    assert sum(part_sizes) == len(texts) > max(part_sizes)
+
+
 def test_without_items_every_row_stays(spark):
     docs = documents(spark, [(1, "a"), (2, None)])
     assert multiset(drop_leaks(docs, documents(spark, [], ITEMS))) == multiset(docs)
