@@ -1,8 +1,11 @@
 """Linking a crowd of near copies without comparing its pairs.
 
 Jaccard distance is a metric. So all texts within half the allowed distance of one set of shingles
-are linked to each other. With the crowd's consensus as that set, most of a crowd forms such a
-core, at the cost of one comparison per text. A poor consensus only makes the core smaller.
+are linked to each other. With the crowd's consensus as that set, most of a tight crowd forms such
+a core, at the cost of one comparison per text. A poor consensus only makes the core smaller.
+
+Where classes are wanted but links need no counting, the radius doubles: all texts that are linked
+to one of the crowd's own texts are in its class, however far they are from each other.
 """
 
 import numpy as np
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketvane.llm.minhash import Similarity, shingle_sets
+from marketvane.llm.sparse_joins import sparse_join
 from marketvane.runtime import checkpointed
 
 VOTERS = 9
@@ -21,28 +25,55 @@ def crowd_cores(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     `members` has a row per `node`, with its `text`, its number of `copies` and its `crowd`.
     """
+    members = checkpointed(members)
+    measured = _overlaps(members, _consensus(members, similarity), similarity)
+    return _rooted(measured.where(F.col("overlap") >= (1 + similarity.threshold) / 2))
+
+
+def crowd_stars(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Like `crowd_cores`, for all texts that are linked to the most typical one of their crowd.
+
+    They are connected through it, so here `links` counts rows of the same class, linked or not.
+    """
+    members = checkpointed(members)
+    measured = _overlaps(members, _consensus(members, similarity), similarity)
+    typical = F.max_by("node", F.struct("overlap", "node")).alias("node")
+    hubs = sparse_join(members, measured.groupBy("crowd").agg(typical).select("node"), ["node"])
+    around = _overlaps(members, _consensus(hubs, similarity), similarity)
+    return _rooted(around.where(F.col("overlap") >= similarity.threshold))
+
 
-    def consensus(voters: pa.Table) -> pa.Table:
+def _consensus(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per `crowd`, the shingles `agreed` on by most of its first `VOTERS` texts."""
+
+    def vote(voters: pa.Table) -> pa.Table:
         sets = shingle_sets(voters["text"].combine_chunks(), similarity.shingle_words)
         prints, votes = np.unique(np.concatenate(list(sets)), return_counts=True)
         agreed = prints[2 * votes > len(voters)].tobytes()
         return pa.table({"crowd": voters["crowd"][:1], "agreed": [agreed]})
 
-    @F.arrow_udf("boolean")
-    def is_central(texts: pa.Array, centres: pa.Array) -> pa.Array:
+    turn = F.row_number().over(Window.partitionBy("crowd").orderBy("node"))
+    voters = members.withColumn("turn", turn).where(F.col("turn") <= VOTERS)
+    return checkpointed(voters.groupBy("crowd").applyInArrow(vote, "crowd long, agreed binary"))
+
+
+def _overlaps(members: DataFrame, centres: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each text's `overlap`, its exact similarity to the shingles agreed on by its crowd."""
+
+    @F.arrow_udf("double")
+    def overlap(texts: pa.Array, centres: pa.Array) -> pa.Array:
         overlaps = []
         for own, centre in zip(shingle_sets(texts, similarity.shingle_words), centres):
             agreed = np.frombuffer(centre.as_py(), np.uint64)
             shared = len(np.intersect1d(own, agreed, assume_unique=True))
             overlaps.append(shared / (len(own) + len(agreed) - shared))
-        return pa.array(np.array(overlaps) >= (1 + similarity.threshold) / 2)
+        return pa.array(overlaps, pa.float64())
 
-    members = checkpointed(members)
-    turn = F.row_number().over(Window.partitionBy("crowd").orderBy("node"))
-    voters = members.withColumn("turn", turn).where(F.col("turn") <= VOTERS)
-    centres = voters.groupBy("crowd").applyInArrow(consensus, "crowd long, agreed binary")
-    judged = members.join(checkpointed(centres), "crowd").where(is_central("text", "agreed"))
-    core = checkpointed(judged.select("crowd", "node", "copies"))
+    return members.join(centres, "crowd").withColumn("overlap", overlap("text", "agreed"))
+
+
+def _rooted(chosen: DataFrame) -> DataFrame:
+    core = checkpointed(chosen.select("crowd", "node", "copies"))
     totals = core.groupBy("crowd").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
     with_totals = core.join(checkpointed(totals), "crowd")
     return checkpointed(with_totals.selectExpr("node", "root", "total - copies AS links"))

@@ -9,11 +9,11 @@
 
 Pairs never become rows. A tile reports each text's number of links and a spanning forest, from
 which the classes follow. The core of a crowd of near copies is known to be linked (see `crowds`)
-and is never compared with itself. Comparisons with a crowd's fringe remain, as exact link counts
-demand, and are spread over all tasks.
+and is never compared with itself. Comparisons with a crowd's fringe remain, and are spread over
+all tasks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from marketvane.llm.arrays import (
     whole_groups,
 )
 from marketvane.llm.components import connected_components
-from marketvane.llm.crowds import crowd_cores
+from marketvane.llm.crowds import crowd_cores, crowd_stars
 from marketvane.llm.expressions import packed, unpacked, whole_text
 from marketvane.llm.minhash import Similarity, promising
 from marketvane.llm.sparse_joins import sparse_join
@@ -54,7 +54,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     null, empty and blank texts are all linked. Repeated rows stay and are linked to each other.
     Rows without an id take part; a class that has only such rows has a null id.
     """
-    related = _related_texts(docs, similarity)
+    related = _related_texts(docs, similarity, crowd_cores)
     rows = sparse_join(packed(docs, **_identity()), related, ["digest"], "left")
     classes = {
         "class_id": F.coalesce("class_id", "id"),
@@ -64,8 +64,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each of the `near_duplicate_classes`: one with its least `doc_id`."""
-    related = checkpointed(_related_texts(docs, similarity))
+    """Exactly one row of each of the `near_duplicate_classes`: one with its least `doc_id`.
+
+    No links are counted, so the near copies of one text are not compared with each other.
+    """
+    related = checkpointed(_related_texts(docs, similarity, crowd_stars).drop("n_links"))
     rows = packed(docs, **_identity())
     leaders = related.where("leads").select("digest", F.col("class_id").alias("first_id"))
     unrelated = sparse_join(rows, related.select("digest"), ["digest"], "anti")
@@ -84,7 +87,9 @@ def _first_rows(rows: DataFrame, texts: DataFrame, key: str) -> DataFrame:
     return found.drop("original").dropDuplicates([key])
 
 
-def _related_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _related_texts(
+    docs: DataFrame, similarity: Similarity, cores_of: Callable[[DataFrame, Similarity], DataFrame]
+) -> DataFrame:
     """For each text with a copy or a link: `digest`, `class_id`, `n_links` and if it `leads`."""
 
     @F.arrow_udf("binary")
@@ -109,7 +114,7 @@ def _related_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = checkpointed(members.groupBy("node").agg(F.min("crowd").alias("crowd")))
     cores = small_table(docs.sparkSession, [], LINKS)
     if not (crowded := nodes.where("crowd IS NOT NULL")).isEmpty():
-        cores = crowd_cores(with_texts(crowded), similarity)
+        cores = cores_of(with_texts(crowded), similarity)
     signed = nodes.join(cores, "node", "left").join(texts, "node").select("node", "root", "hashes")
     candidates = checkpointed(_prune(_tiles(members, checkpointed(signed)), similarity))
     links = checkpointed(_verify(with_texts(candidates), similarity)).union(cores)

@@ -71,20 +71,44 @@ def test_a_crowd_cut_into_tiles_loses_no_link_even_without_broadcasts(spark, mon
     assert multiset(found) == multiset(brute_force(rows))
 
 
-def test_a_tight_crowd_is_linked_without_any_tile(spark, monkeypatch):
-    tiled, prune = [], jaccard_join._prune
+@pytest.fixture
+def tiled(monkeypatch):
+    """How many rows each join of the test put into tiles."""
+    counts, prune = [], jaccard_join._prune
 
     def counting(tiles, similarity):
-        tiled.append(tiles.count())
+        counts.append(tiles.count())
         return prune(tiles, similarity)
 
     monkeypatch.setattr(jaccard_join, "_prune", counting)
+    return counts
+
+
+def test_a_tight_crowd_is_linked_without_any_tile(spark, tiled):
     base = prose(1, 200)
     rows = [(n, edited(base, 200, f"e{n}-", n % 200)) for n in range(5000)]
     found = near_duplicate_classes(documents(spark, rows)).groupBy("class_id", "n_links").count()
     assert found.collect() == [(0, 4999, 5000)] and tiled == [0]
 
 
+def test_copies_that_resemble_only_their_original_are_dropped_without_any_tile(spark, tiled):
+    base = prose(1, 200)
+    rows = [(n, edited(base, 67, f"e{n}-", n % 60)) for n in range(2000)] + [(2000, base)]
+    assert brute_force([rows[10], rows[30]]) == [(10, 10, 0), (30, 30, 0)]
+    assert drop_near_duplicates(documents(spark, rows)).collect() == rows[:1] and tiled == [0]
+
+
+def test_a_crowd_keeps_the_members_that_nothing_links(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 32)
+    monkeypatch.setattr(jaccard_join, "CROWD_TEXTS", 20)
+    base = prose(1, 120)
+    rows = [(n, edited(base, 25 + n % 70, f"e{n}-", n % 40)) for n in range(200)]
+    rows += [(200 + n, f"{text} and more") for n, text in rows[::7]]
+    classes = {class_id for _, class_id, _ in brute_force(rows)}
+    kept = [row.doc_id for row in drop_near_duplicates(documents(spark, rows)).collect()]
+    assert 1 < len(classes) < 200 and sorted(kept) == sorted(classes)
+
+
 def test_verifying_in_portions_gives_the_same(monkeypatch):
     texts = pa.array([edited(prose(1, 400), every) for every in (20, 70, 90, 400)])
     left, right = np.triu_indices(4, 1)
