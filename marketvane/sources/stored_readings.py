@@ -1,7 +1,8 @@
 """The stored tables of dated market rows that refresh jobs and streams keep.
 
 They are partitioned by a hash of the market and by year, so that an update opens only the files
-of the markets and years it concerns.
+of the markets and years it concerns. Each file is sorted by market, so Parquet's statistics then
+skip the markets that merely share a partition with those.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +33,13 @@ def since(starts: DataFrame) -> Narrowing:
     """For `UpsertTable.read`: keep the rows of each key in `starts` from its `start` date on."""
     starts = broadcast_if_small(starts)
     keys = [name for name in starts.columns if name != "start"]
-    years = starts.groupBy(F.expr(PARTITIONS["bucket"])).agg(F.year(F.min("start"))).collect()
-    touched = " OR ".join(f"bucket = {bucket} AND year >= {year}" for bucket, year in years)
+    bounds = starts.groupBy(F.expr(PARTITIONS["bucket"])).agg(
+        F.year(F.min("start")), F.min("market_id"), F.max("market_id")
+    )
+    touched = " OR ".join(
+        f"bucket = {bucket} AND year >= {year} AND market_id >= {low}L AND market_id <= {high}L"
+        for bucket, year, low, high in bounds.collect()
+    )
 
     def narrow(rows: DataFrame) -> DataFrame:
         joined = rows.where(touched or "false").join(starts, keys)

@@ -10,6 +10,7 @@ from marketvane.operators import ordering, quality, scenarios
 from marketvane.operators.feature_table import feature_table
 from marketvane.operators.relational import broadcast_if_small, look_up
 from marketvane.plans import baselines, datasets, indicators, inputs, panels, predictions, profiles
+from marketvane.sources.stored_readings import readings_table, since
 from marketvane.sources.tables import small_table
 
 
@@ -61,6 +62,18 @@ def test_filters_reach_the_scan(spark, small_dir, plan, job, pushed):
     assert pushed in plan(job(spark, small_dir))
 
 
+def test_a_store_read_for_two_markets_pushes_their_ids_into_the_scan(spark, tmp_path, plan):
+    day = "DATE '2020-03-02'"
+    table = readings_table(spark, str(tmp_path))
+    values = ("id", "'gold'", day, "1D", "TIMESTAMP_NTZ '2020-03-02'", "id")
+    table.upsert(spark.range(200).selectExpr(*values).toDF(*table.schema.names))
+    starts = spark.range(77, 79).selectExpr("id AS market_id", f"{day} AS start")
+    rows = table.read(only=since(starts))
+    assert sorted(row.market_id for row in rows.collect()) == [77, 78]
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket", plan(rows))
+    assert "And(GreaterThanOrEqual(market_id,77),LessThanOrEqual(market_id,77))" in plan(rows)
+
+
 WIDE_PLANS = {
     "feature_table": lambda spark, folder: feature_table(inputs.all_lines(spark, folder)),
     "imputation": datasets.mean_impute,
