@@ -74,8 +74,8 @@ class Trees:
             row = np.tile(np.arange(count), len(group))
             node = self.roots[first : group.stop].repeat(count)
             for _ in range(depth):
-                right = scaled.take(start.take(node) + row) > self.threshold.take(node)
-                node = children.take(2 * node + right)
+                right = gather(scaled, gather(start, node) + row) > gather(self.threshold, node)
+                node = gather(children, 2 * node + right)
             yield group, row, node
 
 
@@ -127,6 +127,11 @@ def in_loads(forests: Iterable[tuple[Key, Forest]]) -> Iterator[dict[Key, Forest
         yield load
 
 
+def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The flat `values` at `places` that are known to be in range; checking doubles the time."""
+    return values.take(places, mode="wrap")
+
+
 def as_matrix(arrays: pa.Array, width: int) -> np.ndarray:
     """A batch of feature arrays as a matrix with one row per feature and NaN for null."""
     values = arrays.flatten().to_numpy(zero_copy_only=False)
