@@ -16,11 +16,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from marketvane.llm.expressions import constant_array, packed, unpacked, whole_text
-from marketvane.operators.ordering import range_slices, running_sums
+from marketvane.operators.ordering import SLICE, range_slices, running_sums
 from marketvane.runtime import checkpointed
 
 Source = str | None
@@ -30,7 +29,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 MAX_SOURCES = 100_000
 MAX_NEWTON_STEPS = 100
 RATE_TOLERANCE = 1e-6
-PRIORITY_LEVELS = 2**16
+PRIORITY_LEVELS, LEVELS_PER_SLICE = 2**16, 2**8
 # Rows of one priority are rounded alike unless they hold more than this share of their target.
 CROWD_SHARE = 1e-3
 # The exponential of this is infinite in doubles, and that of its negative is zero.
@@ -192,9 +191,10 @@ def _cuts(rated: DataFrame) -> DataFrame:
         F.sum(F.col("size") * F.floor("rate")).alias("certain"),
     )
     priority, optional, target = map(F.col, ("priority", "optional", "target"))
-    source = W.partitionBy("source")
-    before = F.sum(optional).over(source.orderBy(priority.asc_nulls_last())) - optional
-    levels = levels.withColumn("lacking", target - F.sum("certain").over(source) - before)
+    turn = F.coalesce(priority, F.lit(PRIORITY_LEVELS + 1))
+    sliced = checkpointed(levels).withColumn(SLICE, F.floor(turn / LEVELS_PER_SLICE))
+    lacking = F.expr("target - certain_total - (optional_so_far - optional)")
+    summed = running_sums(sliced, ["source"], [turn], ["optional", "certain"])
 
     divided = (F.col("rows") > 1) & (optional > CROWD_SHARE * target)
     taken_whole = ~divided & (F.col("lacking") >= optional / 2)
@@ -203,7 +203,8 @@ def _cuts(rated: DataFrame) -> DataFrame:
         F.when(divided, F.col("lacking")).otherwise(0.0).alias("spare"),
     )
     return (
-        levels.where("lacking > 0 AND priority IS NOT NULL")
+        summed.withColumn("lacking", lacking)
+        .where("lacking > 0 AND priority IS NOT NULL")
         .groupBy("source")
         .agg(F.max_by(cut, priority).alias("cut"))
         .select("source", "cut.*")
