@@ -1,8 +1,9 @@
 """Finding benchmark items, verbatim or paraphrased, in a training corpus.
 
 Every passage of every document is placed in a latent semantic space and compared by cosine with
-the benchmark's passages. The neighbourhood of each candidate is then checked word by word: by its
-longest common subsequence with the item and, for looser paraphrases, by the item's answer.
+the benchmark's passages. A short quote of common words can have any cosine, so every run of words
+is also looked up among the benchmark's. The neighbourhood of each candidate is then checked word by
+word: by its longest common subsequence with the item and, for looser paraphrases, by the answer.
 
 The benchmark goes to the executors in parts of bounded size. The corpus is never shuffled: it is
 read once for its word frequencies, and for each part once to fit the space and once to search it.
@@ -28,6 +29,7 @@ from marketvane.llm.latent_space import (
     passage_frequencies,
     slots_of,
 )
+from marketvane.llm.run_index import RunIndex
 from marketvane.llm.words import split_at_punctuation
 from marketvane.sources.tables import spread
 
@@ -47,11 +49,11 @@ LEAKS = "array<struct<item_id: long, start: long, common_share: double, has_answ
 class LeakRules:
     """What counts as a leak, and how candidates are retrieved.
 
-    A candidate's cosine is `min_cosine` times that expected of a verbatim copy, or more. It is a
-    leak if it has `min_run` of the item's words in a row. Otherwise it must hold `min_coverage` of
-    the item's words, weighted by rarity, and `min_common` of them in order, or only
-    `min_common_with_answer` if the answer is near. Items under `min_words` identify nothing and
-    are ignored.
+    A text with `min_run` of an item's words in a row is always a leak, whatever its cosine. Any
+    other candidate's cosine is `min_cosine` times that expected of a verbatim copy, or more. It
+    must hold `min_coverage` of the item's words, weighted by rarity, and `min_common` of them in
+    order, or only `min_common_with_answer` if the answer is near. Items under `min_words` identify
+    nothing and are ignored.
 
     The space has `rank` dimensions. It is fitted to all passages of the benchmark and of the
     corpus, with about equal weight on the two.
@@ -157,14 +159,16 @@ class _Pieces:
 def _search(docs: DataFrame, space: LatentSpace, pieces: _Pieces, rules: LeakRules) -> Column:
     """The leaks of `pieces` in each text."""
     probes = _probes(space, pieces, rules.min_cosine)
-    shipped = docs.sparkSession.sparkContext.broadcast((vars(space), vars(pieces), probes))
+    runs = RunIndex.of(pieces.words, rules.min_run)
+    shipped = docs.sparkSession.sparkContext.broadcast(
+        (vars(space), vars(pieces), probes, vars(runs))
+    )
 
     @F.arrow_udf(LEAKS)
     def leaks(texts: pa.Array) -> pa.Array:
-        space, pieces, probes = shipped.value
-        space, pieces = LatentSpace(**space), _Pieces(**pieces)
-        parts = text_slices(texts)
-        return pa.concat_arrays([_leaks_in(texts[p], space, pieces, probes, rules) for p in parts])
+        space, pieces, probes, runs = shipped.value
+        sought = LatentSpace(**space), _Pieces(**pieces), probes, RunIndex(**runs)
+        return pa.concat_arrays([_leaks_in(texts[p], *sought, rules) for p in text_slices(texts)])
 
     return leaks(whole_text())
 
@@ -184,11 +188,18 @@ def _probes(space: LatentSpace, pieces: _Pieces, min_cosine: float) -> np.ndarra
 
 
 def _leaks_in(
-    texts: pa.Array, space: LatentSpace, pieces: _Pieces, probes: np.ndarray, rules: LeakRules
+    texts: pa.Array,
+    space: LatentSpace,
+    pieces: _Pieces,
+    probes: np.ndarray,
+    runs: RunIndex,
+    rules: LeakRules,
 ) -> pa.Array:
     found = [[np.empty(0, kind) for kind in (int, int, int, float, bool)]]
     for passages in Passages.of(texts).portions(1 + SCORES_AT_ONCE // sum(probes.shape)):
-        close = np.flatnonzero(space.embed(passages) @ probes.T >= 1)
+        candidates = space.embed(passages) @ probes.T >= 1
+        candidates[_quotes(passages, runs)] = True
+        close = np.flatnonzero(candidates)
         for first in range(0, len(close), CHECKS_AT_ONCE):
             passage, piece = np.divmod(close[first : first + CHECKS_AT_ONCE], len(probes))
             found.append(_confirmed(passages, passage, pieces, piece, space.idf, rules))
@@ -201,6 +212,18 @@ def _leaks_in(
     return pa.ListArray.from_arrays(np.searchsorted(text[best], np.arange(len(texts) + 1)), leaks)
 
 
+def _quotes(passages: Passages, runs: RunIndex) -> tuple[np.ndarray, np.ndarray]:
+    """For each run that starts in one of `passages`: the last such passage, and the run's piece."""
+    text_end = passages.bounds[passages.text + 1]
+    is_last = passages.start + PASSAGE_WORDS >= text_end
+    own_end = np.where(is_last, text_end, passages.start + BLOCK_WORDS)
+    place, piece = runs.find(passages.prints[passages.start[0] : own_end[-1] + runs.length - 1])
+    place += passages.start[0]
+    passage = np.searchsorted(passages.start, place, "right") - 1
+    in_one_text = place + runs.length <= text_end[passage]
+    return passage[in_one_text], piece[in_one_text]
+
+
 def _confirmed(
     passages: Passages,
     passage: np.ndarray,

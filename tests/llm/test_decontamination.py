@@ -1,6 +1,7 @@
 """Planted leaks are found, clean texts are not, and the parts agree with plain versions."""
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -131,3 +132,24 @@ def test_bit_parallel_subsequences_match_the_table_method(text, item):
         table[i + 1, j + 1] = max(matched, table[i, j + 1], table[i + 1, j])
     matches = [sum(1 << place for place, b in enumerate(item) if a == b) for a in text]
     assert common_subsequence_lengths(np.array([matches], np.uint64)) == [table[-1, -1]]
+
+
+def test_every_short_excerpt_of_the_sample_benchmark_is_found(spark):
+    folder = sample_dir("sf0.1")
+
+    def words_of(text):
+        return re.findall(r"[^\W_]+", text)
+
+    hosts = [words_of(text)[:90] for (text,) in stored(folder, "documents", "text")]
+    rows = []
+    for item_id, text in stored(folder, "benchmark", "item_id", "text"):
+        words = words_of(text)
+        for length in range(13, 21):
+            for first in range(len(words) - length + 1):
+                host, at = hosts[len(rows) % len(hosts)], len(rows) % 91
+                quoting = [*host[:at], *words[first : first + length], *host[at:]]
+                rows.append((item_id, length, " ".join(quoting)))
+    docs = documents(spark, rows, "quoted long, length int, text string")
+    found = find_leaks(docs, jobs.read(spark, folder, "benchmark"))
+    recalled = found.where(F.array_contains("leaks.item_id", F.col("quoted")))
+    assert dict(recalled.groupBy("length").count().collect()) == Counter(row[1] for row in rows)
