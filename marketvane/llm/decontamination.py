@@ -67,13 +67,17 @@ class LeakRules:
     min_words: int = 8
     rank: int = 160
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.min_run <= PIECE_WORDS:
+            raise ValueError(f"min_run must be from 1 to {PIECE_WORDS}, the length of a piece")
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Add `leaks`: one struct for each benchmark item found in a row's text, by `item_id`.
 
     It gives the word at which the passage that retrieved it `start`s, the `common_share` of the
     item's words that occur there in order, and whether it `has_answer`. Items of more than
-    `PIECE_WORDS` words are searched piece by piece, and the best piece is reported.
+    `PIECE_WORDS` words are searched in overlapping pieces, and the best piece is reported.
 
     `benchmark` has `item_id`, `text` and optionally `answer`; without one, an item's last words
     serve. Case and punctuation are ignored. Null and empty texts hold and cause no leaks, items
@@ -105,7 +109,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Column:
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(parts)) == part)
         table = chosen.distinct().toArrow().sort_by([(name, "ascending") for name in items.columns])
-        pieces = _Pieces.of(table, rules.min_words)
+        pieces = _Pieces.of(table, rules)
         if len(pieces.item_id):
             words = pieces.words[pieces.words != 0]
             targets = chosen.select("text", F.lit(BLOCK_WORDS / len(words)).alias("weight"))
@@ -138,14 +142,19 @@ class _Pieces:
     answer: np.ndarray
 
     @classmethod
-    def of(cls, items: pa.Table, min_words: int) -> "_Pieces":
-        """Cut each item of `min_words` or more into even pieces of at most `PIECE_WORDS`."""
+    def of(cls, items: pa.Table, rules: LeakRules) -> "_Pieces":
+        """Cut each item of `min_words` or more into even pieces of at most `PIECE_WORDS`.
+
+        Neighbours overlap, so that any `min_run` words in a row lie within one piece.
+        """
         text, given = (split_at_punctuation(items[c].combine_chunks()) for c in ("text", "answer"))
-        counts = -(-text.counts // PIECE_WORDS) * (text.counts >= min_words)
+        overlap = rules.min_run - 1
+        runs = text.counts - overlap
+        counts = np.maximum(-(-runs // (PIECE_WORDS - overlap)), text.counts > 0)
+        counts *= text.counts >= rules.min_words
         item, number = np.repeat(np.arange(len(items)), counts), ranges(0, counts)
-        start, stop = (
-            text.bounds[item] + text.counts[item] * n // counts[item] for n in (number, number + 1)
-        )
+        start = text.bounds[item] + runs[item] * number // counts[item]
+        stop = text.bounds[item] + runs[item] * (number + 1) // counts[item] + overlap
         prints = text.fingerprints()
         ending = _stretches(prints, np.maximum(start, stop - ENDING_WORDS), stop, ANSWER_WORDS)
         answer = _stretches(given.fingerprints(), *given.bounds[[item, item + 1]], ANSWER_WORDS)

@@ -11,7 +11,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marketvane.llm import decontamination, jobs
-from marketvane.llm.decontamination import common_subsequence_lengths, drop_leaks, find_leaks
+from marketvane.llm.decontamination import (
+    LeakRules,
+    common_subsequence_lengths,
+    drop_leaks,
+    find_leaks,
+)
 from marketvane.llm.latent_space import SLOTS, Passages, fit_space, passage_frequencies
 from tests.llm.support import documents, edited, multiset, prose, stored
 from tests.support import sample_dir
@@ -153,3 +158,21 @@ def test_every_short_excerpt_of_the_sample_benchmark_is_found(spark):
     found = find_leaks(docs, jobs.read(spark, folder, "benchmark"))
     recalled = found.where(F.array_contains("leaks.item_id", F.col("quoted")))
     assert dict(recalled.groupBy("length").count().collect()) == Counter(row[1] for row in rows)
+
+
+@pytest.mark.parametrize("min_run", [13, 20])
+def test_a_quote_is_found_wherever_a_long_item_is_cut(spark, min_run):
+    items = {size: prose(size, size).split() for size in (64, 65, 100, 116, 117, 300)}
+    rows = [
+        (size, hidden(1000 + first, " ".join(words[first : first + min_run])))
+        for size, words in items.items()
+        for first in range(size - min_run + 1)
+    ]
+    benchmark = documents(spark, [(n, " ".join(words), None) for n, words in items.items()], ITEMS)
+    found = find_leaks(documents(spark, rows), benchmark, LeakRules(min_run=min_run))
+    assert found.where("leaks.item_id = array(doc_id)").count() == len(rows)
+
+
+def test_a_run_that_no_piece_can_hold_is_refused():
+    with pytest.raises(ValueError, match="min_run"):
+        LeakRules(min_run=decontamination.PIECE_WORDS + 1)
