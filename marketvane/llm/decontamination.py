@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketvane.llm.arrays import ranges, starts_run, text_slices
+from marketvane.llm.arrays import places_in, ranges, starts_run, text_slices
 from marketvane.llm.expressions import ROW, packed, unpacked, whole_text
 from marketvane.llm.latent_space import (
     BLOCK_WORDS,
@@ -35,7 +36,6 @@ from marketvane.sources.tables import spread
 
 # A piece of an item has a bit of one machine word for each of its words.
 PIECE_WORDS = 64
-ANSWER_WORDS = 16
 ENDING_WORDS = 4
 PART_BYTES = 2**22
 SCORES_AT_ONCE = 2**20
@@ -52,8 +52,8 @@ class LeakRules:
     A text with `min_run` of an item's words in a row is always a leak, whatever its cosine. Any
     other candidate's cosine is `min_cosine` times that expected of a verbatim copy, or more. It
     must hold `min_coverage` of the item's words, weighted by rarity, and `min_common` of them in
-    order, or only `min_common_with_answer` if the answer is near. Items under `min_words` identify
-    nothing and are ignored.
+    order, or only `min_common_with_answer` if the answer is near. Items under `min_words`, answer
+    included, identify nothing and are ignored.
 
     The space has `rank` dimensions. It is fitted to all passages of the benchmark and of the
     corpus, with about equal weight on the two.
@@ -80,7 +80,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     `PIECE_WORDS` words are searched in overlapping pieces, and the best piece is reported.
 
     `benchmark` has `item_id`, `text` and optionally `answer`; without one, an item's last words
-    serve. Case and punctuation are ignored. Null and empty texts hold and cause no leaks, items
+    serve. An answer is checked whole, however long, and a text under `min_words` is searched with
+    its answer appended. Case and punctuation are ignored. Null and empty texts hold no leaks, items
     without an id count as id -1, a repeated item is reported once, and repeated rows stay.
     """
     return unpacked(packed(spread(docs), leaks=_leaks(docs, benchmark, rules)), "leaks")
@@ -108,9 +109,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Column:
     found = [F.array().cast(LEAKS)]
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(parts)) == part)
+        chosen = chosen.withColumn("text", _sought_text(rules.min_words))
         table = chosen.distinct().toArrow().sort_by([(name, "ascending") for name in items.columns])
         pieces = _Pieces.of(table, rules)
-        if len(pieces.item_id):
+        if len(pieces.item):
             words = pieces.words[pieces.words != 0]
             targets = chosen.select("text", F.lit(BLOCK_WORDS / len(words)).alias("weight"))
             space = fit_space(targets, corpus, idf, np.unique(slots_of(words)), rules.rank)
@@ -118,6 +120,17 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Column:
     return _best_of_each_item(F.concat(*found))
 
 
+def _sought_text(min_words: int) -> Column:
+    """An item's `text`, followed by its `answer` if it is too short to identify anything alone."""
+
+    @F.arrow_udf("string")
+    def sought(texts: pa.Array, answers: pa.Array) -> pa.Array:
+        joined = pc.binary_join_element_wise(texts, answers, pa.scalar(" ", texts.type))
+        return pc.if_else(split_at_punctuation(texts).counts < min_words, joined, texts)
+
+    return sought("text", "answer")
+
+
 def _best_of_each_item(leaks: Column) -> Column:
     """One leak per `item_id`, in order. Texts that share an id may lie in different parts."""
 
@@ -135,11 +148,16 @@ def _best_of_each_item(leaks: Column) -> Column:
 
 @dataclass(frozen=True)
 class _Pieces:
-    """The items in pieces: the fingerprints of their `words` and `answer`, padded with zeros."""
+    """The items in pieces: each piece's `item` and its `words`, as fingerprints padded with zeros.
 
-    item_id: np.ndarray
+    `item_id` and `answer_bounds` go by item; the given `answers` lie end to end.
+    """
+
+    item: np.ndarray
     words: np.ndarray
-    answer: np.ndarray
+    item_id: np.ndarray
+    answers: np.ndarray
+    answer_bounds: np.ndarray
 
     @classmethod
     def of(cls, items: pa.Table, rules: LeakRules) -> "_Pieces":
@@ -155,14 +173,13 @@ class _Pieces:
         item, number = np.repeat(np.arange(len(items)), counts), ranges(0, counts)
         start = text.bounds[item] + runs[item] * number // counts[item]
         stop = text.bounds[item] + runs[item] * (number + 1) // counts[item] + overlap
-        prints = text.fingerprints()
-        ending = _stretches(prints, np.maximum(start, stop - ENDING_WORDS), stop, ANSWER_WORDS)
-        answer = _stretches(given.fingerprints(), *given.bounds[[item, item + 1]], ANSWER_WORDS)
-        return cls(
-            items["item_id"].to_numpy()[item],
-            _stretches(prints, start, stop, PIECE_WORDS),
-            np.where(given.counts[item, None] > 0, answer, ending),
-        )
+        words = _stretches(text.fingerprints(), start, stop, PIECE_WORDS)
+        return cls(item, words, items["item_id"].to_numpy(), given.fingerprints(), given.bounds)
+
+    def given_answer(self, piece: int) -> np.ndarray:
+        """All words of the answer to a piece's item, if there is one."""
+        item = self.item[piece]
+        return self.answers[self.answer_bounds[item] : self.answer_bounds[item + 1]]
 
 
 def _search(docs: DataFrame, space: LatentSpace, pieces: _Pieces, rules: LeakRules) -> Column:
@@ -242,7 +259,7 @@ def _confirmed(
     rules: LeakRules,
 ) -> tuple[np.ndarray, ...]:
     """The candidates that are leaks: their text, item, start, common share and answer check."""
-    words, answer, text = pieces.words[piece], pieces.answer[piece], passages.text[passage]
+    words, text = pieces.words[piece], passages.text[passage]
     size, at = np.count_nonzero(words, axis=1), passages.start[passage]
     start = np.maximum(at - size, passages.bounds[text])
     stop = np.minimum(at + PASSAGE_WORDS + size, passages.bounds[text + 1])
@@ -250,16 +267,33 @@ def _confirmed(
 
     matches = _match_bits(near, words)
     common = common_subsequence_lengths(matches) / size
-    has_answer = _coverage(_match_bits(near, answer), answer, idf) >= WORST_ALIGNMENT
-    needed = np.where(has_answer, rules.min_common_with_answer, rules.min_common)
-    similar = (common >= needed) & (_coverage(matches, words, idf) >= rules.min_coverage)
+    covered = _coverage(matches, words, idf) >= rules.min_coverage
     for _ in range(rules.min_run - 1):
         matches = matches[:, 1:] & matches[:, :-1] << np.uint64(1)
-    leak = similar | matches.any(axis=1)
-    facts = text, pieces.item_id[piece], at - passages.bounds[text], common, has_answer
+    quoted = matches.any(axis=1)
+
+    has_answer = np.zeros(len(piece), bool)
+    possible = quoted | covered & (common >= min(rules.min_common_with_answer, rules.min_common))
+    for n in np.flatnonzero(possible):
+        given = pieces.given_answer(piece[n])
+        answer = given if len(given) else words[n, : size[n]][-ENDING_WORDS:]
+        # A given answer lies outside the question, so the neighbourhood grows by its length.
+        first = max(start[n] - len(given), passages.bounds[text[n]])
+        last = min(stop[n] + len(given), passages.bounds[text[n] + 1])
+        has_answer[n] = _share_among(answer, passages.prints[first:last], idf) >= WORST_ALIGNMENT
+
+    needed = np.where(has_answer, rules.min_common_with_answer, rules.min_common)
+    leak = quoted | covered & (common >= needed)
+    facts = text, pieces.item_id[pieces.item[piece]], at - passages.bounds[text], common, has_answer
     return tuple(column[leak] for column in facts)
 
 
+def _share_among(words: np.ndarray, near: np.ndarray, idf: np.ndarray) -> float:
+    """The share of any number of `words`, weighted by rarity, that occur in `near`."""
+    weights = idf[slots_of(words)].astype(float)
+    return weights[places_in(words, near) >= 0].sum() / weights.sum()
+
+
 def common_subsequence_lengths(matches: np.ndarray) -> np.ndarray:
     """Per row of `_match_bits`, the length of the longest common subsequence (Hyyro, 2004)."""
     unmatched = np.full(len(matches), 2**64 - 1, np.uint64)

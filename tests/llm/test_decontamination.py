@@ -176,3 +176,32 @@ def test_a_quote_is_found_wherever_a_long_item_is_cut(spark, min_run):
 def test_a_run_that_no_piece_can_hold_is_refused():
     with pytest.raises(ValueError, match="min_run"):
         LeakRules(min_run=decontamination.PIECE_WORDS + 1)
+
+
+def test_a_long_answer_counts_as_a_whole(spark):
+    question, answer = [f"q{n}" for n in range(27)], [f"a{n}" for n in range(200)]
+    loose = [word if n % 9 % 2 == 0 else "other" for n, word in enumerate(question)]
+    cases = [
+        (loose + answer, [True]),
+        (loose + answer[16:], [True]),
+        (answer + loose, [True]),
+        (loose + answer[:16], []),
+        (question + answer[:16], [False]),
+    ]
+    rows = [(n, hidden(10 * n, " ".join(words))) for n, (words, _) in enumerate(cases)]
+    rows += [(100 + n, prose(100 + n, 200)) for n in range(50)]
+    # With these, the words that the paraphrase omits are as common as those it keeps.
+    omitted = " ".join(word for word in question if word not in loose)
+    rows += [(200 + n, hidden(200 + 10 * n, omitted)) for n in range(4)]
+    benchmark = documents(spark, [(1, " ".join(question), " ".join(answer))], ITEMS)
+    found = find_leaks(documents(spark, rows), benchmark).select("doc_id", "leaks.has_answer")
+    answered = dict(found.collect())
+    assert [answered[n] for n in range(len(cases))] == [expected for _, expected in cases]
+
+
+def test_a_short_question_is_searched_together_with_its_answer(spark):
+    items = [(1, "q1 q2 q3", prose(1, 150)), (2, "q4 q5 q6 q7", "a1 a2 a3 a4"), (3, "q8 q9", "a5")]
+    rows = [(n, hidden(10 * n, f"{question} {answer}")) for n, question, answer in items]
+    rows += [(4, hidden(40, "q1 q2 q3"))]
+    found = find_leaks(documents(spark, rows), documents(spark, items, ITEMS))
+    assert dict(found.select("doc_id", "leaks.item_id").collect()) == {1: [1], 2: [2], 3: [], 4: []}
