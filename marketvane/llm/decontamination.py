@@ -5,20 +5,24 @@ the benchmark's passages. A short quote of common words can have any cosine, so
 is also looked up among the benchmark's. The neighbourhood of each candidate is then checked word by
 word: by its longest common subsequence with the item and, for looser paraphrases, by the answer.
 
-The benchmark goes to the executors in parts of bounded size. The corpus is never shuffled: it is
-read once for its word frequencies, and for each part once to fit the space and once to search it.
+The executors split and embed the benchmark, and search for one part of bounded size at a time. The
+corpus is read once for its word frequencies, and for each part once to fit the space and once to
+search it. What all but the last part find is checkpointed and joined back by the texts' digests.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketvane.llm.arrays import places_in, ranges, starts_run, text_slices
+from marketvane.llm.arrays import bounds_of, places_in, ranges, starts_run, text_slices
 from marketvane.llm.expressions import ROW, packed, unpacked, whole_text
 from marketvane.llm.latent_space import (
     BLOCK_WORDS,
@@ -31,7 +35,9 @@ from marketvane.llm.latent_space import (
     slots_of,
 )
 from marketvane.llm.run_index import RunIndex
+from marketvane.llm.sparse_joins import sparse_join
 from marketvane.llm.words import split_at_punctuation
+from marketvane.runtime import checkpointed
 from marketvane.sources.tables import spread
 
 # A piece of an item has a bit of one machine word for each of its words.
@@ -43,6 +49,7 @@ CHECKS_AT_ONCE = 512
 # Passages overlap by half, so one of them holds this share of any stretch of their length.
 WORST_ALIGNMENT = 0.75
 LEAKS = "array<struct<item_id: long, start: long, common_share: double, has_answer: boolean>>"
+SPLIT_ITEMS = "item_id long, words array<long>, answer array<long>"
 
 
 @dataclass(frozen=True)
@@ -84,16 +91,46 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     its answer appended. Case and punctuation are ignored. Null and empty texts hold no leaks, items
     without an id count as id -1, a repeated item is reported once, and repeated rows stay.
     """
-    return unpacked(packed(spread(docs), leaks=_leaks(docs, benchmark, rules)), "leaks")
+    return unpacked(_with_leaks(docs, benchmark, rules), "leaks")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows in which `find_leaks` finds nothing."""
-    rows = packed(spread(docs), leaks=_leaks(docs, benchmark, rules))
-    return rows.where(F.size("leaks") == 0).select(f"{ROW}.*")
+    return _with_leaks(docs, benchmark, rules).where(F.size("leaks") == 0).select(f"{ROW}.*")
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Column:
+def _with_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """The packed rows and their `leaks`. The last part is searched as the result is read."""
+    texts = spread(docs.select(whole_text().alias("text")))
+    passages, idf = passage_frequencies(texts)
+    corpus = texts.withColumn("weight", F.lit(1 / max(passages, 1)))
+    digest, none = F.sha2(whole_text(), 256), F.array().cast(LEAKS)
+    leaks, shipped, earlier = none, None, []
+    for items in _parts(benchmark, rules.min_words):
+        uses = items.select(F.explode("words").alias("word")).groupBy("word").count().toArrow()
+        if not len(uses):
+            continue
+        if shipped is not None:
+            hits = texts.select("text", F.explode(leaks).alias("leak"))
+            earlier.append(checkpointed(hits.select(digest.alias("digest"), "leak")))
+            shipped.destroy()
+        weight = F.lit(BLOCK_WORDS / pc.sum(uses["count"]).as_py()).alias("weight")
+        vocabulary = np.unique(slots_of(uses["word"].to_numpy()))
+        space = fit_space(items.select("text", weight), corpus, idf, vocabulary, rules.rank)
+        shipped = _ship(items, space, rules)
+        leaks = _search(shipped, rules)
+
+    if not earlier:
+        return packed(spread(docs), leaks=_best_of_each_item(leaks))
+    known = reduce(DataFrame.union, earlier).groupBy("digest")
+    known = known.agg(F.collect_set("leak").alias("known"))
+    rows = sparse_join(packed(spread(docs), digest=digest), known, ["digest"], "left")
+    leaks = _best_of_each_item(F.concat(F.coalesce("known", none), leaks))
+    return rows.withColumn("text", F.col(ROW)["text"]).select(ROW, leaks.alias("leaks"))
+
+
+def _parts(benchmark: DataFrame, min_words: int) -> list[DataFrame]:
+    """The split items, dealt into tables of about `PART_BYTES` of text."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("long"), F.lit(-1)).alias("item_id"),
@@ -102,33 +139,30 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Column:
     )
     (size,) = items.agg(F.sum(F.octet_length(F.concat("text", "answer")) + PIECE_WORDS)).first()
     parts = math.ceil((size or 0) / PART_BYTES)
+    part = F.pmod(F.xxhash64(*items.columns), F.lit(parts))
+    return [_split(items.where(part == number), min_words) for number in range(parts)]
 
-    texts = spread(docs.select(whole_text().alias("text")))
-    passages, idf = passage_frequencies(texts)
-    corpus = texts.withColumn("weight", F.lit(1 / max(passages, 1)))
-    found = [F.array().cast(LEAKS)]
-    for part in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(parts)) == part)
-        chosen = chosen.withColumn("text", _sought_text(rules.min_words))
-        table = chosen.distinct().toArrow().sort_by([(name, "ascending") for name in items.columns])
-        pieces = _Pieces.of(table, rules)
-        if len(pieces.item):
-            words = pieces.words[pieces.words != 0]
-            targets = chosen.select("text", F.lit(BLOCK_WORDS / len(words)).alias("weight"))
-            space = fit_space(targets, corpus, idf, np.unique(slots_of(words)), rules.rank)
-            found.append(_search(docs, space, pieces, rules))
-    return _best_of_each_item(F.concat(*found))
 
+def _split(items: DataFrame, min_words: int) -> DataFrame:
+    """Each item of `min_words` or more, with the fingerprints of its `words` and its `answer`.
+
+    The answer is appended to a `text` that is too short to identify anything alone.
+    """
 
-def _sought_text(min_words: int) -> Column:
-    """An item's `text`, followed by its `answer` if it is too short to identify anything alone."""
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        words = split_at_punctuation(texts)
+        return pa.ListArray.from_arrays(words.bounds, words.fingerprints().view(np.int64))
 
-    @F.arrow_udf("string")
-    def sought(texts: pa.Array, answers: pa.Array) -> pa.Array:
-        joined = pc.binary_join_element_wise(texts, answers, pa.scalar(" ", texts.type))
-        return pc.if_else(split_at_punctuation(texts).counts < min_words, joined, texts)
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            item_id, text, answer = batch.columns
+            joined = pc.binary_join_element_wise(text, answer, pa.scalar(" ", text.type))
+            text = pc.if_else(split_at_punctuation(text).counts < min_words, joined, text)
+            columns = [item_id, fingerprints(text), fingerprints(answer), text]
+            yield pa.record_batch(columns, ["item_id", "words", "answer", "text"])
 
-    return sought("text", "answer")
+    worded = items.mapInArrow(split, f"{SPLIT_ITEMS}, text string")
+    return worded.where(F.size("words") >= max(min_words, 1))
 
 
 def _best_of_each_item(leaks: Column) -> Column:
@@ -160,21 +194,19 @@ class _Pieces:
     answer_bounds: np.ndarray
 
     @classmethod
-    def of(cls, items: pa.Table, rules: LeakRules) -> "_Pieces":
-        """Cut each item of `min_words` or more into even pieces of at most `PIECE_WORDS`.
+    def of(cls, items: pa.Table | pa.RecordBatch, rules: LeakRules) -> "_Pieces":
+        """Cut each of the split `items` into even pieces of at most `PIECE_WORDS`.
 
         Neighbours overlap, so that any `min_run` words in a row lie within one piece.
         """
-        text, given = (split_at_punctuation(items[c].combine_chunks()) for c in ("text", "answer"))
+        prints, bounds = _end_to_end(items["words"])
         overlap = rules.min_run - 1
-        runs = text.counts - overlap
-        counts = np.maximum(-(-runs // (PIECE_WORDS - overlap)), text.counts > 0)
-        counts *= text.counts >= rules.min_words
+        runs = np.diff(bounds) - overlap
+        counts = np.maximum(-(-runs // (PIECE_WORDS - overlap)), 1)
         item, number = np.repeat(np.arange(len(items)), counts), ranges(0, counts)
-        start = text.bounds[item] + runs[item] * number // counts[item]
-        stop = text.bounds[item] + runs[item] * (number + 1) // counts[item] + overlap
-        words = _stretches(text.fingerprints(), start, stop, PIECE_WORDS)
-        return cls(item, words, items["item_id"].to_numpy(), given.fingerprints(), given.bounds)
+        start, stop = (bounds[item] + runs[item] * n // counts[item] for n in (number, number + 1))
+        words = _stretches(prints, start, stop + overlap, PIECE_WORDS)
+        return cls(item, words, items["item_id"].to_numpy(), *_end_to_end(items["answer"]))
 
     def given_answer(self, piece: int) -> np.ndarray:
         """All words of the answer to a piece's item, if there is one."""
@@ -182,13 +214,36 @@ class _Pieces:
         return self.answers[self.answer_bounds[item] : self.answer_bounds[item + 1]]
 
 
-def _search(docs: DataFrame, space: LatentSpace, pieces: _Pieces, rules: LeakRules) -> Column:
-    """The leaks of `pieces` in each text."""
-    probes = _probes(space, pieces, rules.min_cosine)
+def _end_to_end(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprints in all `lists`, and the bounds of each list among them."""
+    counts = pc.list_value_length(lists).to_numpy()
+    return pc.list_flatten(lists).to_numpy().view(np.uint64), bounds_of(counts)
+
+
+def _ship(items: DataFrame, space: LatentSpace, rules: LeakRules) -> Broadcast:
+    """Have the executors embed one part's pieces, and broadcast all that its search needs."""
+    context = items.sparkSession.sparkContext
+    shipped = context.broadcast(vars(space))
+
+    def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            pieces = _Pieces.of(batch, rules)
+            probes = _probes(LatentSpace(**shipped.value), pieces, rules.min_cosine)
+            bounds = bounds_of(np.bincount(pieces.item)) * probes.shape[1]
+            yield batch.append_column("probes", pa.ListArray.from_arrays(bounds, probes.ravel()))
+
+    distinct = items.drop("text").distinct()
+    embedded = distinct.mapInArrow(embed, f"{SPLIT_ITEMS}, probes array<float>")
+    table = embedded.withColumn("order", F.xxhash64(*distinct.columns)).toArrow().sort_by("order")
+    shipped.destroy()
+    pieces = _Pieces.of(table, rules)
+    probes = pc.list_flatten(table["probes"]).to_numpy().reshape(len(pieces.item), -1)
     runs = RunIndex.of(pieces.words, rules.min_run)
-    shipped = docs.sparkSession.sparkContext.broadcast(
-        (vars(space), vars(pieces), probes, vars(runs))
-    )
+    return context.broadcast((vars(space), vars(pieces), probes, vars(runs)))
+
+
+def _search(shipped: Broadcast, rules: LeakRules) -> Column:
+    """The leaks of the `shipped` part in each text."""
 
     @F.arrow_udf(LEAKS)
     def leaks(texts: pa.Array) -> pa.Array:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import functions as F
 
 from marketvane.llm import decontamination, jobs
@@ -205,3 +206,29 @@ def test_a_short_question_is_searched_together_with_its_answer(spark):
     rows += [(4, hidden(40, "q1 q2 q3"))]
     found = find_leaks(documents(spark, rows), documents(spark, items, ITEMS))
     assert dict(found.select("doc_id", "leaks.item_id").collect()) == {1: [1], 2: [2], 3: [], 4: []}
+
+
+def test_only_one_part_of_the_benchmark_is_shipped_at_a_time(spark, monkeypatch):
+    held, counts = set(), []
+    broadcast, destroy = SparkContext.broadcast, Broadcast.destroy
+
+    def noting_broadcast(context, value):
+        held.add(shipped := broadcast(context, value))
+        counts.append(len(held))
+        return shipped
+
+    def noting_destroy(shipped):
+        held.remove(shipped)
+        destroy(shipped)
+
+    monkeypatch.setattr(SparkContext, "broadcast", noting_broadcast)
+    monkeypatch.setattr(Broadcast, "destroy", noting_destroy)
+    monkeypatch.setattr(decontamination, "PART_BYTES", 1000)
+    texts = [prose(n, 30) for n in range(12)]
+    cases = [(n, hidden(100 + 2 * n, text), (n,)) for n, text in enumerate(texts)]
+    cases += [*[(None, " ".join(texts), tuple(range(12)))] * 2, (20, None, ()), (0, "w1", ())]
+    benchmark = documents(spark, [(n, text, None) for n, text in enumerate(texts)], ITEMS)
+    found = find_leaks(documents(spark, [c[:2] for c in cases]), benchmark).collect()
+    listed = ((*row[:2], tuple(leak.item_id for leak in row.leaks)) for row in found)
+    assert multiset(listed) == multiset(cases)
+    assert max(counts) == 1
