@@ -74,13 +74,15 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     and `grown_shard`, the place among nine shards by id alone, is null.
     """
     data = whole_text().cast("binary")
-    described = read(spark, data_dir, "documents").select(
+    return assign_shards(read(spark, data_dir, "documents"), SHARDS).select(
         "doc_id",
         (F.octet_length(data).cast("long") + 1).alias("size"),
         F.crc32(data).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return assign_shards(described, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,3 +80,13 @@ def test_shards_are_written_in_parts(spark, tmp_path):
     write_shards(assign_shards(spark.range(50).toDF("doc_id"), 2), f"{tmp_path}/out", 10)
     part = spark.read.parquet(f"{tmp_path}/out/shard=1/part=2")
     assert [row.slot for row in part.collect()] == [20, 21, 22, 23, 24]
+
+
+def test_the_manifest_names_the_places_that_the_documents_themselves_get(spark, tmp_path):
+    docs = documents(spark, [(n % 3, f"text {n}") for n in range(40)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    manifest = jobs.shard_manifest(spark, str(tmp_path)).collect()
+    listed = {(row.shard, row.slot): row.text_crc32 for row in manifest}
+    placed = assign_shards(docs, jobs.SHARDS).collect()
+    matching = sum(listed[row.shard, row.slot] == zlib.crc32(row.text.encode()) for row in placed)
+    assert matching == len(manifest) == 40
