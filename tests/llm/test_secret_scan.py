@@ -35,7 +35,7 @@ TEXTS = [
 
 def brute_force(text, rules):
     found = [
-        (match.start(rule.group), number, rule.kind, match.end())
+        (match.start(), number, rule.kind, match.end())
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -67,6 +67,15 @@ def test_the_job_matches_brute_force_on_the_sample(spark, medium_dir):
     assert multiset(jobs.secret_findings(spark, medium_dir)) == multiset(expected)
 
 
+def test_an_assignment_spans_its_keyword_but_is_judged_by_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = f"😀 token = '{'0f' * 16}' password=1234567"
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:43,hex:11:43"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert jobs.secret_findings(spark, str(tmp_path)).collect() == [(1, 1, 0, 1, digest, spans)]
+
+
 @pytest.mark.parametrize(
     "pattern, alternatives",
     [
